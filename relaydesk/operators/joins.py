@@ -80,8 +80,11 @@ def join_gateway(reports: DataFrame, gateway_dim: DataFrame, key: str = "sms_con
     keyed = reports.withColumn("gateway_key", uuid_key(F.col(key), "smsConfigurationId"))
     joined = keyed.join(bounded_broadcast(gateway_dim), "gateway_key", "inner")
     # A filter, not a dropped column: the optimizer would prune an unused check.
+    # It names a column of each side so that it stays above the join and fires
+    # only for gateways that deliveries actually use.
     checked = F.when(
-        F.col("app_key_malformed"), F.raise_error(F.lit("malformed UUID in gateway appId"))
+        F.col("app_key_malformed") & F.col(key).isNotNull(),
+        F.raise_error(F.lit("malformed UUID in gateway appId")),
     ).otherwise(F.lit(True))
     return joined.where(checked).drop("app_key_malformed")
 

@@ -71,8 +71,14 @@ def sms_transfer_reports(results: DataFrame) -> DataFrame:
     The document is parsed once and the array exploded once, so n elements
     give n rows.  A missing, null or empty array gives none.
     """
+    # Exploding a one-element array makes the parse a generator output, which
+    # later filters cannot be pushed beneath; otherwise the optimizer would
+    # copy the JSON parse into each pushed predicate and parse every row thrice.
     parsed = results.select(
-        "id", "inserted", "service_task_request_fk", parse_document("entity", RESULT_SCHEMA).alias("doc")
+        "id",
+        "inserted",
+        "service_task_request_fk",
+        F.explode(F.array(parse_document("entity", RESULT_SCHEMA))).alias("doc"),
     )
     sms = parsed.where(F.col("doc.entityType") == F.lit(SMS_RESULT_TYPE))
     exploded = sms.select(
