@@ -78,6 +78,9 @@ def test_plan_pushes_day_bounds_and_explodes_once(spark):
     df = report.sms_summary(SourceTables.from_parquet(spark, data_dir("sf0.001")), SCOPE)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(inserted), GreaterThan(inserted" in plan
-    assert plan.count("Generate") == 1
+    result_scan_side = plan.split("BroadcastExchange")[0]
+    # One parse of each result document and one expansion of its report array.
+    assert result_scan_side.count("from_json(") == 1
+    assert result_scan_side.count("Generate explode(") == 2
     assert "BroadcastHashJoin" in plan
     assert "CartesianProduct" not in plan and "PythonUDF" not in plan
