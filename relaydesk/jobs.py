@@ -13,8 +13,10 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from relaydesk.operators.filters import ALL_TENANTS
+from relaydesk.plans import delivery_history as history
 from relaydesk.plans import sms_report as report
-from relaydesk.sources.tables import APP, SourceTables, read_table
+from relaydesk.sources.tables import APP, REQUEST, RESULT, SourceTables, read_table, table_path
 
 # The standard report scope: the day under review and the tenant hidden from
 # reports over all tenants (an internal load-test tenant).
@@ -45,3 +47,79 @@ def sms_failures_job(spark: SparkSession, base: str) -> DataFrame:
 
 def app_listing_job(spark: SparkSession, base: str) -> DataFrame:
     return report.app_listing(read_table(spark, base, APP))
+
+
+# Whole-history analytics over every stored result, same tenant exclusion.
+HISTORY_FIRST_DAY = _dt.date(2025, 3, 1)
+HISTORY_LAST_DAY = _dt.date(2025, 3, 31)
+
+
+def _all_span(spark: SparkSession, base: str) -> DataFrame:
+    return report.all_span_deliveries(SourceTables.from_parquet(spark, base), ALL_TENANTS, STANDARD_SCOPE.excluded)
+
+
+def sms_summary_all_days_job(spark: SparkSession, base: str) -> DataFrame:
+    return history.summary_all_days(_all_span(spark, base))
+
+
+def tenant_daily_totals_job(spark: SparkSession, base: str) -> DataFrame:
+    return history.tenant_daily_totals(_all_span(spark, base))
+
+
+def gateway_failure_rate_job(spark: SparkSession, base: str) -> DataFrame:
+    return history.gateway_failure_rate(_all_span(spark, base))
+
+
+def error_breakdown_job(spark: SparkSession, base: str) -> DataFrame:
+    return history.error_breakdown(_all_span(spark, base))
+
+
+def hourly_profile_job(spark: SparkSession, base: str) -> DataFrame:
+    return history.hourly_profile(_all_span(spark, base))
+
+
+def top_destinations_job(spark: SparkSession, base: str) -> DataFrame:
+    return history.top_destinations(_all_span(spark, base), 10)
+
+
+def orphan_deliveries_job(spark: SparkSession, base: str) -> DataFrame:
+    return history.orphan_deliveries(_all_span(spark, base), read_table(spark, base, REQUEST))
+
+
+def unmatched_transfer_reports_job(spark: SparkSession, base: str) -> DataFrame:
+    t = SourceTables.from_parquet(spark, base)
+    return history.unmatched_transfer_reports(t.results, t.gateways, t.tenants)
+
+
+def duplicate_results_job(spark: SparkSession, base: str) -> DataFrame:
+    return history.duplicate_results(read_table(spark, base, RESULT))
+
+
+def request_retries_job(spark: SparkSession, base: str) -> DataFrame:
+    return history.request_retries(read_table(spark, base, RESULT), read_table(spark, base, REQUEST))
+
+
+def late_results_job(spark: SparkSession, base: str) -> DataFrame:
+    return history.late_results(history.read_results_with_position(spark, table_path(base, RESULT)))
+
+
+def destination_first_seen_job(spark: SparkSession, base: str) -> DataFrame:
+    return history.destination_first_seen(_all_span(spark, base), HISTORY_FIRST_DAY, HISTORY_LAST_DAY)
+
+
+# Tenant-named reports: the busiest tenant and the usually excluded one.
+BUSIEST_TENANT = "notify-hub.example.com"
+
+
+def sms_summary_named_tenant_job(spark: SparkSession, base: str) -> DataFrame:
+    scope = report.Scope(day=REPORT_DAY, tenant=LOAD_TEST_TENANT, excluded=STANDARD_SCOPE.excluded)
+    return report.sms_summary(SourceTables.from_parquet(spark, base), scope)
+
+
+def sms_detail_named_tenant_job(spark: SparkSession, base: str) -> DataFrame:
+    tables = SourceTables.from_parquet(spark, base)
+    parts = [
+        report.sms_detail(tables, report.Scope(day=REPORT_DAY, tenant=t, excluded=STANDARD_SCOPE.excluded))
+        for t in (BUSIEST_TENANT, LOAD_TEST_TENANT)
+    ]
+    return parts[0].unionByName(parts[1])

@@ -43,6 +43,7 @@ def gateway_dimension(gateways: DataFrame) -> DataFrame:
     parsed = gateways.select(F.col("id"), parse_document("entity", GATEWAY_SCHEMA).alias("doc"))
     app_raw = F.col("doc.appId")
     return parsed.select(
+        F.col("id").alias("gateway_id"),
         uuid_or_null(F.col("id")).alias("gateway_key"),
         F.col("doc.name").alias("sms_driver_name"),
         app_raw.alias("app_id_raw"),
@@ -61,7 +62,7 @@ def join_tenant(gateways: DataFrame, tenants: DataFrame) -> DataFrame:
     g = gateway_dimension(gateways)
     t = tenant_dimension(tenants)
     return g.join(t, g["app_key"] == t["tenant_key"], "left").select(
-        "gateway_key", "sms_driver_name", "app_key_malformed", "fqdn"
+        "gateway_key", "gateway_id", "sms_driver_name", "app_key_malformed", "fqdn"
     )
 
 

@@ -105,11 +105,15 @@ def text_prefix(col):
     return F.concat(F.lit("'"), col)
 
 
-def sms_deliveries(tables: SourceTables, scope: Scope) -> DataFrame:
-    """The day's SMS transfer reports with tenant host name and gateway name."""
-    day_results = tables.results.where(day_predicate(F.col("inserted"), scope.resolved_day))
-    reports = sms_transfer_reports(day_results)
-    dim = scoped_gateways(tables.gateways, tables.tenants, scope.resolved_tenant, scope.excluded)
+def delivery_rows(results: DataFrame, tables: SourceTables, tenant: str, excluded: Sequence[str]) -> DataFrame:
+    """Transfer reports of ``results`` joined to gateway and tenant, with derived times.
+
+    Besides the report columns it keeps the result ``id``, the gateway's stored
+    ``gateway_id`` and the unrounded ``inserted_raw`` for analyses that need them;
+    Catalyst prunes them from plans that do not.
+    """
+    reports = sms_transfer_reports(results)
+    dim = scoped_gateways(tables.gateways, tables.tenants, tenant, excluded)
     joined = join_gateway(reports, dim)
     # Both derived times read the raw time, so they come from one select.
     return joined.select(
@@ -121,9 +125,28 @@ def sms_deliveries(tables: SourceTables, scope: Scope) -> DataFrame:
         "successful",
         "error",
         "service_task_request_fk",
+        "id",
+        "gateway_id",
+        F.col("inserted").alias("inserted_raw"),
     )
 
 
+def sms_deliveries(tables: SourceTables, scope: Scope) -> DataFrame:
+    """The day's SMS transfer reports with tenant host name and gateway name."""
+    day_results = tables.results.where(day_predicate(F.col("inserted"), scope.resolved_day))
+    rows = delivery_rows(day_results, tables, scope.resolved_tenant, scope.excluded)
+    return rows.select(*DELIVERY_COLUMNS)
+
+
+def all_span_deliveries(tables: SourceTables, tenant: str = ALL_TENANTS, excluded: Sequence[str] = ()) -> DataFrame:
+    """Deliveries of every stored result, with no day bounds: midnights count too.
+
+    Same rows and columns as ``sms_deliveries`` over the whole history, plus
+    ``id``, ``gateway_id`` and ``inserted_raw``.
+    """
+    return delivery_rows(tables.results, tables, tenant, excluded)
+
+
 def sms_count(tables: SourceTables, scope: Scope) -> DataFrame:
     """Number of deliveries in scope, failed ones included; empty gives 0."""
     return sms_deliveries(tables, scope).agg(F.count(F.lit(1)).alias("count"))

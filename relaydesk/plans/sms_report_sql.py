@@ -3,7 +3,7 @@
 These state what each report returns in plain SQL, independent of the
 DataFrame plans in ``sms_report``; the test suite runs both and compares.
 Templates take ``$lo`` and ``$hi`` (the open day bounds) and ``$excluded``
-(a SQL list of excluded host names).  The tenant scope is 'all'.
+(a SQL list of excluded host names); the tenant scope is 'all' or one name.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ SELECT t.fqdn, g.sms_driver_name,
 FROM reports r
 JOIN gateways g ON CAST(json_extract_string(r.el, '$$.smsConfigurationId') AS UUID) = g.gateway_key
 JOIN tenants t ON g.app_key = t.tenant_key
-WHERE t.fqdn IS NOT NULL AND t.fqdn NOT IN ($excluded)
+WHERE $tenant_filter
 """
 )
 
@@ -76,10 +76,17 @@ def _sql_list(values: Sequence[str]) -> str:
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
 
 
-def deliveries_sql(day: _dt.date, excluded: Sequence[str]) -> str:
+def tenant_filter(excluded: Sequence[str], tenant: str = "all") -> str:
+    """SQL predicate on ``t.fqdn``: one named tenant, or all but the excluded."""
+    if tenant != "all":
+        return "t.fqdn = " + _sql_list([tenant])
+    return f"t.fqdn IS NOT NULL AND t.fqdn NOT IN ({_sql_list(excluded)})"
+
+
+def deliveries_sql(day: _dt.date, excluded: Sequence[str], tenant: str = "all") -> str:
     nxt = day + _dt.timedelta(days=1)
     return SMS_DELIVERIES_SQL.substitute(
-        lo=f"{day.isoformat()} 00:00:00", hi=f"{nxt.isoformat()} 00:00:00", excluded=_sql_list(excluded)
+        lo=f"{day.isoformat()} 00:00:00", hi=f"{nxt.isoformat()} 00:00:00", tenant_filter=tenant_filter(excluded, tenant)
     )
 
 
@@ -87,12 +94,12 @@ def count_sql(day: _dt.date, excluded: Sequence[str]) -> str:
     return SMS_COUNT_SQL.substitute(deliveries=deliveries_sql(day, excluded))
 
 
-def summary_sql(day: _dt.date, excluded: Sequence[str]) -> str:
-    return SMS_SUMMARY_SQL.substitute(deliveries=deliveries_sql(day, excluded))
+def summary_sql(day: _dt.date, excluded: Sequence[str], tenant: str = "all") -> str:
+    return SMS_SUMMARY_SQL.substitute(deliveries=deliveries_sql(day, excluded, tenant))
 
 
-def detail_sql(day: _dt.date, excluded: Sequence[str], failures_only: bool = False) -> str:
+def detail_sql(day: _dt.date, excluded: Sequence[str], failures_only: bool = False, tenant: str = "all") -> str:
     failures = "AND d.successful IS NOT NULL AND d.successful <> 'true'" if failures_only else ""
     return SMS_DETAIL_SQL.substitute(
-        deliveries=deliveries_sql(day, excluded), excluded=_sql_list(excluded), failures=failures
+        deliveries=deliveries_sql(day, excluded, tenant), excluded=_sql_list(excluded), failures=failures
     )
