@@ -8,11 +8,15 @@ values with ``make_timestamp_ntz`` instead, which no zone can shift.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UNSET_PREFIX = "@"
+# A day as year-month-day, month and day with or without a leading zero,
+# optionally followed by a time of day that is ignored.
+_DATE_TEXT = re.compile(r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T].*)?$")
 
 
 def param_default(value: str | None, default: str) -> str:
@@ -36,7 +40,10 @@ def target_date(value: str | _dt.date | None) -> _dt.date:
     text = param_default(value, "")
     if text == "":
         return _dt.date.today()
-    return _dt.date.fromisoformat(text.strip()[:10])
+    m = _DATE_TEXT.match(text.strip())
+    if not m:
+        raise ValueError(f"not a date: {value!r}")
+    return _dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
 
 
 def ntz_literal(moment: _dt.date | _dt.datetime) -> Column:

@@ -14,9 +14,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from relaydesk.operators.filters import ALL_TENANTS
+from relaydesk.plans import building_blocks as blocks
 from relaydesk.plans import delivery_history as history
 from relaydesk.plans import sms_report as report
-from relaydesk.sources.tables import APP, REQUEST, RESULT, SourceTables, read_table, table_path
+from relaydesk.sources.tables import APP, GATEWAY, REQUEST, RESULT, SourceTables, read_table, table_path
 
 # The standard report scope: the day under review and the tenant hidden from
 # reports over all tenants (an internal load-test tenant).
@@ -123,3 +124,129 @@ def sms_detail_named_tenant_job(spark: SparkSession, base: str) -> DataFrame:
         for t in (BUSIEST_TENANT, LOAD_TEST_TENANT)
     ]
     return parts[0].unionByName(parts[1])
+
+
+# Building blocks of the reports, each over a whole source table.
+TENANT_PARAMETER_TEXTS = ("@all", "all", BUSIEST_TENANT, "@", "", None, " @x")
+DAY_PARAMETER_TEXTS = ("2025-03-14", "2025-3-4", "@dateto", None)
+TENANT_SCOPES = (ALL_TENANTS, BUSIEST_TENANT)
+
+
+def _results(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, RESULT)
+
+
+def uuid_key_job(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.gateway_app_keys(read_table(spark, base, GATEWAY))
+
+
+def text_prefix_job(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.prefixed_destinations(_results(spark, base))
+
+
+def param_default_job(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.tenants_selected(read_table(spark, base, APP), TENANT_PARAMETER_TEXTS, ALL_TENANTS, STANDARD_SCOPE.excluded)
+
+
+def target_date_job(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.results_per_target_day(_results(spark, base), DAY_PARAMETER_TEXTS)
+
+
+def day_bounds_job(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.result_days(_results(spark, base))
+
+
+def round_second_job(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.rounded_times(_results(spark, base))
+
+
+def hour_bucket_job(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.hour_buckets(_results(spark, base))
+
+
+def scalar_cast_job(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.tenant_versions(read_table(spark, base, APP))
+
+
+def json_explode_job(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.transfer_report_rows(_results(spark, base))
+
+
+def json_text_job(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.gateway_fields(read_table(spark, base, GATEWAY))
+
+
+def json_path_job(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.request_message_texts(read_table(spark, base, REQUEST))
+
+
+def join_gateway_job(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.reports_with_gateway(_results(spark, base), read_table(spark, base, GATEWAY))
+
+
+def join_tenant_job(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.gateways_with_tenant(read_table(spark, base, GATEWAY), read_table(spark, base, APP))
+
+
+def join_request_job(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.results_with_request(_results(spark, base), read_table(spark, base, REQUEST))
+
+
+def group_count_job(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.results_by_type_and_status(_results(spark, base))
+
+
+def global_count_job(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.row_count(_results(spark, base))
+
+
+def sort_job(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.tenants_in_order(read_table(spark, base, APP))
+
+
+def limit_job(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.any_rows(_results(spark, base).select("id", "inserted"), 20)
+
+
+def table_scan_job(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.scanned_results(_results(spark, base))
+
+
+def filter_day_job(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.results_inside_day(_results(spark, base), REPORT_DAY)
+
+
+def filter_entity_type_job(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.sms_results(_results(spark, base))
+
+
+def filter_tenant_job(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.tenants_in_scope(read_table(spark, base, APP), TENANT_SCOPES, STANDARD_SCOPE.excluded)
+
+
+def filter_excluded_job(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.tenants_not_excluded(read_table(spark, base, APP), STANDARD_SCOPE.excluded)
+
+
+def filter_failures_job(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.failed_results(_results(spark, base))
+
+
+def stringify_job(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.results_as_text(_results(spark, base))
+
+
+def positional_columns_job(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.positional(sms_deliveries_job(spark, base).select("fqdn", "sms_driver_name", "fqdn"))
+
+
+def null_pad_job(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.padded_text(sms_summary_job(spark, base))
+
+
+def header_row_job(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.text_with_header(sms_summary_job(spark, base))
+
+
+def constant_row_job(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.constant_rows(spark, read_table(spark, base, APP))
