@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from relaydesk.operators.filters import ALL_TENANTS
 from relaydesk.plans import building_blocks as blocks
 from relaydesk.plans import delivery_history as history
+from relaydesk.plans import delivery_windows as windows
 from relaydesk.plans import sms_report as report
 from relaydesk.sources.tables import APP, GATEWAY, REQUEST, RESULT, SourceTables, read_table, table_path
 
@@ -250,3 +251,24 @@ def header_row_job(spark: SparkSession, base: str) -> DataFrame:
 
 def constant_row_job(spark: SparkSession, base: str) -> DataFrame:
     return blocks.constant_rows(spark, read_table(spark, base, APP))
+
+
+# Windows and approximate statistics over the whole history.
+def gateway_failure_sliding_job(spark: SparkSession, base: str) -> DataFrame:
+    return windows.gateway_failure_sliding(_all_span(spark, base))
+
+
+def destination_sessions_job(spark: SparkSession, base: str) -> DataFrame:
+    return windows.destination_sessions(_all_span(spark, base))
+
+
+def approx_distinct_destinations_job(spark: SparkSession, base: str) -> DataFrame:
+    return windows.approx_distinct_destinations(_all_span(spark, base))
+
+
+def approx_top_destinations_job(spark: SparkSession, base: str) -> DataFrame:
+    return windows.top_destinations_by_share(_all_span(spark, base), 0.01)
+
+
+def approx_delivery_quantiles_job(spark: SparkSession, base: str) -> DataFrame:
+    return windows.approx_delivery_quantiles(_all_span(spark, base))

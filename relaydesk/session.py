@@ -4,23 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Folder under the warehouse used when the session names no checkpoint folder.
+WAREHOUSE_WORK_FOLDER = "_relaydesk_work"
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written intermediates.
 
     Jobs cut long lineages and stage loads there, never in a machine-local
     temporary folder, so an executor lost mid-job does not lose finished work.
+    The folder is ``spark.checkpoint.dir``; a session that leaves it unset
+    uses a folder under the SQL warehouse, which a cluster keeps on shared
+    storage as well.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/{WAREHOUSE_WORK_FOLDER}"
     return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point RDD checkpoints at ``spark.checkpoint.dir`` when only the setting is given."""
+    """Point RDD checkpoints at the work folder when the session has not set one."""
+    root = work_root(spark)
     if spark.sparkContext.getCheckpointDir() is None:
-        conf = spark.conf.get("spark.checkpoint.dir", None)
-        if conf:
-            spark.sparkContext.setCheckpointDir(conf)
-    return work_root(spark)
+        spark.sparkContext.setCheckpointDir(root)
+    return root
