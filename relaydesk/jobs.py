@@ -10,6 +10,7 @@ tenant excluded.  Jobs that take other settings call the plan functions in
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,9 @@ from relaydesk.operators.filters import ALL_TENANTS
 from relaydesk.plans import building_blocks as blocks
 from relaydesk.plans import delivery_history as history
 from relaydesk.plans import delivery_windows as windows
+from relaydesk.plans import quarantine, stored_reports
 from relaydesk.plans import sms_report as report
+from relaydesk.session import work_root
 from relaydesk.sources.tables import APP, GATEWAY, REQUEST, RESULT, SourceTables, read_table, table_path
 
 # The standard report scope: the day under review and the tenant hidden from
@@ -272,3 +275,19 @@ def approx_top_destinations_job(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_delivery_quantiles_job(spark: SparkSession, base: str) -> DataFrame:
     return windows.approx_delivery_quantiles(_all_span(spark, base))
+
+
+# Quarantine of unreadable result documents, and the summary as a stored SQL report.
+def result_validation_quarantine_job(spark: SparkSession, base: str) -> DataFrame:
+    """Writes the quarantined rows to their own table in the work folder and returns that table."""
+    path = f"{work_root(spark)}/quarantine/{uuid.uuid4().hex}"
+    quarantine.quarantine(spark, read_table(spark, base, RESULT), path)
+    return spark.read.parquet(path)
+
+
+STORED_SUMMARY_PARAMS = {"day": REPORT_DAY.isoformat(), "tenant": ALL_TENANTS, "excluded": list(STANDARD_SCOPE.excluded)}
+
+
+def sql_report_job(spark: SparkSession, base: str) -> DataFrame:
+    tables = SourceTables.from_parquet(spark, base)
+    return stored_reports.run_stored_report(spark, tables, stored_reports.SMS_SUMMARY_REPORT_SQL, STORED_SUMMARY_PARAMS)
