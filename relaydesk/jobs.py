@@ -20,6 +20,7 @@ from relaydesk.plans import delivery_history as history
 from relaydesk.plans import delivery_windows as windows
 from relaydesk.plans import quarantine, stored_reports
 from relaydesk.plans import sms_report as report
+from relaydesk.plans import summary_maintenance as maintenance
 from relaydesk.session import work_root
 from relaydesk.sources.tables import APP, GATEWAY, REQUEST, RESULT, SourceTables, read_table, table_path
 
@@ -291,3 +292,13 @@ STORED_SUMMARY_PARAMS = {"day": REPORT_DAY.isoformat(), "tenant": ALL_TENANTS, "
 def sql_report_job(spark: SparkSession, base: str) -> DataFrame:
     tables = SourceTables.from_parquet(spark, base)
     return stored_reports.run_stored_report(spark, tables, stored_reports.SMS_SUMMARY_REPORT_SQL, STORED_SUMMARY_PARAMS)
+
+
+# Stored summaries: the March backfill into a day-partitioned table.
+def sms_daily_backfill_job(spark: SparkSession, base: str) -> DataFrame:
+    """Backfills every March day into a new table in the work folder and returns its rows."""
+    out = f"{work_root(spark)}/daily_summary/{uuid.uuid4().hex}"
+    tables = SourceTables.from_parquet(spark, base)
+    return maintenance.backfill_daily_summaries(
+        spark, tables, HISTORY_FIRST_DAY, HISTORY_LAST_DAY, out, STANDARD_SCOPE.excluded
+    )
