@@ -65,7 +65,7 @@ class Scope:
         return param_default(self.tenant, ALL_TENANTS)
 
 
-def sms_transfer_reports(results: DataFrame) -> DataFrame:
+def sms_transfer_reports(results: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per transfer-report element of each SMS result, every day.
 
     The document is parsed once and the array exploded once, so n elements
@@ -74,10 +74,12 @@ def sms_transfer_reports(results: DataFrame) -> DataFrame:
     # Exploding a one-element array makes the parse a generator output, which
     # later filters cannot be pushed beneath; otherwise the optimizer would
     # copy the JSON parse into each pushed predicate and parse every row thrice.
+    carried = list(carry)
     parsed = results.select(
         "id",
         "inserted",
         "service_task_request_fk",
+        *carried,
         F.explode(F.array(parse_document("entity", RESULT_SCHEMA))).alias("doc"),
     )
     sms = parsed.where(F.col("doc.entityType") == F.lit(SMS_RESULT_TYPE))
@@ -85,6 +87,7 @@ def sms_transfer_reports(results: DataFrame) -> DataFrame:
         "id",
         "inserted",
         "service_task_request_fk",
+        *carried,
         F.col("doc.successful").alias("successful"),
         F.col("doc.error").alias("error"),
         F.explode(F.col("doc.result.transferReports")).alias("tr"),
@@ -93,6 +96,7 @@ def sms_transfer_reports(results: DataFrame) -> DataFrame:
         "id",
         "inserted",
         "service_task_request_fk",
+        *carried,
         "successful",
         "error",
         F.col("tr.smsConfigurationId").alias("sms_configuration_id"),
@@ -105,14 +109,17 @@ def text_prefix(col):
     return F.concat(F.lit("'"), col)
 
 
-def delivery_rows(results: DataFrame, tables: SourceTables, tenant: str, excluded: Sequence[str]) -> DataFrame:
+def delivery_rows(
+    results: DataFrame, tables: SourceTables, tenant: str, excluded: Sequence[str], carry: Sequence[str] = ()
+) -> DataFrame:
     """Transfer reports of ``results`` joined to gateway and tenant, with derived times.
 
     Besides the report columns it keeps the result ``id``, the gateway's stored
     ``gateway_id`` and the unrounded ``inserted_raw`` for analyses that need them;
-    Catalyst prunes them from plans that do not.
+    Catalyst prunes them from plans that do not.  Columns named in ``carry``
+    are passed through from ``results`` unchanged.
     """
-    reports = sms_transfer_reports(results)
+    reports = sms_transfer_reports(results, carry)
     dim = scoped_gateways(tables.gateways, tables.tenants, tenant, excluded)
     joined = join_gateway(reports, dim)
     # Both derived times read the raw time, so they come from one select.
@@ -128,6 +135,7 @@ def delivery_rows(results: DataFrame, tables: SourceTables, tenant: str, exclude
         "id",
         "gateway_id",
         F.col("inserted").alias("inserted_raw"),
+        *carry,
     )
 
 
