@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from relaydesk.operators.filters import ALL_TENANTS
 from relaydesk.plans import building_blocks as blocks
 from relaydesk.plans import delivery_history as history
+from relaydesk.plans import delivery_models as models
 from relaydesk.plans import delivery_windows as windows
 from relaydesk.plans import quarantine, stored_reports
 from relaydesk.plans import sms_report as report
@@ -302,3 +303,15 @@ def sms_daily_backfill_job(spark: SparkSession, base: str) -> DataFrame:
     return maintenance.backfill_daily_summaries(
         spark, tables, HISTORY_FIRST_DAY, HISTORY_LAST_DAY, out, STANDARD_SCOPE.excluded
     )
+
+
+# Failure model and error causes over the whole history.
+MODEL_CUTOFF = _dt.date(2025, 3, 25)
+
+
+def delivery_failure_model_job(spark: SparkSession, base: str) -> DataFrame:
+    return models.failure_model(_all_span(spark, base), MODEL_CUTOFF)
+
+
+def error_text_topics_job(spark: SparkSession, base: str) -> DataFrame:
+    return models.error_causes(_all_span(spark, base))
