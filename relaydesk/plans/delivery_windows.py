@@ -8,7 +8,7 @@ a large share of the rows contributes one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relaydesk.functions.timeparts import hour_bucket
@@ -36,23 +36,44 @@ def gateway_failure_sliding(deliveries: DataFrame, length: str = "1 hour", slide
 def destination_sessions(deliveries: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Bursts of deliveries to one destination: a gap of ``gap_minutes`` or more starts a new session.
 
+    Two phases, so that a destination receiving a large share of all
+    deliveries is not sessionised by a single task:
+
+    1. sessions are found within each (destination, day) with Spark's session
+       windows — the shuffle key includes the day, so a busy destination is
+       spread over as many tasks as it has days;
+    2. sessions that continue across midnight are stitched: per destination,
+       ordered by start, a session joins the previous one when it starts
+       before that one's end.  This step sees one row per day-session, which
+       for a busy destination is about one per day.
+
     Spark's session windows merge an event that starts exactly where the
     current session ends, so the gap handed to them is one microsecond short
     and the microsecond is added back to the end: a delivery exactly
-    ``gap_minutes`` after the previous one then opens a new session, and
+    ``gap_minutes`` after the previous one opens a new session, and
     ``session_end`` is the last delivery plus ``gap_minutes``.
     """
     gap = f"{gap_minutes * 60 - 1} seconds 999999 microseconds"
-    rows = deliveries.where(F.col("destination").isNotNull())
-    sessions = rows.groupBy("destination", F.session_window("inserted_raw", gap).alias("s")).agg(
-        F.count(F.lit(1)).alias("deliveries")
-    )
-    return sessions.select(
+    rows = deliveries.where(F.col("destination").isNotNull() & F.col("inserted_raw").isNotNull())
+    per_day = rows.groupBy(
+        "destination", F.to_date("inserted_raw").alias("day"), F.session_window("inserted_raw", gap).alias("s")
+    ).agg(F.count(F.lit(1)).alias("deliveries"))
+    pieces = per_day.select(
         "destination",
-        F.col("s.start").alias("session_start"),
-        (F.col("s.end") + F.expr(ONE_MICROSECOND)).alias("session_end"),
+        F.col("s.start").alias("start"),
+        (F.col("s.end") + F.expr(ONE_MICROSECOND)).alias("end"),
         "deliveries",
     )
+    by_start = Window.partitionBy("destination").orderBy("start")
+    opens = F.when(F.col("start") < F.lag("end").over(by_start), F.lit(0)).otherwise(F.lit(1))
+    numbered = pieces.withColumn("opens", opens).withColumn(
+        "session", F.sum("opens").over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return numbered.groupBy("destination", "session").agg(
+        F.min("start").alias("session_start"),
+        F.max("end").alias("session_end"),
+        F.sum("deliveries").cast("bigint").alias("deliveries"),
+    ).drop("session")
 
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).

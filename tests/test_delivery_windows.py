@@ -125,3 +125,19 @@ def test_quantiles_rank_within_tolerance(spark, sf):
         for q, v in ((0.5, got[g].p50), (0.9, got[g].p90), (0.99, got[g].p99)):
             ranks = [i + 1 for i, c in enumerate(counts) if c == v]
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_sessions_stitched_across_midnight(spark):
+    times = [
+        dt.datetime(2025, 3, 1, 23, 50),
+        dt.datetime(2025, 3, 2, 0, 10),
+        dt.datetime(2025, 3, 2, 0, 39, 59),
+        dt.datetime(2025, 3, 2, 1, 9, 59),
+    ]
+    df = spark.createDataFrame([("+1", t) for t in times], "destination string, inserted_raw timestamp_ntz")
+    rows = windows.destination_sessions(df).collect()
+    # 01:09:59 is exactly 30 minutes after 00:39:59, so it starts a second session.
+    assert sorted((r.session_start, r.session_end, r.deliveries) for r in rows) == [
+        (times[0], times[2] + dt.timedelta(minutes=30), 3),
+        (times[3], times[3] + dt.timedelta(minutes=30), 1),
+    ]
