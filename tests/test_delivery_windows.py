@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from relaydesk import jobs
 from relaydesk.plans import delivery_history_sql as hsql
 from relaydesk.plans import delivery_windows as windows
+from relaydesk.plans import delivery_windows_sql as wsql
 
 from conftest import as_multiset, data_dir, duck_for
 
@@ -16,28 +17,8 @@ def _deliveries_sql():
     return hsql.all_span_sql(EXCLUDED)
 
 
-SLIDING_SQL = f"""
-SELECT gateway_id, s AS window_start, count(*) AS deliveries,
-       count(*) FILTER (WHERE successful IS NOT NULL AND successful <> 'true') AS failures
-FROM (SELECT gateway_id, successful,
-             time_bucket(INTERVAL 15 MINUTE, inserted_raw) - k * INTERVAL 15 MINUTE AS s
-      FROM ({_deliveries_sql()}) d, range(4) r(k) WHERE inserted_raw IS NOT NULL)
-GROUP BY ALL"""
-
-SESSIONS_SQL = f"""
-WITH flagged AS (
-  SELECT destination, inserted_raw,
-         CASE WHEN lag(inserted_raw) OVER w IS NULL
-                OR inserted_raw - lag(inserted_raw) OVER w >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new
-  FROM ({_deliveries_sql()}) d WHERE destination IS NOT NULL AND inserted_raw IS NOT NULL
-  WINDOW w AS (PARTITION BY destination ORDER BY inserted_raw)
-), numbered AS (
-  SELECT *, sum(new) OVER (PARTITION BY destination ORDER BY inserted_raw ROWS UNBOUNDED PRECEDING) AS sid
-  FROM flagged
-)
-SELECT destination, min(inserted_raw) AS session_start, max(inserted_raw) + INTERVAL 30 MINUTE AS session_end,
-       count(*) AS deliveries
-FROM numbered GROUP BY destination, sid"""
+SLIDING_SQL = wsql.gateway_failure_sliding_sql(EXCLUDED)
+SESSIONS_SQL = wsql.destination_sessions_sql(EXCLUDED)
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
@@ -87,15 +68,7 @@ def test_distinct_estimates_within_bounds(spark, sf):
 def test_top_share_destinations_exact(spark, sf):
     folder = data_dir(sf)
     got = jobs.approx_top_destinations_job(spark, folder).collect()
-    expected = (
-        duck_for(folder)
-        .sql(
-            f"""WITH d AS (SELECT destination FROM ({_deliveries_sql()}) WHERE destination IS NOT NULL)
-            SELECT destination, count(*) FROM d GROUP BY destination
-            HAVING count(*) >= 0.01 * (SELECT count(*) FROM d)"""
-        )
-        .fetchall()
-    )
+    expected = duck_for(folder).sql(wsql.destinations_by_share_sql(EXCLUDED)).fetchall()
     assert as_multiset(got) == as_multiset(expected) and len(expected) > 0
 
 
