@@ -1,4 +1,4 @@
-"""Reference SQL for the building blocks, written for DuckDB over the same tables.
+"""Expected-result SQL for the building blocks, written for DuckDB over the same tables.
 
 Each statement says in plain SQL what one function of ``building_blocks``
 returns for the standard parameters; the tests run both and compare.

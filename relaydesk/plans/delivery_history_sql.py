@@ -1,4 +1,4 @@
-"""Reference SQL for the whole-history analytics, written for DuckDB.
+"""Expected-result SQL for the whole-history analytics, written for DuckDB.
 
 Each statement says what one function of ``delivery_history`` returns, in
 plain SQL over the same tables; the tests run both and compare.  The base

@@ -1,4 +1,4 @@
-"""Reference SQL for the window and share queries of ``delivery_windows``, written for DuckDB.
+"""Expected-result SQL for the window and share queries of ``delivery_windows``, written for DuckDB.
 
 Brute force: each delivery is expanded into its four sliding windows, and
 sessions are numbered with a running sum over per-destination gaps.

@@ -1,4 +1,4 @@
-"""Reference SQL for ``quarantine.find_unreadable``, written for DuckDB."""
+"""Expected-result SQL for ``quarantine.find_unreadable``, written for DuckDB."""
 
 UUID_TEXT = (
     "'^[{]?([0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}|[0-9a-fA-F]{32})[}]?$'"

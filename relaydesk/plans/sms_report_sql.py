@@ -1,4 +1,4 @@
-"""Reference SQL for the SMS report, written for DuckDB over the same tables.
+"""Expected-result SQL for the SMS report, written for DuckDB over the same tables.
 
 These state what each report returns in plain SQL, independent of the
 DataFrame plans in ``sms_report``; the test suite runs both and compares.

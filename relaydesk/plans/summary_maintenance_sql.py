@@ -1,4 +1,4 @@
-"""Reference SQL for the stored summaries, written for DuckDB."""
+"""Expected-result SQL for the stored summaries, written for DuckDB."""
 
 from __future__ import annotations
 

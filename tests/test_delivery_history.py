@@ -53,7 +53,7 @@ CASES = {
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_history_matches_reference_sql(spark, sf, name):
+def test_history_matches_expected_sql(spark, sf, name):
     folder = data_dir(sf)
     fn, oracle = CASES[name]
     got = fn(spark, folder).collect()

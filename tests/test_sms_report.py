@@ -20,7 +20,7 @@ CASES = [
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,fn,oracle", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_reference_sql(spark, sf, name, fn, oracle):
+def test_report_matches_expected_sql(spark, sf, name, fn, oracle):
     folder = data_dir(sf)
     got = fn(SourceTables.from_parquet(spark, folder), SCOPE).collect()
     expected = duck_for(folder).sql(oracle()).fetchall()
