@@ -30,3 +30,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+# Settings for large inputs, applied when the session is built (spark-submit
+# --conf or SparkSession.builder.config).  Shuffle partitions are left to AQE:
+# it starts from a high count and coalesces to the advisory size, and splits
+# skewed join partitions.  Scan splits of 256 MiB keep one task's JSON parsing
+# in the order of seconds.  The streams with unbounded state keep it in RocksDB
+# instead of the executor heap.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def with_scale_settings(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Apply ``SCALE_SETTINGS`` to a session builder."""
+    for key, value in SCALE_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder

@@ -60,3 +60,23 @@ def test_merge_adds_batches_once(spark, scratch_dir):
     got = maintenance.summary_store(spark, root).current().collect()
     expected = duck_for(folder).sql(hsql.summary_all_days_sql(EXCLUDED)).fetchall()
     assert as_multiset(got) == as_multiset(expected)
+
+
+def test_written_deliveries_feed_the_history_analyses(spark, scratch_dir):
+    from relaydesk.plans import delivery_history as history
+    from relaydesk.plans import deliveries_table
+    from relaydesk.plans import sms_report as report
+
+    folder = data_dir("odd")
+    tables = SourceTables.from_parquet(spark, folder)
+    out = f"{scratch_dir}/deliveries"
+    deliveries_table.write_deliveries(tables, out, EXCLUDED)
+    # Refreshing a few days replaces only their partitions.
+    deliveries_table.write_deliveries(tables, out, EXCLUDED, dt.date(2025, 3, 10), dt.date(2025, 3, 12))
+    stored = deliveries_table.read_deliveries(spark, out)
+    live = report.all_span_deliveries(tables, "all", EXCLUDED)
+    cols = deliveries_table.DELIVERY_TABLE_COLUMNS
+    assert as_multiset(stored.select(*cols).collect()) == as_multiset(live.select(*cols).collect())
+    assert as_multiset(history.tenant_daily_totals(stored).collect()) == as_multiset(
+        history.tenant_daily_totals(live).collect()
+    )
