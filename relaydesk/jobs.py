@@ -125,11 +125,9 @@ def sms_summary_named_tenant_job(spark: SparkSession, base: str) -> DataFrame:
 
 def sms_detail_named_tenant_job(spark: SparkSession, base: str) -> DataFrame:
     tables = SourceTables.from_parquet(spark, base)
-    parts = [
-        report.sms_detail(tables, report.Scope(day=REPORT_DAY, tenant=t, excluded=STANDARD_SCOPE.excluded))
-        for t in (BUSIEST_TENANT, LOAD_TEST_TENANT)
-    ]
-    return parts[0].unionByName(parts[1])
+    return report.sms_detail_for_tenants(
+        tables, REPORT_DAY, (BUSIEST_TENANT, LOAD_TEST_TENANT), STANDARD_SCOPE.excluded
+    )
 
 
 # Building blocks of the reports, each over a whole source table.

@@ -195,6 +195,19 @@ def sms_failures(tables: SourceTables, scope: Scope) -> DataFrame:
     return sort_detail(filter_failures(with_message_text(sms_deliveries(tables, scope), tables, scope.excluded)))
 
 
+def sms_detail_for_tenants(tables: SourceTables, day, tenants: Sequence[str], excluded: Sequence[str]) -> DataFrame:
+    """The detail of several tenants, each named on its own, from one read of the results.
+
+    Equal to the union of ``sms_detail`` with each tenant as the scope: a
+    named tenant's rows, never those of an excluded tenant.  Sorted by host
+    name then rounded time, so each tenant's rows are in detail order.
+    """
+    scope = Scope(day=day, tenant=ALL_TENANTS, excluded=())
+    day_results = tables.results.where(day_predicate(F.col("inserted"), scope.resolved_day))
+    rows = delivery_rows(day_results, tables, ALL_TENANTS, ()).where(F.col("fqdn").isin(list(dict.fromkeys(tenants))))
+    return sort_detail(with_message_text(rows.select(*DELIVERY_COLUMNS), tables, excluded))
+
+
 APP_LISTING_COLUMNS = ["id", "entity", "version_introduced", "version_number", "app_version_fk", "app_release_fk"]
 
 

@@ -84,3 +84,14 @@ def test_plan_pushes_day_bounds_and_explodes_once(spark):
     assert result_scan_side.count("Generate explode(") == 2
     assert "BroadcastHashJoin" in plan
     assert "CartesianProduct" not in plan and "PythonUDF" not in plan
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_detail_for_named_tenants_is_the_union_of_single_reports(spark, sf):
+    tables = SourceTables.from_parquet(spark, data_dir(sf))
+    names = (jobs.BUSIEST_TENANT, jobs.LOAD_TEST_TENANT)
+    parts = [report.sms_detail(tables, report.Scope(day=SCOPE.day, tenant=t, excluded=SCOPE.excluded)) for t in names]
+    union = parts[0].unionByName(parts[1]).collect()
+    got = report.sms_detail_for_tenants(tables, SCOPE.day, names, SCOPE.excluded).collect()
+    assert as_multiset(got) == as_multiset(union) and len(got) > 0
+    assert all(r.fqdn == jobs.BUSIEST_TENANT for r in got)
