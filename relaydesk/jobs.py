@@ -313,3 +313,7 @@ def delivery_failure_model_job(spark: SparkSession, base: str) -> DataFrame:
 
 def error_text_topics_job(spark: SparkSession, base: str) -> DataFrame:
     return models.error_causes(_all_span(spark, base))
+
+
+def retry_outcomes_job(spark: SparkSession, base: str) -> DataFrame:
+    return history.retry_outcomes(read_table(spark, base, RESULT), read_table(spark, base, REQUEST))

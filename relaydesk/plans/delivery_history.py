@@ -13,10 +13,11 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from relaydesk.operators.filters import failure_predicate
 from relaydesk.plans.sms_report import SUMMARY_KEYS, sms_transfer_reports
-from relaydesk.functions.documents import json_text
+from relaydesk.functions.documents import json_text, parse_document
 from relaydesk.functions.keys import uuid_or_null
 from relaydesk.operators.joins import tenant_dimension
 
@@ -242,3 +243,35 @@ def calendar_days(spark: SparkSession, first: _dt.date, last: _dt.date) -> DataF
     return spark.range(1).select(
         F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))).alias("day")
     )
+
+
+def retry_outcomes(results: DataFrame, requests: DataFrame) -> DataFrame:
+    """For requests answered by two or more distinct results: how the retries ended.
+
+    Per request: the number of distinct results, the first and last recorded
+    time, the status text of the last result (latest time, then highest id)
+    and ``recovered`` — the last result succeeded after an earlier one did not.
+    Copies of a stored row count once.  Both groupings combine partial
+    aggregates before their shuffle.
+    """
+    status = parse_document("entity", StructType([StructField("successful", StringType())]))["successful"]
+    request_ids = requests.select(F.col("id").alias("request_id"))
+    answered = results.where(F.col("service_task_request_fk").isNotNull()).join(
+        request_ids, results["service_task_request_fk"] == request_ids["request_id"], "left_semi"
+    )
+    per_result = answered.groupBy(F.col("service_task_request_fk").alias("request_id"), "id").agg(
+        F.min("inserted").alias("inserted"), F.max(status).alias("successful")
+    )
+    ok = F.coalesce(F.col("successful") == F.lit("true"), F.lit(False))
+    per_request = per_result.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("results"),
+        F.min("inserted").alias("first_inserted"),
+        F.max("inserted").alias("last_inserted"),
+        F.max_by("successful", F.struct("inserted", "id")).alias("last_successful"),
+        F.max_by(ok, F.struct("inserted", "id")).alias("_last_ok"),
+        F.count(F.when(~ok, F.lit(1))).alias("_not_ok"),
+    )
+    recovered = F.col("_last_ok") & (F.col("_not_ok") > 0)
+    return per_request.where(F.col("results") >= 2).select(
+        "request_id", "results", "first_inserted", "last_inserted", "last_successful", recovered.alias("recovered")
+    )

@@ -173,3 +173,19 @@ WITH days AS (
 SELECT days.day, count(f.destination) AS new_destinations,
        CAST(sum(count(f.destination)) OVER (ORDER BY days.day) AS BIGINT) AS cumulative
 FROM days LEFT JOIN firsts f ON f.day = days.day GROUP BY days.day ORDER BY days.day"""
+
+# The last result is the latest time, then the highest id; a fixed-width time
+# text followed by the id orders exactly that way.
+RETRY_OUTCOMES_SQL = """
+WITH per_result AS (
+  SELECT service_task_request_fk AS request_id, id, min(inserted) AS inserted,
+         max(json_extract_string(entity, '$.successful')) AS successful
+  FROM service_task_result
+  WHERE service_task_request_fk IN (SELECT id FROM service_task_request)
+  GROUP BY ALL
+)
+SELECT request_id, count(*) AS results, min(inserted) AS first_inserted, max(inserted) AS last_inserted,
+       arg_max_null(successful, strftime(inserted, '%Y-%m-%d %H:%M:%S.%f') || id) AS last_successful,
+       arg_max_null(coalesce(successful = 'true', false), strftime(inserted, '%Y-%m-%d %H:%M:%S.%f') || id)
+         AND count(*) FILTER (WHERE successful IS NULL OR successful <> 'true') > 0 AS recovered
+FROM per_result GROUP BY request_id HAVING count(*) >= 2"""
