@@ -317,3 +317,11 @@ def error_text_topics_job(spark: SparkSession, base: str) -> DataFrame:
 
 def retry_outcomes_job(spark: SparkSession, base: str) -> DataFrame:
     return history.retry_outcomes(read_table(spark, base, RESULT), read_table(spark, base, REQUEST))
+
+
+# Share of a gateway's deliveries in a day that must succeed.
+GATEWAY_SLA_TARGET = 0.95
+
+
+def gateway_daily_sla_job(spark: SparkSession, base: str) -> DataFrame:
+    return history.gateway_daily_sla(_all_span(spark, base), GATEWAY_SLA_TARGET)

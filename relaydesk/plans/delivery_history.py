@@ -275,3 +275,19 @@ def retry_outcomes(results: DataFrame, requests: DataFrame) -> DataFrame:
     return per_request.where(F.col("results") >= 2).select(
         "request_id", "results", "first_inserted", "last_inserted", "last_successful", recovered.alias("recovered")
     )
+
+
+def gateway_daily_sla(deliveries: DataFrame, target: float) -> DataFrame:
+    """Per gateway and calendar day: deliveries, successes, success rate and whether it met ``target``.
+
+    A success is a status text of exactly 'true'; unknown statuses count as
+    deliveries but not as successes.
+    """
+    per_day = deliveries.groupBy("gateway_id", F.to_date("inserted_raw").alias("day")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count(F.when(F.col("successful") == F.lit("true"), F.lit(1))).alias("successes"),
+    )
+    rate = (F.col("successes") / F.col("deliveries")).cast("double")
+    return per_day.select(
+        "gateway_id", "day", "deliveries", "successes", rate.alias("success_rate"), (rate >= F.lit(target)).alias("met_target")
+    )

@@ -189,3 +189,12 @@ SELECT request_id, count(*) AS results, min(inserted) AS first_inserted, max(ins
        arg_max_null(coalesce(successful = 'true', false), strftime(inserted, '%Y-%m-%d %H:%M:%S.%f') || id)
          AND count(*) FILTER (WHERE successful IS NULL OR successful <> 'true') > 0 AS recovered
 FROM per_result GROUP BY request_id HAVING count(*) >= 2"""
+
+
+def gateway_daily_sla_sql(excluded: Sequence[str], target: float) -> str:
+    return f"""
+SELECT gateway_id, CAST(inserted_raw AS DATE) AS day, count(*) AS deliveries,
+       count(*) FILTER (WHERE successful = 'true') AS successes,
+       CAST(count(*) FILTER (WHERE successful = 'true') AS DOUBLE) / count(*) AS success_rate,
+       CAST(count(*) FILTER (WHERE successful = 'true') AS DOUBLE) / count(*) >= {target} AS met_target
+FROM ({all_span_sql(excluded)}) d GROUP BY ALL"""

@@ -40,6 +40,10 @@ CASES = {
     "duplicate_results": (lambda s, f: history.duplicate_results(read_table(s, f, RESULT)), lambda f: sql.DUPLICATE_RESULTS_SQL),
     "request_retries": (lambda s, f: jobs.request_retries_job(s, f), lambda f: sql.REQUEST_RETRIES_SQL),
     "retry_outcomes": (lambda s, f: jobs.retry_outcomes_job(s, f), lambda f: sql.RETRY_OUTCOMES_SQL),
+    "gateway_daily_sla": (
+        lambda s, f: jobs.gateway_daily_sla_job(s, f),
+        lambda f: sql.gateway_daily_sla_sql(EXCLUDED, jobs.GATEWAY_SLA_TARGET),
+    ),
     "late_results": (lambda s, f: jobs.late_results_job(s, f), lambda f: sql.late_results_sql(table_path(f, RESULT))),
     "destination_first_seen": (
         lambda s, f: jobs.destination_first_seen_job(s, f),
