@@ -6,7 +6,7 @@ A load is staged, checked and then published:
    wide — both checked from the catalog and the analyzed schema, before any
    job runs;
 2. the shaped rows are written by the executors to a new staging directory,
-   with the rows counted by an ``Observation`` during that same write;
+   and counted from the staged files' footers;
 3. an empty result (header not counted) is rejected; the destination has not
    been touched;
 4. publish: *replace* points the table at the staged directory with one
@@ -25,14 +25,12 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from relaydesk.operators.shaping import REPORT_WIDTH, null_pad, positional_columns, report_column_names, stringify, with_header
 
 APPEND = "append"
 REPLACE = "replace"
-_HEADER_FLAG = "_is_header"
 
 
 class LoadRejected(ValueError):
@@ -118,7 +116,7 @@ def export(
     """Publish a query result into an all-text report table.
 
     Returns the result's width and the rows written (header included), counted
-    during the staged write rather than by running the query again.
+    from the staged files rather than by running the query again.
     """
     if mode not in (APPEND, REPLACE):
         raise ValueError(f"mode must be '{APPEND}' or '{REPLACE}', not {mode!r}")
@@ -127,20 +125,15 @@ def export(
 
     names = list(df.columns)
     body = positional_columns(stringify(df))
-    rows = with_header(body, names, _HEADER_FLAG) if header else body.withColumn(_HEADER_FLAG, F.lit(False))
-    observed = Observation("report_load")
-    counted = rows.observe(
-        observed,
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(~F.col(_HEADER_FLAG), F.lit(1))).alias("data_rows"),
-    )
-    shaped = null_pad(counted.drop(_HEADER_FLAG), width)
+    shaped = null_pad(with_header(body, names) if header else body, width)
 
     staging = f"{_parent(table_location(spark, table))}/_loads/{uuid.uuid4().hex}"
     try:
         shaped.write.mode("errorifexists").parquet(staging)
-        metrics = observed.get
-        if metrics["data_rows"] == 0:
+        # Counting the staged files reads their footers only, not the query again.
+        rows_loaded = spark.read.parquet(staging).count()
+        data_rows = rows_loaded - (1 if header else 0)
+        if data_rows == 0:
             raise LoadRejected("result has no rows; the report table is unchanged")
         if mode == REPLACE:
             spark.sql(f"ALTER TABLE {quote_name(table)} SET LOCATION '{staging}'")
@@ -151,7 +144,7 @@ def export(
     except BaseException:
         _delete_own_dir(spark, staging)
         raise
-    return LoadCount(columns=len(names), rows_loaded=int(metrics["rows"]), data_rows=int(metrics["data_rows"]))
+    return LoadCount(columns=len(names), rows_loaded=int(rows_loaded), data_rows=int(data_rows))
 
 
 def sink_append(spark: SparkSession, df: DataFrame, table: str, header: bool = False) -> LoadCount:
