@@ -107,3 +107,12 @@ def test_bundle_publishes_each_output(spark, scratch_dir):
     assert all(o.error is None for o in outcomes)
     summary_rows = spark.table(destinations[SUMMARY_TAG]).count()
     assert summary_rows == _summary(spark).count() + 1
+
+
+def test_model_training_still_works_after_a_load(spark, scratch_dir):
+    from relaydesk.plans import delivery_models as models
+
+    table = _fresh_table(spark, scratch_dir)
+    export(spark, _summary(spark), table, mode=REPLACE, header=True)
+    deliveries = report.all_span_deliveries(SourceTables.from_parquet(spark, data_dir("odd")), "all", ())
+    assert models.failure_model(deliveries, jobs.MODEL_CUTOFF).count() > 0
