@@ -22,12 +22,23 @@ from relaydesk.operators.filters import tenant_predicate
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, built_from: Sequence[DataFrame] = ()) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
 
-    The count runs one small job over the dimension only; a dimension that
-    has grown past the bound is joined by shuffle instead.
+    ``built_from`` may list the tables ``df`` is made of by projections,
+    filters and joins only: its rows are then at most the product of theirs,
+    and counting those plain scans is cheaper than running ``df``.  When the
+    product is over the bound, ``df`` itself is counted.  A dimension that has
+    grown past the bound is joined by shuffle instead.
     """
+    if built_from:
+        product = 1
+        for source in built_from:
+            product *= max(1, source.limit(max_rows + 1).count())
+            if product > max_rows:
+                break
+        if product <= max_rows:
+            return F.broadcast(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
@@ -72,14 +83,17 @@ def scoped_gateways(gateways: DataFrame, tenants: DataFrame, tenant: str, exclud
     return dim.where(tenant_predicate(F.col("fqdn"), tenant, excluded) | F.col("app_key_malformed"))
 
 
-def join_gateway(reports: DataFrame, gateway_dim: DataFrame, key: str = "sms_configuration_id") -> DataFrame:
+def join_gateway(
+    reports: DataFrame, gateway_dim: DataFrame, key: str = "sms_configuration_id", dim_sources: Sequence[DataFrame] = ()
+) -> DataFrame:
     """Transfer report to gateway on the UUID named inside the report element.
 
     Malformed keys in the reports fail the job; NULL and unmatched keys drop
-    the row.  The dimension is broadcast behind a size check.
+    the row.  The dimension is broadcast behind a size check, made on
+    ``dim_sources`` (the tables it is joined from) when given.
     """
     keyed = reports.withColumn("gateway_key", uuid_key(F.col(key), "smsConfigurationId"))
-    joined = keyed.join(bounded_broadcast(gateway_dim), "gateway_key", "inner")
+    joined = keyed.join(bounded_broadcast(gateway_dim, built_from=dim_sources), "gateway_key", "inner")
     # A filter, not a dropped column: the optimizer would prune an unused check.
     # It names a column of each side so that it stays above the join and fires
     # only for gateways that deliveries actually use.

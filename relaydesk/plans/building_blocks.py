@@ -185,7 +185,7 @@ def reports_with_gateway(results: DataFrame, gateways: DataFrame) -> DataFrame:
         "id", "destination", uuid_key(F.col("sms_configuration_id"), "smsConfigurationId").alias("gateway_key")
     )
     dim = gateway_dimension(gateways).select("gateway_key", "gateway_id", "sms_driver_name")
-    return reports.join(bounded_broadcast(dim), "gateway_key").select("id", "destination", "gateway_id", "sms_driver_name")
+    return reports.join(bounded_broadcast(dim, built_from=(gateways,)), "gateway_key").select("id", "destination", "gateway_id", "sms_driver_name")
 
 
 def gateways_with_tenant(gateways: DataFrame, tenants: DataFrame) -> DataFrame:
@@ -196,7 +196,7 @@ def gateways_with_tenant(gateways: DataFrame, tenants: DataFrame) -> DataFrame:
         F.col("id").alias("app_id"),
         parse_document("entity", TENANT_SCHEMA)["fqdn"].alias("fqdn"),
     )
-    return g.join(bounded_broadcast(t), g["app_key"] == t["tenant_key"]).select(
+    return g.join(bounded_broadcast(t, built_from=(tenants,)), g["app_key"] == t["tenant_key"]).select(
         "gateway_id", "sms_driver_name", "app_id", "fqdn"
     )
 

@@ -121,7 +121,7 @@ def delivery_rows(
     """
     reports = sms_transfer_reports(results, carry)
     dim = scoped_gateways(tables.gateways, tables.tenants, tenant, excluded)
-    joined = join_gateway(reports, dim)
+    joined = join_gateway(reports, dim, dim_sources=(tables.gateways, tables.tenants))
     # Both derived times read the raw time, so they come from one select.
     return joined.select(
         "fqdn",

@@ -118,3 +118,23 @@ def test_empty_relation_counts_zero(spark):
     results = jobs._results(spark, data_dir("sf0.001"))
     empty = blocks.results_inside_day(results, dt.date(2025, 2, 1))
     assert blocks.row_count(empty).collect()[0]["count"] == 0
+
+
+def test_broadcast_only_within_the_row_bound(spark):
+    from relaydesk.operators.joins import bounded_broadcast
+
+    def uses_broadcast(df):
+        return "BroadcastHashJoin" in df._jdf.queryExecution().executedPlan().toString()
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small, big = spark.range(10), spark.range(100)
+        dim = small.join(small.withColumnRenamed("id", "other"), F.col("id") == F.col("other"))
+        # Bounded by the product of its sources (10 x 10 rows), so hinted without counting it.
+        assert uses_broadcast(big.join(bounded_broadcast(dim, 100, built_from=(small, small)), "id"))
+        # Sources over the bound: the relation itself is counted, and it fits.
+        assert uses_broadcast(big.join(bounded_broadcast(dim, 50, built_from=(small, small)), "id"))
+        # Over the bound: left to a shuffle join.
+        assert not uses_broadcast(small.join(bounded_broadcast(big, 50), "id"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
