@@ -325,3 +325,7 @@ GATEWAY_SLA_TARGET = 0.95
 
 def gateway_daily_sla_job(spark: SparkSession, base: str) -> DataFrame:
     return history.gateway_daily_sla(_all_span(spark, base), GATEWAY_SLA_TARGET)
+
+
+def transfer_status_agreement_job(spark: SparkSession, base: str) -> DataFrame:
+    return history.transfer_status_agreement(_all_span(spark, base))

@@ -291,3 +291,42 @@ def gateway_daily_sla(deliveries: DataFrame, target: float) -> DataFrame:
     return per_day.select(
         "gateway_id", "day", "deliveries", "successes", rate.alias("success_rate"), (rate >= F.lit(target)).alias("met_target")
     )
+
+
+def transfer_status_agreement(deliveries: DataFrame) -> DataFrame:
+    """Per matched gateway: how often a transfer report's own status contradicts its result.
+
+    A gateway may stamp each transfer report ``SENT`` or ``FAILED`` while the
+    result carries its own success flag, which is what every report counts.
+    ``sent_but_failed`` are reports marked sent whose result reads as a failure,
+    ``failed_but_succeeded`` reports marked failed whose result reads 'true', and
+    ``status_without_outcome`` reports with a status but no success flag.  The
+    rate is over the reports that carry a status, NULL when none does.  Status
+    text is compared after trimming and upper-casing.
+    """
+    status = F.upper(F.trim(F.col("transfer_status")))
+    successful = F.col("successful")
+    sent_failed = (status == F.lit("SENT")) & failure_predicate(successful)
+    failed_ok = (status == F.lit("FAILED")) & (successful == F.lit("true"))
+    per_gateway = deliveries.groupBy("gateway_id", "sms_driver_name", "fqdn").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count("transfer_status").alias("with_status"),
+        F.count(F.when(sent_failed, F.lit(1))).alias("sent_but_failed"),
+        F.count(F.when(failed_ok, F.lit(1))).alias("failed_but_succeeded"),
+        F.count(F.when(F.col("transfer_status").isNotNull() & successful.isNull(), F.lit(1))).alias(
+            "status_without_outcome"
+        ),
+    )
+    disagreements = F.col("sent_but_failed") + F.col("failed_but_succeeded")
+    rate = F.when(F.col("with_status") > 0, (disagreements / F.col("with_status")).cast("double"))
+    return per_gateway.select(
+        "gateway_id",
+        "sms_driver_name",
+        "fqdn",
+        "deliveries",
+        "with_status",
+        "sent_but_failed",
+        "failed_but_succeeded",
+        "status_without_outcome",
+        rate.alias("disagreement_rate"),
+    )

@@ -40,7 +40,8 @@ SELECT t.fqdn, g.sms_driver_name,
        date_trunc('hour', r.inserted) AS hoursent,
        '''' || json_extract_string(r.el, '$$.destination') AS destination,
        r.successful, r.error, r.service_task_request_fk,
-       r.id, g.gateway_id, r.inserted AS inserted_raw
+       r.id, g.gateway_id, r.inserted AS inserted_raw,
+       json_extract_string(r.el, '$$.status') AS transfer_status
 FROM reports r
 JOIN gateways g ON CAST(json_extract_string(r.el, '$$.smsConfigurationId') AS UUID) = g.gateway_key
 JOIN tenants t ON g.app_key = t.tenant_key
@@ -198,3 +199,19 @@ SELECT gateway_id, CAST(inserted_raw AS DATE) AS day, count(*) AS deliveries,
        CAST(count(*) FILTER (WHERE successful = 'true') AS DOUBLE) / count(*) AS success_rate,
        CAST(count(*) FILTER (WHERE successful = 'true') AS DOUBLE) / count(*) >= {target} AS met_target
 FROM ({all_span_sql(excluded)}) d GROUP BY ALL"""
+
+
+def transfer_status_agreement_sql(excluded: Sequence[str]) -> str:
+    sent = "upper(trim(transfer_status)) = 'SENT'"
+    failed = "upper(trim(transfer_status)) = 'FAILED'"
+    return f"""
+SELECT gateway_id, any_value(sms_driver_name) AS sms_driver_name, any_value(fqdn) AS fqdn,
+       count(*) AS deliveries,
+       count(transfer_status) AS with_status,
+       count(*) FILTER (WHERE {sent} AND {FAILED}) AS sent_but_failed,
+       count(*) FILTER (WHERE {failed} AND successful = 'true') AS failed_but_succeeded,
+       count(*) FILTER (WHERE transfer_status IS NOT NULL AND successful IS NULL) AS status_without_outcome,
+       CASE WHEN count(transfer_status) > 0 THEN
+         CAST(count(*) FILTER (WHERE ({sent} AND {FAILED}) OR ({failed} AND successful = 'true')) AS DOUBLE)
+           / count(transfer_status) END AS disagreement_rate
+FROM ({all_span_sql(excluded)}) d GROUP BY gateway_id"""

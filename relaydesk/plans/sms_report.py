@@ -101,6 +101,7 @@ def sms_transfer_reports(results: DataFrame, carry: Sequence[str] = ()) -> DataF
         "error",
         F.col("tr.smsConfigurationId").alias("sms_configuration_id"),
         F.col("tr.destination").alias("destination"),
+        F.col("tr.status").alias("transfer_status"),
     )
 
 
@@ -115,7 +116,8 @@ def delivery_rows(
     """Transfer reports of ``results`` joined to gateway and tenant, with derived times.
 
     Besides the report columns it keeps the result ``id``, the gateway's stored
-    ``gateway_id`` and the unrounded ``inserted_raw`` for analyses that need them;
+    ``gateway_id``, the unrounded ``inserted_raw`` and the transfer report's own
+    ``transfer_status`` for analyses that need them;
     Catalyst prunes them from plans that do not.  Columns named in ``carry``
     are passed through from ``results`` unchanged.
     """
@@ -135,6 +137,7 @@ def delivery_rows(
         "id",
         "gateway_id",
         F.col("inserted").alias("inserted_raw"),
+        "transfer_status",
         *carry,
     )
 

@@ -44,6 +44,10 @@ CASES = {
         lambda s, f: jobs.gateway_daily_sla_job(s, f),
         lambda f: sql.gateway_daily_sla_sql(EXCLUDED, jobs.GATEWAY_SLA_TARGET),
     ),
+    "transfer_status_agreement": (
+        lambda s, f: jobs.transfer_status_agreement_job(s, f),
+        lambda f: sql.transfer_status_agreement_sql(EXCLUDED),
+    ),
     "late_results": (lambda s, f: jobs.late_results_job(s, f), lambda f: sql.late_results_sql(table_path(f, RESULT))),
     "destination_first_seen": (
         lambda s, f: jobs.destination_first_seen_job(s, f),
@@ -94,3 +98,27 @@ def test_orphans_close_the_daily_count(spark):
 def test_named_detail_never_shows_excluded_tenant(spark):
     rows = jobs.sms_detail_named_tenant_job(spark, data_dir("odd")).collect()
     assert all(r.fqdn == jobs.BUSIEST_TENANT for r in rows)
+
+
+def test_transfer_status_agreement_counts_each_contradiction(spark):
+    cols = "gateway_id string, sms_driver_name string, fqdn string, successful string, transfer_status string"
+    rows = [
+        ("g1", "bulk", "a.test", "true", "SENT"),
+        ("g1", "bulk", "a.test", "false", "SENT"),
+        ("g1", "bulk", "a.test", "false", " sent "),
+        ("g1", "bulk", "a.test", "true", "FAILED"),
+        ("g1", "bulk", "a.test", "TRUE", "FAILED"),
+        ("g1", "bulk", "a.test", None, "SENT"),
+        ("g1", "bulk", "a.test", "true", None),
+        ("g1", "bulk", "a.test", "true", "FAILED"),
+        ("g2", None, None, "false", None),
+        ("g2", None, None, None, None),
+    ]
+    got = {r["gateway_id"]: r.asDict() for r in history.transfer_status_agreement(spark.createDataFrame(rows, cols)).collect()}
+    g1 = got["g1"]
+    assert (g1["deliveries"], g1["with_status"]) == (8, 7)
+    assert (g1["sent_but_failed"], g1["failed_but_succeeded"], g1["status_without_outcome"]) == (2, 2, 1)
+    assert g1["disagreement_rate"] == pytest.approx(4 / 7)
+    g2 = got["g2"]
+    assert (g2["deliveries"], g2["with_status"], g2["sent_but_failed"], g2["failed_but_succeeded"]) == (2, 0, 0, 0)
+    assert g2["disagreement_rate"] is None
