@@ -329,3 +329,7 @@ def gateway_daily_sla_job(spark: SparkSession, base: str) -> DataFrame:
 
 def transfer_status_agreement_job(spark: SparkSession, base: str) -> DataFrame:
     return history.transfer_status_agreement(_all_span(spark, base))
+
+
+def attempt_success_job(spark: SparkSession, base: str) -> DataFrame:
+    return history.attempt_success(_all_span(spark, base))

@@ -330,3 +330,20 @@ def transfer_status_agreement(deliveries: DataFrame) -> DataFrame:
         "status_without_outcome",
         rate.alias("disagreement_rate"),
     )
+
+
+def attempt_success(deliveries: DataFrame) -> DataFrame:
+    """Per matched gateway and attempt number: deliveries, successes, failures and success rate.
+
+    ``attempt`` is the result's own attempt counter as text; results without
+    one form the NULL group.  Comparing a gateway's later attempts with its
+    first shows whether resending after a failure pays off on that route.
+    """
+    per_attempt = deliveries.groupBy("gateway_id", "sms_driver_name", "fqdn", "attempt").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count(F.when(F.col("successful") == F.lit("true"), F.lit(1))).alias("successes"),
+        _failures().alias("failures"),
+    )
+    return per_attempt.withColumn("success_rate", _rate("successes", "deliveries")).select(
+        "gateway_id", "sms_driver_name", "fqdn", "attempt", "deliveries", "successes", "failures", "success_rate"
+    )

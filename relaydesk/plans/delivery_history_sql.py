@@ -24,6 +24,7 @@ WITH results AS (
   SELECT id, inserted, service_task_request_fk,
          json_extract_string(entity, '$$.successful') AS successful,
          json_extract_string(entity, '$$.error') AS error,
+         json_extract_string(entity, '$$.attempt') AS attempt,
          unnest(json_extract(entity, '$$.result.transferReports[*]')) AS el
   FROM results
 ), gateways AS (
@@ -41,7 +42,7 @@ SELECT t.fqdn, g.sms_driver_name,
        '''' || json_extract_string(r.el, '$$.destination') AS destination,
        r.successful, r.error, r.service_task_request_fk,
        r.id, g.gateway_id, r.inserted AS inserted_raw,
-       json_extract_string(r.el, '$$.status') AS transfer_status
+       json_extract_string(r.el, '$$.status') AS transfer_status, r.attempt
 FROM reports r
 JOIN gateways g ON CAST(json_extract_string(r.el, '$$.smsConfigurationId') AS UUID) = g.gateway_key
 JOIN tenants t ON g.app_key = t.tenant_key
@@ -215,3 +216,13 @@ SELECT gateway_id, any_value(sms_driver_name) AS sms_driver_name, any_value(fqdn
          CAST(count(*) FILTER (WHERE ({sent} AND {FAILED}) OR ({failed} AND successful = 'true')) AS DOUBLE)
            / count(transfer_status) END AS disagreement_rate
 FROM ({all_span_sql(excluded)}) d GROUP BY gateway_id"""
+
+
+def attempt_success_sql(excluded: Sequence[str]) -> str:
+    return f"""
+SELECT gateway_id, any_value(sms_driver_name) AS sms_driver_name, any_value(fqdn) AS fqdn, attempt,
+       count(*) AS deliveries,
+       count(*) FILTER (WHERE successful = 'true') AS successes,
+       count(*) FILTER (WHERE {FAILED}) AS failures,
+       CAST(count(*) FILTER (WHERE successful = 'true') AS DOUBLE) / count(*) AS success_rate
+FROM ({all_span_sql(excluded)}) d GROUP BY gateway_id, attempt"""

@@ -90,6 +90,7 @@ def sms_transfer_reports(results: DataFrame, carry: Sequence[str] = ()) -> DataF
         *carried,
         F.col("doc.successful").alias("successful"),
         F.col("doc.error").alias("error"),
+        F.col("doc.attempt").alias("attempt"),
         F.explode(F.col("doc.result.transferReports")).alias("tr"),
     )
     return exploded.select(
@@ -99,6 +100,7 @@ def sms_transfer_reports(results: DataFrame, carry: Sequence[str] = ()) -> DataF
         *carried,
         "successful",
         "error",
+        "attempt",
         F.col("tr.smsConfigurationId").alias("sms_configuration_id"),
         F.col("tr.destination").alias("destination"),
         F.col("tr.status").alias("transfer_status"),
@@ -116,8 +118,8 @@ def delivery_rows(
     """Transfer reports of ``results`` joined to gateway and tenant, with derived times.
 
     Besides the report columns it keeps the result ``id``, the gateway's stored
-    ``gateway_id``, the unrounded ``inserted_raw`` and the transfer report's own
-    ``transfer_status`` for analyses that need them;
+    ``gateway_id``, the unrounded ``inserted_raw``, the transfer report's own
+    ``transfer_status`` and the result's ``attempt`` for analyses that need them;
     Catalyst prunes them from plans that do not.  Columns named in ``carry``
     are passed through from ``results`` unchanged.
     """
@@ -138,6 +140,7 @@ def delivery_rows(
         "gateway_id",
         F.col("inserted").alias("inserted_raw"),
         "transfer_status",
+        "attempt",
         *carry,
     )
 

@@ -48,6 +48,7 @@ CASES = {
         lambda s, f: jobs.transfer_status_agreement_job(s, f),
         lambda f: sql.transfer_status_agreement_sql(EXCLUDED),
     ),
+    "attempt_success": (lambda s, f: jobs.attempt_success_job(s, f), lambda f: sql.attempt_success_sql(EXCLUDED)),
     "late_results": (lambda s, f: jobs.late_results_job(s, f), lambda f: sql.late_results_sql(table_path(f, RESULT))),
     "destination_first_seen": (
         lambda s, f: jobs.destination_first_seen_job(s, f),
