@@ -4,11 +4,13 @@
         --exclude loadtest.example.net --out s3://bucket/reports/summary
     spark-submit relaydesk/cli.py detail --tables ... --day @today --export-table reports.public_report
     spark-submit relaydesk/cli.py sql --tables ... --sql-file summary.sql --param day=2025-03-14 --out ...
+    spark-submit relaydesk/cli.py gateway-failure-rate --tables ... --exclude loadtest.example.net --out ...
 
 A job's result is written as Parquet to ``--out`` or published into an
 all-text report table with ``--export-table`` (header on, replace unless
 ``--append``).  Day and tenant accept the unset forms (text starting with
-'@'), which mean today and all tenants.
+'@'), which mean today and all tenants.  The whole-history jobs ignore
+``--day`` and read every result of the chosen tenants.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from relaydesk.plans import delivery_history as history
 from relaydesk.plans import sms_report as report
 from relaydesk.plans import stored_reports
 from relaydesk.sources.report_sink import APPEND, REPLACE, export
@@ -33,15 +36,30 @@ REPORTS = {
 }
 
 
+# Whole-history analyses over the all-span deliveries; each takes (deliveries, args).
+HISTORY = {
+    "all-days-summary": lambda d, a: history.summary_all_days(d),
+    "tenant-daily-totals": lambda d, a: history.tenant_daily_totals(d),
+    "gateway-failure-rate": lambda d, a: history.gateway_failure_rate(d),
+    "gateway-daily-sla": lambda d, a: history.gateway_daily_sla(d, a.target),
+    "error-breakdown": lambda d, a: history.error_breakdown(d),
+    "hourly-profile": lambda d, a: history.hourly_profile(d),
+    "top-destinations": lambda d, a: history.top_destinations(d),
+    "transfer-status-agreement": lambda d, a: history.transfer_status_agreement(d),
+    "attempt-success": lambda d, a: history.attempt_success(d),
+}
+
+
 def parse_args(argv: Sequence[str]) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="relaydesk", description=__doc__.split("\n")[0])
-    p.add_argument("job", choices=[*REPORTS, "sql"])
+    p.add_argument("job", choices=[*REPORTS, *HISTORY, "sql"])
     p.add_argument("--tables", required=True, help="folder of the platform's Parquet tables, or catalog:<database>")
     p.add_argument("--day", default=None, help="report day (yyyy-mm-dd); unset means today")
     p.add_argument("--tenant", default="all", help="one tenant host name, or 'all'")
     p.add_argument("--exclude", action="append", default=[], help="tenant hidden from 'all' and from message text")
     p.add_argument("--sql-file", help="stored report query for the 'sql' job")
     p.add_argument("--param", action="append", default=[], help="name=value bound into the stored query")
+    p.add_argument("--target", type=float, default=0.95, help="daily success rate a gateway must reach")
     target = p.add_mutually_exclusive_group(required=True)
     target.add_argument("--out", help="write the result as Parquet here")
     target.add_argument("--export-table", help="publish the result into this report table")
@@ -66,6 +84,9 @@ def build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         params.setdefault("excluded", list(args.exclude))
         return stored_reports.run_stored_report(spark, tables, sql, params)
     scope = report.Scope(day=args.day, tenant=args.tenant, excluded=tuple(args.exclude))
+    if args.job in HISTORY:
+        deliveries = report.all_span_deliveries(tables, scope.resolved_tenant, scope.excluded)
+        return HISTORY[args.job](deliveries, args)
     return REPORTS[args.job](tables, scope)
 
 
