@@ -123,3 +123,26 @@ def test_transfer_status_agreement_counts_each_contradiction(spark):
     g2 = got["g2"]
     assert (g2["deliveries"], g2["with_status"], g2["sent_but_failed"], g2["failed_but_succeeded"]) == (2, 0, 0, 0)
     assert g2["disagreement_rate"] is None
+
+
+def test_attempt_success_groups_missing_attempts_together(spark):
+    cols = "gateway_id string, sms_driver_name string, fqdn string, successful string, attempt string"
+    rows = [
+        ("g1", "bulk", "a.test", "true", "1"),
+        ("g1", "bulk", "a.test", "false", "1"),
+        ("g1", "bulk", "a.test", "true", "2"),
+        ("g1", "bulk", "a.test", "true", "2"),
+        ("g1", "bulk", "a.test", None, None),
+        ("g1", "bulk", "a.test", "TRUE", None),
+        ("g2", None, None, "true", "1"),
+    ]
+    got = {
+        (r["gateway_id"], r["attempt"]): (r["deliveries"], r["successes"], r["failures"], r["success_rate"])
+        for r in history.attempt_success(spark.createDataFrame(rows, cols)).collect()
+    }
+    assert got == {
+        ("g1", "1"): (2, 1, 1, 0.5),
+        ("g1", "2"): (2, 2, 0, 1.0),
+        ("g1", None): (2, 0, 1, 0.0),
+        ("g2", "1"): (1, 1, 0, 1.0),
+    }
