@@ -1,10 +1,10 @@
 """Run a report job from the command line, e.g. under ``spark-submit``.
 
-    spark-submit relaydesk/cli.py summary --tables s3://bucket/platform --day 2025-03-14 \\
+    spark-submit --py-files relaydesk.zip relaydesk/cli.py summary --tables s3://bucket/platform --day 2025-03-14 \\
         --exclude loadtest.example.net --out s3://bucket/reports/summary
-    spark-submit relaydesk/cli.py detail --tables ... --day @today --export-table reports.public_report
-    spark-submit relaydesk/cli.py sql --tables ... --sql-file summary.sql --param day=2025-03-14 --out ...
-    spark-submit relaydesk/cli.py gateway-failure-rate --tables ... --exclude loadtest.example.net --out ...
+    spark-submit --py-files relaydesk.zip relaydesk/cli.py detail --tables ... --day @today --export-table reports.public_report
+    spark-submit --py-files relaydesk.zip relaydesk/cli.py sql --tables ... --sql-file summary.sql --param day=2025-03-14 --out ...
+    spark-submit --py-files relaydesk.zip relaydesk/cli.py gateway-failure-rate --tables ... --exclude loadtest.example.net --out ...
 
 A job's result is written as Parquet to ``--out`` or published into an
 all-text report table with ``--export-table`` (header on, replace unless
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from relaydesk.plans import delivery_history as history
 from relaydesk.plans import sms_report as report
 from relaydesk.plans import stored_reports
+from relaydesk.session import apply_scale_settings
 from relaydesk.sources.report_sink import APPEND, REPLACE, export
 from relaydesk.sources.tables import SourceTables
 
@@ -81,7 +82,7 @@ def build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
             raise SystemExit("the 'sql' job needs --sql-file")
         sql = spark.sparkContext.wholeTextFiles(args.sql_file).values().first()
         params: dict[str, object] = dict(p.split("=", 1) for p in args.param)
-        params.setdefault("excluded", list(args.exclude))
+        params = {"day": args.day, "tenant": args.tenant, "excluded": list(args.exclude)} | params
         return stored_reports.run_stored_report(spark, tables, sql, params)
     scope = report.Scope(day=args.day, tenant=args.tenant, excluded=tuple(args.exclude))
     if args.job in HISTORY:
@@ -92,7 +93,10 @@ def build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = parse_args(sys.argv[1:] if argv is None else argv)
-    spark = SparkSession.builder.appName(f"relaydesk-{args.job}").getOrCreate()
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        spark = SparkSession.builder.appName(f"relaydesk-{args.job}").getOrCreate()
+        apply_scale_settings(spark)
     result = build(spark, args)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

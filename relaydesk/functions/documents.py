@@ -30,7 +30,8 @@ RESULT_SCHEMA = StructType(
         StructField("attempt", StringType()),
         StructField(
             "result",
-            StructType([StructField("transferReports", ArrayType(TRANSFER_REPORT_SCHEMA))]),
+            # Elements stay JSON text, so one odd element cannot void the others.
+            StructType([StructField("transferReports", ArrayType(StringType()))]),
         ),
     ]
 )
@@ -76,14 +77,3 @@ def json_path(col: Column | str, *path: str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.get_json_object(c, "$." + ".".join(path))
 
-
-def transfer_reports_unreadable(entity: Column) -> Column:
-    """True when ``result.transferReports`` exists but is not a readable array.
-
-    ``from_json`` turns an array that cannot be read (an object, a scalar, an
-    element that is not an object) into NULL without complaint; this test finds
-    those rows so a report can refuse them instead of losing deliveries.
-    """
-    raw = F.get_json_object(entity, "$.result.transferReports")
-    parsed = F.from_json(raw, ArrayType(TRANSFER_REPORT_SCHEMA))
-    return raw.isNotNull() & (raw != "null") & parsed.isNull()

@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A key is 32 hex digits, hyphenated 8-4-4-4-12 or plain, optionally in braces.
-_UUID_FORM = r"^\{?([0-9a-fA-F]{8})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{12})\}?$"
-_HYPHENATED = r"^\{?[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\}?$"
-_PLAIN = r"^\{?[0-9a-fA-F]{32}\}?$"
+_UUID_FORM = r"^\{?([0-9a-fA-F]{8})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{12})\}?\z"
+_HYPHENATED = r"^\{?[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\}?\z"
+_PLAIN = r"^\{?[0-9a-fA-F]{32}\}?\z"
 
 
 def uuid_is_valid(col: Column) -> Column:

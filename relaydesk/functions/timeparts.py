@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 UNSET_PREFIX = "@"
 # A day as year-month-day, month and day with or without a leading zero,
-# optionally followed by a time of day that is ignored.
-_DATE_TEXT = re.compile(r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T].*)?$")
+# optionally followed by a time of day, which is checked and then ignored.
+_TIME_TEXT = r"[ T]([01]?\d|2[0-3]):[0-5]?\d(:[0-5]?\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?"
+_DATE_TEXT = re.compile(rf"(\d{{4}})-(\d{{1,2}})-(\d{{1,2}})(?:{_TIME_TEXT})?", re.ASCII)
 
 
 def param_default(value: str | None, default: str) -> str:
@@ -26,21 +27,16 @@ def param_default(value: str | None, default: str) -> str:
     return value
 
 
-def param_default_col(value: Column, default: Column) -> Column:
-    """Column form of ``param_default``: ``CASE WHEN v LIKE '@%' THEN default``."""
-    return F.when(value.isNull() | value.startswith(UNSET_PREFIX), default).otherwise(value)
-
-
 def target_date(value: str | _dt.date | None) -> _dt.date:
     """The report day; unset (None or '@…') means today, resolved once per job."""
     if isinstance(value, _dt.datetime):
         return value.date()
     if isinstance(value, _dt.date):
         return value
-    text = param_default(value, "")
-    if text == "":
+    text = param_default(value, UNSET_PREFIX)
+    if text == UNSET_PREFIX:
         return _dt.date.today()
-    m = _DATE_TEXT.match(text.strip())
+    m = _DATE_TEXT.fullmatch(text.strip())
     if not m:
         raise ValueError(f"not a date: {value!r}")
     return _dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
@@ -82,7 +78,18 @@ def hour_bucket(ts: Column | str) -> Column:
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
 
-def day_of(ts: Column | str) -> Column:
-    """Calendar day of a zoneless time."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.to_date(c)
+def utc_instant(ts_ntz):
+    """A zoneless time as the instant with the same wall-clock time in UTC.
+
+    Watermarks need a zoned timestamp; reading the fields in UTC keeps the
+    allowance exact whatever the session time zone (no daylight-saving gaps).
+    """
+    return F.make_timestamp(
+        F.year(ts_ntz),
+        F.month(ts_ntz),
+        F.dayofmonth(ts_ntz),
+        F.hour(ts_ntz),
+        F.minute(ts_ntz),
+        F.date_part(F.lit("SECOND"), ts_ntz),
+        F.lit("UTC"),
+    )

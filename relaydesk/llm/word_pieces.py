@@ -26,8 +26,10 @@ from relaydesk.llm.words import slices
 TOKENIZER_FILE = "word_bpe_49k.json"
 # The vocabulary's word pattern, as its file states it.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
-WORDS_REMEMBERED = 400_000
+WORDS_REMEMBERED = 800_000
 NEVER = np.iinfo(np.int64).max
+# Added to the code of a word's last symbol; the symbols for bytes are below it.
+LAST = 512
 
 
 def byte_symbols() -> dict[int, str]:
@@ -54,13 +56,15 @@ class WordPieces:
         self.word_pattern = regex.compile(WORD_PATTERN)
         self.space_pattern = regex.compile(r"\p{White_Space}+")
         self._merges([tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["model"]["merges"]])
-        self.known: dict[str, bytes] = {}
+        # Token ids of words and chunks; a special token is kept behind a space, which no chunk has.
+        self.known: dict[str, bytes] = {f" {content}": np.array([number], "<u4").tobytes() for content, number in self.special.items()}
 
     def _merges(self, merges: list[tuple[str, str]]) -> None:
         size = len(self.tokens)
         left, right = np.array([[self.ids[a], self.ids[b]] for a, b in merges]).T
         made = np.array([self.ids[a + b] for a, b in merges])
-        self.rank = {(a, b): (k, m) for k, (a, b, m) in enumerate(zip(left.tolist(), right.tolist(), made.tolist()))}
+        self.made = made
+        self.symbol_ids = np.array([self.ids.get(chr(c) + end, -1) for end in ("", self.end) for c in range(LAST)])
         keys = left * size + right
         order = np.argsort(keys)
         self.pair_keys, self.pair_ranks = keys[order], order
@@ -80,13 +84,28 @@ class WordPieces:
             if (both == sound).all():
                 break
             sound = both
-        self.prefixes: dict[str, int] = {}
-        for token, number in self.ids.items():
-            if sound[number]:
-                self.prefixes[token] = number
-        for token in list(self.prefixes):
-            for k in range(1, len(token)):
-                self.prefixes.setdefault(token[:k], -1)
+        self._tree({token: number for token, number in self.ids.items() if sound[number]})
+
+    def _tree(self, tokens: dict[str, int]) -> None:
+        """Prefix tree of the tokens as sorted (node, symbol) keys; a word's last symbol is its own kind."""
+        children: dict[int, int] = {}
+        token_at = [-1]
+        for token, number in tokens.items():
+            ends = token.endswith(self.end) and token != self.end
+            symbols = [ord(c) for c in (token[: -len(self.end)] if ends else token)]
+            if ends:
+                symbols[-1] += LAST
+            node = 0
+            for symbol in symbols:
+                key = node * 2 * LAST + symbol
+                if key not in children:
+                    children[key] = len(token_at)
+                    token_at.append(-1)
+                node = children[key]
+            token_at[node] = number
+        self.tree_keys = np.array(sorted(children))
+        self.tree_nodes = np.array([children[k] for k in self.tree_keys.tolist()])
+        self.token_at = np.array(token_at)
 
     @staticmethod
     def _edge(part: np.ndarray, own_rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,64 +130,94 @@ class WordPieces:
                 if not len(rows):
                     continue
                 one, two = a[rows], b[rows]
-                keys = x[one] * len(self.tokens) + y[two]
-                at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-                turn = np.where(self.pair_keys[at] == keys, self.pair_ranks[at], NEVER)
+                turn = self.pair_turns(x[one], y[two])
                 out[rows] = (turn < x_until[one]) & (turn <= y_until[two]) & (turn < limit[rows])
         return out
 
-    def longest_matches(self, word: str) -> list[int]:
-        out, at, n = [], 0, len(word) - len(self.end)
-        prefixes = self.prefixes
-        while at < n:
-            upto, found, end = at + 1, None, at
-            while upto <= len(word):
-                number = prefixes.get(word[at:upto])
-                if number is None:
-                    break
-                if number >= 0 and (upto < n or upto == len(word)):
-                    found, end = number, upto
-                upto += 1
-            if found is None:
-                return []
-            out.append(found)
-            at = end
+    def longest_matches(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Greedy proposals: the longest token at each place, then on from its end, in all words at once.
+
+        Returns the tokens, word after word, and how many each word has.
+        """
+        ends = np.cumsum(lengths)
+        here, upto = ends - lengths, ends - lengths
+        node, best = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
+        active = np.flatnonzero(lengths)
+        found_words, found_tokens = [], []
+        while len(active):
+            inside = here[active] < ends[active]
+            keys = node[active] * 2 * LAST + symbols[np.minimum(here[active], len(symbols) - 1)]
+            at = np.minimum(np.searchsorted(self.tree_keys, keys), len(self.tree_keys) - 1)
+            moves = inside & (self.tree_keys[at] == keys)
+            going, node_now = active[moves], self.tree_nodes[at[moves]]
+            node[going] = node_now
+            here[going] += 1
+            token = self.token_at[node_now]
+            longer = token >= 0
+            best[going[longer]] = token[longer]
+            upto[going[longer]] = here[going[longer]]
+            stuck = active[~moves]
+            found_words.append(stuck)
+            found_tokens.append(best[stuck])
+            here[stuck] = upto[stuck]
+            node[stuck] = 0
+            active = np.concatenate((going, stuck[here[stuck] < ends[stuck]]))
+        if not found_words:
+            return np.empty(0, np.int64), np.zeros(len(lengths), np.int64)
+        words = np.concatenate(found_words)
+        return np.concatenate(found_tokens)[np.argsort(words, kind="stable")], np.bincount(words, minlength=len(lengths))
+
+    def pair_turns(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Place of each pair in the merge order."""
+        keys = a * len(self.tokens) + b
+        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], NEVER)
+
+    def merged(self, symbols: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+        """Exact encodings: in every word at once, the earliest merge first, from the left."""
+        tokens = self.symbol_ids[symbols]
+        word = np.repeat(np.arange(len(lengths)), lengths)
+        out: list[np.ndarray] = [tokens[:0]] * len(lengths)
+        while len(tokens):
+            turn = np.full(len(tokens), NEVER)
+            inner = np.flatnonzero(word[1:] == word[:-1])
+            turn[inner] = self.pair_turns(tokens[inner], tokens[inner + 1])
+            starts = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
+            counts = np.diff(np.append(starts, len(tokens)))
+            first = np.minimum.reduceat(turn, starts)
+            done = first == NEVER
+            for k, at, n in zip(word[starts[done]].tolist(), starts[done].tolist(), counts[done].tolist()):
+                out[k] = tokens[at : at + n]
+            now = (turn == np.repeat(first, counts)) & (turn != NEVER)
+            # Of overlapping equal pairs, as in a run of one letter, every second one merges.
+            run_start = now & ~np.concatenate(([False], now[:-1]))
+            offset = np.arange(len(now)) - np.maximum.accumulate(np.where(run_start, np.arange(len(now)), 0))
+            hits = np.flatnonzero(now & (offset % 2 == 0))
+            tokens[hits] = self.made[turn[hits]]
+            stay = np.repeat(~done, counts)
+            stay[hits + 1] = False
+            tokens, word = tokens[stay], word[stay]
         return out
 
-    def merged(self, word: str) -> list[int]:
-        """Exact encoding: the earliest merge first, from the left."""
-        body = word[: -len(self.end)]
-        tokens = [self.ids[c] for c in body[:-1]] + [self.ids[body[-1] + self.end]]
-        while len(tokens) > 1:
-            first = min((self.rank.get(pair, (NEVER, -1)) for pair in zip(tokens, tokens[1:])))
-            if first[1] < 0:
-                break
-            out, k = [], 0
-            while k < len(tokens):
-                if k + 1 < len(tokens) and self.rank.get((tokens[k], tokens[k + 1])) == first:
-                    out.append(first[1])
-                    k += 2
-                else:
-                    out.append(tokens[k])
-                    k += 1
-            tokens = out
-        return tokens
-
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        symbols = self.symbols
-        spelled = [(w if w.isascii() and w.isprintable() else w.encode().decode("latin-1").translate(symbols)) + self.end for w in words]
-        proposed = [self.longest_matches(w) for w in spelled]
-        counts = np.fromiter(map(len, proposed), np.int64, len(proposed))
-        flat = np.fromiter((t for p in proposed for t in p), np.int64, int(counts.sum()))
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Token ids of each word as little-endian 32-bit integers."""
+        spelled = [w if w.isascii() and w.isprintable() else w.encode().decode("latin-1").translate(self.symbols) for w in words]
+        lengths = np.fromiter(map(len, spelled), np.int64, len(spelled))
+        symbols = np.frombuffer("".join(spelled).encode("utf-32-le"), "<u4").astype(np.int64)
+        symbols[np.cumsum(lengths) - 1] += LAST
+        flat, counts = self.longest_matches(symbols, lengths)
         word_of = np.repeat(np.arange(len(words)), counts)
         inner = np.flatnonzero(word_of[1:] == word_of[:-1])
         pairs, which = np.unique(flat[inner] * len(self.tokens) + flat[inner + 1], return_inverse=True)
         failing = self.merging(pairs // len(self.tokens), pairs % len(self.tokens))[which]
-        wrong = counts == 0
+        wrong = np.zeros(len(words), bool)
         wrong[word_of[inner[failing]]] = True
-        for k in np.flatnonzero(wrong).tolist():
-            proposed[k] = self.merged(spelled[k])
-        return proposed
+        ids, ends = flat.astype("<u4").tobytes(), np.cumsum(counts).tolist()
+        out = [ids[4 * a : 4 * b] for a, b in zip([0, *ends], ends)]
+        exact = self.merged(symbols[np.repeat(wrong, lengths)], lengths[wrong])
+        for k, tokens in zip(np.flatnonzero(wrong).tolist(), exact):
+            out[k] = tokens.astype("<u4").tobytes()
+        return out
 
     def normal(self, text: str) -> str:
         if not text.isascii():
@@ -192,13 +241,12 @@ class WordPieces:
         known = self.known
         if len(known) > WORDS_REMEMBERED:
             known.clear()
-        fresh = list(set().union(*split) - known.keys())
-        words = [[c] if c[0] == " " else [c] if c.isalpha() and c.isascii() else self.word_pattern.findall(c) for c in fresh]
-        distinct = list({w for ws in words for w in ws if w[0] != " "})
-        encoded = {w: np.array(t, "<u4").tobytes() for w, t in zip(distinct, self.encode_words(distinct))}
-        encoded |= {f" {content}": np.array([number], "<u4").tobytes() for content, number in self.special.items()}
-        for chunk, ws in zip(fresh, words):
-            known[chunk] = b"".join([encoded[w] for w in ws])
+            known.update({f" {content}": np.array([number], "<u4").tobytes() for content, number in self.special.items()})
+        fresh = [c for c in set().union(*split) if c not in known]
+        words = [[c] if c.isalpha() and c.isascii() else self.word_pattern.findall(c) for c in fresh]
+        distinct = [w for w in set().union(*words) if w not in known]
+        known.update(zip(distinct, self.encode_words(distinct)))
+        known.update((c, b"".join([known[w] for w in ws])) for c, ws in zip(fresh, words))
         return [b"".join(map(known.__getitem__, chunks)) for chunks in split]
 
     def decode(self, ids: np.ndarray) -> str:

@@ -49,8 +49,9 @@ def write_deliveries(
 ) -> None:
     """Write the all-span deliveries (optionally only ``first``..``last``) under ``out``, one partition per day.
 
-    Rows are clustered by day before the write, so each task writes few files
-    and every day's files hold only that day.
+    Rows are rebalanced by day before the write: a small day goes to one task,
+    a large one is split over as many as its size needs, so files are neither
+    many and small nor written by a single task.
     """
     results = tables.results
     if first is not None:
@@ -61,7 +62,7 @@ def write_deliveries(
         *DELIVERY_TABLE_COLUMNS, F.to_date("inserted_raw").alias("day")
     )
     (
-        rows.repartition("day")
+        rows.hint("rebalance", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")

@@ -19,7 +19,8 @@ from relaydesk.operators.filters import failure_predicate
 from relaydesk.plans.sms_report import SUMMARY_KEYS, sms_transfer_reports
 from relaydesk.functions.documents import json_text, parse_document
 from relaydesk.functions.keys import uuid_or_null
-from relaydesk.operators.joins import tenant_dimension
+from relaydesk.functions.timeparts import utc_instant
+from relaydesk.operators.joins import bounded_broadcast, tenant_dimension
 
 ALL_SPAN_OUTPUT = ["fqdn", "sms_driver_name", "inserted", "hoursent", "destination", "successful", "error"]
 
@@ -93,18 +94,15 @@ def top_destinations(deliveries: DataFrame, n: int = 10) -> DataFrame:
 def orphan_deliveries(deliveries: DataFrame, requests: DataFrame) -> DataFrame:
     """Deliveries whose request is missing: a NULL fk, or an fk naming no request.
 
-    A left anti join against the request ids: only the key column of the
-    request table is read and shuffled.
+    One left join reads the results once.  NULL keys match nothing, so they
+    are given random keys of their own and spread over the tasks.
     """
-    request_ids = requests.select(F.col("id").alias("request_id"))
-    with_fk = deliveries.where(F.col("service_task_request_fk").isNotNull())
-    unknown = with_fk.join(
-        request_ids, with_fk["service_task_request_fk"] == request_ids["request_id"], "left_anti"
-    ).select(*ALL_SPAN_OUTPUT, F.lit("unknown_request").alias("reason"))
-    null_fk = deliveries.where(F.col("service_task_request_fk").isNull()).select(
-        *ALL_SPAN_OUTPUT, F.lit("null_fk").alias("reason")
-    )
-    return null_fk.unionByName(unknown)
+    fk = F.col("service_task_request_fk")
+    keyed = deliveries.withColumn("_fk", F.coalesce(fk, F.concat(F.lit("null "), F.xxhash64("id", "inserted_raw").cast("string"))))
+    known = requests.select(F.col("id").alias("request_id"))
+    missing = keyed.join(known, F.col("_fk") == F.col("request_id"), "left_anti")
+    reason = F.when(fk.isNull(), F.lit("null_fk")).otherwise(F.lit("unknown_request"))
+    return missing.select(*ALL_SPAN_OUTPUT, reason.alias("reason"))
 
 
 def unmatched_transfer_reports(results: DataFrame, gateways: DataFrame, tenants: DataFrame) -> DataFrame:
@@ -113,7 +111,8 @@ def unmatched_transfer_reports(results: DataFrame, gateways: DataFrame, tenants:
     Reasons, in order: ``no_gateway_id`` (NULL key), ``unknown_gateway`` (no
     gateway has that UUID value), ``no_tenant`` (the gateway names no known
     tenant), ``no_fqdn`` (the tenant has no host name).  The (gateway x tenant)
-    dimension is small and joined by the planner's choice.
+    dimension is broadcast behind a size check, so the reports of a busy
+    gateway are not brought together.
     """
     reports = sms_transfer_reports(results).select(
         "id", "sms_configuration_id", uuid_or_null(F.col("sms_configuration_id")).alias("gateway_key")
@@ -126,7 +125,7 @@ def unmatched_transfer_reports(results: DataFrame, gateways: DataFrame, tenants:
     gw = gw.join(tenant_dim, gw["app_key"] == tenant_dim["tenant_key"], "left").select(
         "gateway_key", "fqdn", F.col("tenant_key").isNotNull().alias("has_tenant")
     )
-    joined = reports.join(gw, "gateway_key", "left")
+    joined = reports.join(bounded_broadcast(gw, built_from=(gateways,)), "gateway_key", "left")
     reason = (
         F.when(F.col("sms_configuration_id").isNull(), F.lit("no_gateway_id"))
         .when(F.col("has_tenant").isNull(), F.lit("unknown_gateway"))
@@ -190,7 +189,7 @@ def late_results(results_with_position: DataFrame, threshold_seconds: float = 36
     joined = local.join(before_block, ["file", "block"], "left")
     newest_before = F.greatest(F.col("local_max"), F.col("prior_max"))
     lateness = (
-        F.unix_micros(newest_before.cast("timestamp")) - F.unix_micros(F.col("inserted").cast("timestamp"))
+        F.unix_micros(utc_instant(newest_before)) - F.unix_micros(utc_instant(F.col("inserted")))
     ) / F.lit(1_000_000.0)
     return (
         joined.select("id", "inserted", lateness.alias("lateness_seconds"))

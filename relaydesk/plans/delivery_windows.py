@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from relaydesk.functions.timeparts import hour_bucket
 from relaydesk.operators.filters import failure_predicate
-from relaydesk.operators.joins import bounded_broadcast
 from relaydesk.session import ensure_checkpoint_dir
 
 ONE_MICROSECOND = "INTERVAL 1 MICROSECOND"
@@ -88,41 +87,16 @@ def approx_distinct_destinations(deliveries: DataFrame, rsd: float = DISTINCT_RS
     )
 
 
-def _local_heavy_hitters(share: float):
-    """Per partition: values holding at least ``share`` of that partition's rows."""
-
-    def run(batches):
-        import pandas as pd
-
-        counts = pd.Series(dtype="int64")
-        n = 0
-        for batch in batches:
-            n += len(batch)
-            counts = counts.add(batch["destination"].value_counts(), fill_value=0)
-        keep = counts[counts >= share * n] if n else counts.iloc[:0]
-        yield pd.DataFrame({"destination": keep.index.astype(str)})
-
-    return run
-
-
 def top_destinations_by_share(deliveries: DataFrame, share: float = 0.01) -> DataFrame:
     """Destinations receiving at least ``share`` of all deliveries, with their delivery counts.
 
-    Two passes, no shuffle of every distinct destination: a value with at
-    least ``share`` of all rows must hold at least ``share`` of the rows of
-    some partition, so each partition proposes its local heavy hitters (at
-    most ``1/share`` values, counted with pandas inside the task).  Only the
-    candidates are then counted, through a semi-join against the candidate
-    set, which is broadcast when its size check passes.
+    The grouped counts are written once; their sum is the total that the
+    share refers to, so the result documents are read a single time.
     """
     ensure_checkpoint_dir(deliveries.sparkSession)
-    # The destination column alone is written once, so the two passes and the
-    # total do not each re-read and re-parse the result documents.
-    rows = deliveries.where(F.col("destination").isNotNull()).select("destination").checkpoint(eager=True)
-    total = rows.count()
-    candidates = rows.mapInPandas(_local_heavy_hitters(share), "destination string").distinct()
-    hits = rows.join(bounded_broadcast(candidates), "destination", "left_semi")
-    counted = hits.groupBy("destination").agg(F.count(F.lit(1)).alias("deliveries"))
+    named = deliveries.where(F.col("destination").isNotNull())
+    counted = named.groupBy("destination").agg(F.count(F.lit(1)).alias("deliveries")).checkpoint(eager=True)
+    total = counted.agg(F.sum("deliveries")).first()[0] or 0
     return counted.where(F.col("deliveries") >= F.lit(share * total))
 
 

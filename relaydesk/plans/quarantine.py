@@ -27,7 +27,7 @@ _CHECK_SCHEMA = StructType(
         StructField("result", StructType([StructField("transferReports", StringType())])),
     ]
 )
-_IDS_SCHEMA = ArrayType(StructType([StructField("smsConfigurationId", StringType())]))
+_ELEMENTS_SCHEMA = ArrayType(StringType())
 
 QUARANTINE_COLUMNS = ["id", "reason", "inserted", "entity_type"]
 
@@ -43,11 +43,16 @@ def find_unreadable(results: DataFrame) -> DataFrame:
     doc = parse_document("entity", _CHECK_SCHEMA)
     parsed = results.select("id", "inserted", "entity", doc.alias("doc"))
     raw = F.col("doc.result.transferReports")
-    ids = F.from_json(raw, _IDS_SCHEMA)
-    bad_id = F.exists(ids, lambda e: e["smsConfigurationId"].isNotNull() & ~uuid_is_valid(e["smsConfigurationId"]))
+    # The JSON type comes from the document itself: as text, a string "[1]" looks like an array.
+    field = F.try_variant_get(F.try_parse_json("entity"), "$.result.transferReports", "variant")
+    is_array = F.startswith(F.schema_of_variant(field), F.lit("ARRAY"))
+    gateway_id = lambda element: F.get_json_object(element, "$.smsConfigurationId")
+    bad_id = is_array & F.exists(
+        F.from_json(raw, _ELEMENTS_SCHEMA), lambda e: gateway_id(e).isNotNull() & ~uuid_is_valid(gateway_id(e))
+    )
     checks = F.array(
         F.when(F.col("entity").isNull(), F.lit(NULL_ENTITY)),
-        F.when(raw.isNotNull() & F.json_array_length(raw).isNull(), F.lit(NOT_AN_ARRAY)),
+        F.when(raw.isNotNull() & ~F.coalesce(is_array, F.lit(False)), F.lit(NOT_AN_ARRAY)),
         F.when(F.coalesce(bad_id, F.lit(False)), F.lit(MALFORMED_ID)),
     )
     flagged = parsed.select(

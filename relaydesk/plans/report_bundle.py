@@ -45,11 +45,12 @@ def export_report_bundle(
     ensure_checkpoint_dir(spark)
     deliveries = report.sms_deliveries(tables, scope).checkpoint(eager=True)
     with_text = report.with_message_text(deliveries, tables, scope.excluded).checkpoint(eager=True)
+    # The report table keeps no order, so the detail is loaded unsorted.
     parts = {
         COUNT_TAG: deliveries.agg(report.F.count(report.F.lit(1)).alias("count")),
         SUMMARY_TAG: report.summarise(deliveries),
-        FAILURES_TAG: report.sort_detail(report.filter_failures(with_text)),
-        DETAIL_TAG: report.sort_detail(with_text),
+        FAILURES_TAG: report.filter_failures(with_text),
+        DETAIL_TAG: with_text,
     }
     outcomes = []
     for tag in BUNDLE_TAGS:

@@ -24,7 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relaydesk.functions.documents import RESULT_SCHEMA, SMS_RESULT_TYPE, parse_document
+from relaydesk.functions.documents import RESULT_SCHEMA, SMS_RESULT_TYPE, TRANSFER_REPORT_SCHEMA, parse_document
 from relaydesk.functions.timeparts import hour_bucket, param_default, round_second, target_date
 from relaydesk.operators.filters import ALL_TENANTS, day_predicate, filter_excluded, filter_failures
 from relaydesk.operators.joins import join_gateway, join_request, scoped_gateways
@@ -69,7 +69,8 @@ def sms_transfer_reports(results: DataFrame, carry: Sequence[str] = ()) -> DataF
     """One row per transfer-report element of each SMS result, every day.
 
     The document is parsed once and the array exploded once, so n elements
-    give n rows.  A missing, null or empty array gives none.
+    give n rows; an element that is not an object gives a row of NULLs.  A
+    missing, null or empty array gives none.
     """
     # Exploding a one-element array makes the parse a generator output, which
     # later filters cannot be pushed beneath; otherwise the optimizer would
@@ -91,9 +92,11 @@ def sms_transfer_reports(results: DataFrame, carry: Sequence[str] = ()) -> DataF
         F.col("doc.successful").alias("successful"),
         F.col("doc.error").alias("error"),
         F.col("doc.attempt").alias("attempt"),
-        F.explode(F.col("doc.result.transferReports")).alias("tr"),
+        F.explode(F.col("doc.result.transferReports")).alias("element"),
     )
-    return exploded.select(
+    # Parsed under a generator as well, for the reason given above.
+    read = exploded.select("*", F.explode(F.array(F.from_json("element", TRANSFER_REPORT_SCHEMA))).alias("tr"))
+    return read.select(
         "id",
         "inserted",
         "service_task_request_fk",

@@ -20,41 +20,42 @@ from relaydesk.sources.tables import SourceTables
 
 # The hourly SMS summary as a stored report.  Gateway and tenant keys are
 # compared as UUID values: hyphens and braces optional, case ignored.
-SMS_SUMMARY_REPORT_SQL = """
+SMS_SUMMARY_REPORT_SQL = r"""
 WITH keyed_gateways AS (
-  SELECT lower(regexp_replace(id, '^[{]?([0-9a-fA-F]{8})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{12})[}]?$', '$1-$2-$3-$4-$5')) AS gateway_key,
+  SELECT lower(regexp_replace(id, '^[{]?([0-9a-fA-F]{8})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{12})[}]?\\z', '$1-$2-$3-$4-$5')) AS gateway_key,
          get_json_object(entity, '$.name') AS sms_driver_name,
          get_json_object(entity, '$.appId') AS app_id
   FROM sms_outbound_configuration
 ), gateways AS (
   SELECT gateway_key, sms_driver_name,
-         CASE WHEN app_id RLIKE '^[{]?([0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}|[0-9a-fA-F]{32})[}]?$'
+         CASE WHEN app_id RLIKE '^[{]?([0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}|[0-9a-fA-F]{32})[}]?\\z'
                    AND startswith(app_id, '{') = endswith(app_id, '}')
-              THEN lower(regexp_replace(app_id, '^[{]?([0-9a-fA-F]{8})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{12})[}]?$', '$1-$2-$3-$4-$5'))
-         END AS app_key
+              THEN lower(regexp_replace(app_id, '^[{]?([0-9a-fA-F]{8})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{12})[}]?\\z', '$1-$2-$3-$4-$5'))
+         END AS app_key,
+         app_id
   FROM keyed_gateways
 ), tenants AS (
-  SELECT lower(regexp_replace(id, '^[{]?([0-9a-fA-F]{8})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{12})[}]?$', '$1-$2-$3-$4-$5')) AS tenant_key,
+  SELECT lower(regexp_replace(id, '^[{]?([0-9a-fA-F]{8})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{12})[}]?\\z', '$1-$2-$3-$4-$5')) AS tenant_key,
          get_json_object(entity, '$.fqdn') AS fqdn
   FROM app
 ), day_results AS (
   SELECT r.inserted,
-         from_json(r.entity, 'entityType STRING, successful STRING, result STRUCT<transferReports: ARRAY<STRUCT<smsConfigurationId: STRING>>>') AS doc
+         from_json(r.entity, 'entityType STRING, successful STRING, result STRUCT<transferReports: ARRAY<STRING>>') AS doc
   FROM service_task_result r
   WHERE r.inserted > CAST(CASE WHEN :day IS NULL OR startswith(:day, '@') THEN current_date()
                                ELSE CAST(:day AS DATE) END AS TIMESTAMP_NTZ)
     AND r.inserted < CAST(date_add(CASE WHEN :day IS NULL OR startswith(:day, '@') THEN current_date()
                                         ELSE CAST(:day AS DATE) END, 1) AS TIMESTAMP_NTZ)
 ), reports AS (
-  SELECT inserted, doc.successful AS successful, tr.smsConfigurationId AS gateway_id
+  SELECT inserted, doc.successful AS successful, get_json_object(tr, '$.smsConfigurationId') AS gateway_id
   FROM day_results LATERAL VIEW explode(doc.result.transferReports) x AS tr
   WHERE doc.entityType = 'smsOutboundTransferResult'
 ), keyed_reports AS (
   SELECT inserted, successful,
          CASE WHEN gateway_id IS NULL THEN NULL
-              WHEN gateway_id RLIKE '^[{]?([0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}|[0-9a-fA-F]{32})[}]?$'
+              WHEN gateway_id RLIKE '^[{]?([0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}|[0-9a-fA-F]{32})[}]?\\z'
                    AND startswith(gateway_id, '{') = endswith(gateway_id, '}')
-              THEN lower(regexp_replace(gateway_id, '^[{]?([0-9a-fA-F]{8})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{12})[}]?$', '$1-$2-$3-$4-$5'))
+              THEN lower(regexp_replace(gateway_id, '^[{]?([0-9a-fA-F]{8})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{12})[}]?\\z', '$1-$2-$3-$4-$5'))
               ELSE raise_error(concat('malformed UUID in smsConfigurationId: ', gateway_id))
          END AS gateway_key
   FROM reports
@@ -63,10 +64,12 @@ WITH keyed_gateways AS (
          make_timestamp_ntz(year(k.inserted), month(k.inserted), day(k.inserted), hour(k.inserted), 0, 0) AS hoursent
   FROM keyed_reports k
   JOIN gateways g ON k.gateway_key = g.gateway_key
-  JOIN tenants t ON g.app_key = t.tenant_key
-  WHERE t.fqdn IS NOT NULL
-    AND CASE WHEN :tenant IS NULL OR startswith(:tenant, '@') OR :tenant = 'all'
-             THEN NOT array_contains(:excluded, t.fqdn)
+  LEFT JOIN tenants t ON g.app_key = t.tenant_key
+  WHERE CASE WHEN g.app_id IS NOT NULL AND g.app_key IS NULL AND k.gateway_key IS NOT NULL
+             THEN raise_error('malformed UUID in gateway appId')
+             WHEN t.fqdn IS NULL THEN false
+             WHEN :tenant IS NULL OR startswith(:tenant, '@') OR :tenant = 'all'
+             THEN NOT array_contains(CAST(:excluded AS ARRAY<STRING>), t.fqdn)
              ELSE t.fqdn = :tenant END
 )
 SELECT successful, fqdn, sms_driver_name, hoursent, CAST(count(*) AS INT) AS sms_sent_counter
@@ -79,7 +82,7 @@ ORDER BY successful ASC NULLS LAST, fqdn ASC NULLS LAST, sms_driver_name ASC NUL
 def bind(value: Any) -> Any:
     """A parameter value as Spark binds it: lists become array literals."""
     if isinstance(value, (list, tuple)):
-        return F.array(*[F.lit(v) for v in value]) if value else F.array().cast("array<string>")
+        return F.array(*[F.lit(v) for v in value])
     return value
 
 

@@ -58,3 +58,11 @@ def with_scale_settings(builder: SparkSession.Builder) -> SparkSession.Builder:
     for key, value in SCALE_SETTINGS.items():
         builder = builder.config(key, value)
     return builder
+
+
+def apply_scale_settings(spark: SparkSession) -> None:
+    """Set those of ``SCALE_SETTINGS`` that the application was started without."""
+    given = spark.sparkContext.getConf()
+    for key, value in SCALE_SETTINGS.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)

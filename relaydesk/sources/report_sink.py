@@ -17,12 +17,15 @@ A load is staged, checked and then published:
 Staging directories live beside the table's own location, which a cluster
 keeps on shared storage.  Replaced generations are left in place for readers
 still scanning them; this module deletes only staging it created in the same
-run and then failed to publish.
+run and then failed to publish.  Once the switch to a staged directory has
+been sent, that directory goes only if the catalog confirms that the table
+points elsewhere.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,9 +54,15 @@ def quote_name(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
-def report_table_create(spark: SparkSession, table: str, location: str | None = None, width: int = REPORT_WIDTH) -> None:
-    """Define an empty all-text report table of ``width`` nullable text columns."""
-    cols = ", ".join(f"{c} STRING" for c in report_column_names(width))
+def report_table_create(
+    spark: SparkSession, table: str, location: str | None = None, width: int = REPORT_WIDTH, columns: Sequence[str] = ()
+) -> None:
+    """Define an empty all-text report table; an existing name is an error.
+
+    It has the named ``columns``, such as those of an existing report table,
+    or else ``width`` columns with the standard names.
+    """
+    cols = ", ".join(f"{quote_name(c)} STRING" for c in columns or report_column_names(width))
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE TABLE {quote_name(table)} ({cols}) USING parquet{loc}")
 
@@ -69,6 +78,20 @@ def _parent(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[0]
 
 
+def _loads_root(location: str) -> str:
+    """The folder of all loads beside the table's first location, however often it has been replaced."""
+    parent = _parent(location)
+    return parent if parent.endswith("/_loads") else f"{parent}/_loads"
+
+
+def _points_elsewhere(spark: SparkSession, table: str, run: str) -> bool:
+    """True only if the catalog confirms that the table does not read the load ``run``."""
+    try:
+        return not table_location(spark, table).rstrip("/").endswith(run)
+    except Exception:  # unconfirmed: the folder may hold the published rows
+        return False
+
+
 def _delete_own_dir(spark: SparkSession, path: str) -> None:
     """Remove a staging directory this run created."""
     jvm = spark.sparkContext._jvm
@@ -127,7 +150,9 @@ def export(
     body = positional_columns(stringify(df))
     shaped = null_pad(with_header(body, names) if header else body, width)
 
-    staging = f"{_parent(table_location(spark, table))}/_loads/{uuid.uuid4().hex}"
+    run = uuid.uuid4().hex
+    staging = f"{_loads_root(table_location(spark, table))}/{run}"
+    switching = False
     try:
         shaped.write.mode("errorifexists").parquet(staging)
         # Counting the staged files reads their footers only, not the query again.
@@ -136,13 +161,15 @@ def export(
         if data_rows == 0:
             raise LoadRejected("result has no rows; the report table is unchanged")
         if mode == REPLACE:
+            switching = True
             spark.sql(f"ALTER TABLE {quote_name(table)} SET LOCATION '{staging}'")
             spark.sql(f"REFRESH TABLE {quote_name(table)}")
         else:
             spark.read.parquet(staging).write.insertInto(table)
             _delete_own_dir(spark, staging)
     except BaseException:
-        _delete_own_dir(spark, staging)
+        if not switching or _points_elsewhere(spark, table, run):
+            _delete_own_dir(spark, staging)
         raise
     return LoadCount(columns=len(names), rows_loaded=int(rows_loaded), data_rows=int(data_rows))
 

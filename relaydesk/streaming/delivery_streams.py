@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from relaydesk.operators.filters import ALL_TENANTS
+from relaydesk.functions.timeparts import utc_instant
 from relaydesk.plans.sms_report import SUMMARY_KEYS, delivery_rows
 from relaydesk.sources.summary_store import REPLACE, SummaryStore
 from relaydesk.sources.tables import RESULT, SCHEMAS, SourceTables
@@ -85,22 +86,6 @@ def summary_stream_watermarked(
     )
 
 
-def utc_instant(ts_ntz):
-    """A zoneless time as the instant with the same wall-clock time in UTC.
-
-    Watermarks need a zoned timestamp; reading the fields in UTC keeps the
-    allowance exact whatever the session time zone (no daylight-saving gaps).
-    """
-    return F.make_timestamp(
-        F.year(ts_ntz),
-        F.month(ts_ntz),
-        F.dayofmonth(ts_ntz),
-        F.hour(ts_ntz),
-        F.minute(ts_ntz),
-        F.date_part(F.lit("SECOND"), ts_ntz),
-        F.lit("UTC"),
-    )
-
 
 def dedup_stream(results: DataFrame, out: str, checkpoint: str) -> DataStreamWriter:
     """Each result id passed on once, appended to Parquet at ``out``; seen ids kept in the checkpoint.
