@@ -105,5 +105,6 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """
     taken = mixed_documents(docs).where("size > 0")
     copies = taken.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
-    joined = docs.join(stored(copies.where("_copies > 0")), F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("doc"))
+    joined = whole.join(stored(copies.where("_copies > 0")), F.col("doc.doc_id").eqNullSafe(F.col("_id")) & F.col("doc.source").eqNullSafe(F.col("_source")))
+    return joined.select("doc", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("doc.*")

@@ -210,8 +210,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
     """Keep one document of each near-duplicate group, all columns as they are.
 
     Rows that repeat a doc_id are compared as one document, and all of them
-    stay or go together.
+    stay or go together.  Rows without a doc_id are not compared and stay.
     """
-    ids = docs.groupBy(F.col("doc_id").alias("id")).agg(F.min("text").alias("text"))
-    kept = near_duplicate_groups(ids).where("id = component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    ids = docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("id")).agg(F.min("text").alias("text"))
+    copies = near_duplicate_groups(ids).where("id <> component_id").select(F.col("id").alias("doc_id"))
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)

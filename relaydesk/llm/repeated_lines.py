@@ -120,10 +120,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> Data
     """
     repeats = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line_number").alias("_numbers"), F.sum("chars").alias("_chars"))
     repeats = stored(repeats.withColumnRenamed("doc_id", "_repeats_of"))
-    kept_lines = F.filter(F.split("text", "\n"), lambda line, number: ~F.array_contains("_numbers", number))
-    partly = F.col("_numbers").isNotNull() & (F.col("_chars") <= LARGEST_REPEATED_SHARE * F.length("text"))
-    new_text = F.when(partly, F.array_join(kept_lines, "\n")).otherwise(F.col("text"))
-    joined = docs.join(repeats, F.col("doc_id") == F.col("_repeats_of"), "left").withColumn("text", new_text)
+    joined = docs.select(F.struct(*docs.columns).alias("doc")).join(repeats, F.col("doc.doc_id") == F.col("_repeats_of"), "left")
+    kept_lines = F.filter(F.split("doc.text", "\n"), lambda line, number: ~F.array_contains("_numbers", number))
+    partly = F.col("_numbers").isNotNull() & (F.col("_chars") <= LARGEST_REPEATED_SHARE * F.length("doc.text"))
+    new_text = F.when(partly, F.array_join(kept_lines, "\n")).otherwise(F.col("doc.text"))
+    changed = joined.select("doc", partly.alias("partly"), new_text.alias("text"))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(partly, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return joined.select(*docs.columns)
+        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+        new["n_chars"] = F.when(F.col("partly"), n_chars).otherwise(F.col("doc.n_chars")).alias("n_chars")
+    return changed.select(*[new.get(c, F.col(f"doc.`{c}`")) for c in docs.columns])

@@ -27,6 +27,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # The vocabulary's word pattern, as its file states it.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
 WORDS_REMEMBERED = 800_000
+# A code point that no Unicode version assigns.
+NO_CHARACTER = "\uffff"
 NEVER = np.iinfo(np.int64).max
 # Added to the code of a word's last symbol; the symbols for bytes are below it.
 LAST = 512
@@ -235,6 +237,13 @@ class WordPieces:
             return [c for c in self.space_pattern.split(text) if c]
         return text.split()
 
+    def words(self, chunk: str) -> list[str]:
+        """Words of a chunk; letters newer than Python's own Unicode tables count as unassigned, as the vocabulary has them."""
+        if chunk.isascii():
+            return [chunk] if chunk.isalpha() else self.word_pattern.findall(chunk)
+        known = "".join([NO_CHARACTER if unicodedata.category(c) == "Cn" else c for c in chunk])
+        return [chunk[m.start() : m.end()] for m in self.word_pattern.finditer(known)]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian 32-bit integers."""
         split = [self.chunks(text) for text in texts]
@@ -243,7 +252,7 @@ class WordPieces:
             known.clear()
             known.update({f" {content}": np.array([number], "<u4").tobytes() for content, number in self.special.items()})
         fresh = [c for c in set().union(*split) if c not in known]
-        words = [[c] if c.isalpha() and c.isascii() else self.word_pattern.findall(c) for c in fresh]
+        words = [self.words(c) for c in fresh]
         distinct = [w for w in set().union(*words) if w not in known]
         known.update(zip(distinct, self.encode_words(distinct)))
         known.update((c, b"".join([known[w] for w in ws])) for c, ws in zip(fresh, words))
