@@ -98,7 +98,7 @@ def orphan_deliveries(deliveries: DataFrame, requests: DataFrame) -> DataFrame:
     are given random keys of their own and spread over the tasks.
     """
     fk = F.col("service_task_request_fk")
-    keyed = deliveries.withColumn("_fk", F.coalesce(fk, F.concat(F.lit("null "), F.xxhash64("id", "inserted_raw").cast("string"))))
+    keyed = deliveries.withColumn("_fk", F.coalesce(fk, F.concat(F.lit("null "), F.xxhash64("inserted", "destination").cast("string"))))
     known = requests.select(F.col("id").alias("request_id"))
     missing = keyed.join(known, F.col("_fk") == F.col("request_id"), "left_anti")
     reason = F.when(fk.isNull(), F.lit("null_fk")).otherwise(F.lit("unknown_request"))
