@@ -107,9 +107,9 @@ def test_cli_exports_a_stored_query_for_day_and_tenant(spark, scratch_dir):
     with open(path, "w") as f:
         f.write(stored_reports.SMS_SUMMARY_REPORT_SQL)
     folder = data_dir("sf0.001")
-    args = ["sql", "--tables", folder, "--sql-file", path, "--day", "2025-03-14", "--tenant", jobs.LOAD_TEST_TENANT]
+    args = ["sql", "--tables", folder, "--sql-file", path, "--day", "2025-03-14", "--tenant", jobs.BUSIEST_TENANT]
     assert cli.main([*args, "--export-table", table, "--no-header"]) == 0
-    expected = sms_summary(SourceTables.from_parquet(spark, folder), Scope(day="2025-03-14", tenant=jobs.LOAD_TEST_TENANT)).count()
+    expected = sms_summary(SourceTables.from_parquet(spark, folder), Scope(day="2025-03-14", tenant=jobs.BUSIEST_TENANT)).count()
     assert spark.table(table).count() == expected > 0
 
 
