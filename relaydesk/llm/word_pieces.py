@@ -19,6 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from relaydesk.llm.tables import read_corpus_table
 from relaydesk.llm.words import slices
@@ -27,8 +28,6 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # The vocabulary's word pattern, as its file states it.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
 WORDS_REMEMBERED = 800_000
-# A code point that no Unicode version assigns.
-NO_CHARACTER = "\uffff"
 NEVER = np.iinfo(np.int64).max
 # Added to the code of a word's last symbol; the symbols for bytes are below it.
 LAST = 512
@@ -41,6 +40,11 @@ def byte_symbols() -> dict[int, str]:
     return {b: chr(b) for b in own} | {b: chr(256 + k) for k, b in enumerate(rest)}
 
 
+def newer_than_python(text: str) -> bool:
+    """Whether ``text`` has characters that Python's Unicode tables don't assign; the vocabulary's rules may know them."""
+    return any(unicodedata.category(c) == "Cn" for c in set(text))
+
+
 class WordPieces:
     """A BPE vocabulary with word ends, built from the text of its JSON file."""
 
@@ -57,6 +61,9 @@ class WordPieces:
         self.symbols = byte_symbols()
         self.word_pattern = regex.compile(WORD_PATTERN)
         self.space_pattern = regex.compile(r"\p{White_Space}+")
+        # The vocabulary's own Unicode tables, where Python's may differ: newer characters, and the order of marks.
+        self.newer_normal = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        self.newer_words = pre_tokenizers.Split(Regex(WORD_PATTERN), "removed", invert=True)
         self._merges([tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["model"]["merges"]])
         # Token ids of words and chunks; a special token is kept behind a space, which no chunk has.
         self.known: dict[str, bytes] = {f" {content}": np.array([number], "<u4").tobytes() for content, number in self.special.items()}
@@ -223,8 +230,10 @@ class WordPieces:
 
     def normal(self, text: str) -> str:
         if not text.isascii():
+            if newer_than_python(text) or not unicodedata.is_normalized("NFC", text):
+                return self.newer_normal.normalize_str(text)
             # Letters are lowered one by one: a sigma has no final form.
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+            text = text.replace("Σ", "σ")
         return text.lower()
 
     def chunks(self, text: str) -> list[str]:
@@ -238,11 +247,11 @@ class WordPieces:
         return text.split()
 
     def words(self, chunk: str) -> list[str]:
-        """Words of a chunk; letters newer than Python's own Unicode tables count as unassigned, as the vocabulary has them."""
         if chunk.isascii():
             return [chunk] if chunk.isalpha() else self.word_pattern.findall(chunk)
-        known = "".join([NO_CHARACTER if unicodedata.category(c) == "Cn" else c for c in chunk])
-        return [chunk[m.start() : m.end()] for m in self.word_pattern.finditer(known)]
+        if newer_than_python(chunk):
+            return [word for word, _ in self.newer_words.pre_tokenize_str(chunk)]
+        return self.word_pattern.findall(chunk)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian 32-bit integers."""

@@ -43,6 +43,7 @@ TEXTS = [
     "a\x1cb\x1dc\x1ed\x1fe\x85f g h​i j﻿",
     "before <|endoftext|> after<|startoftext|>x <|other|>",
     "0123 ½ ² ٣ x²y3 \x00\x01",
+    ":\U00013460 a\u1c89 \ua7cb \u0363\u07fd e\u0301",
 ]
 
 
