@@ -104,6 +104,13 @@ def word_hashes(words: Words, fold_case: bool = True) -> np.ndarray:
     return mixed((total[words.end] - total[words.start]) * down[words.start])
 
 
+def sequence_hashes(hashed: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash per sequence of word hashes, from ``start`` to before ``end``."""
+    up, down = _Powers.upto(len(hashed))
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashed * up[: len(hashed)], dtype=np.uint64)))
+    return mixed((total[end] - total[start]) * down[start])
+
+
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of every row, joined, and the rows' offsets in them.
 

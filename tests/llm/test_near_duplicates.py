@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from relaydesk.llm.near_duplicates import Banding, drop_near_duplicates, near_duplicate_groups
-from relaydesk.llm.repeated_passages import repeated_passages
+from relaydesk.llm.repeated_passages import all_repeated_passages, repeated_passages, repeated_runs
 
 VOCABULARY = [a + b for a in "bdfgklmnprst" for b in ("ala", "eno", "iru", "osti", "ump")]
 
@@ -122,3 +122,37 @@ def test_repeated_passages_equal_a_comparison_of_all_paragraphs(spark):
 @pytest.mark.parametrize("text", [None, "one short line"])
 def test_documents_without_paragraphs_have_no_repeats(spark, text):
     assert repeated_passages(spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")).collect() == []
+
+
+def test_runs_equal_a_comparison_of_all_word_windows(spark):
+    rng = random.Random(9)
+    shared = [prose(rng, n) for n in (24, 25, 50, 90)]
+    docs = [(0, None), (1, ""), (2, "la " * 40), (None, " ".join(shared[2]))]
+    for i in range(3, 40):
+        words = prose(rng, rng.randint(0, 60)) + rng.choice(shared) + prose(rng, rng.randint(0, 60))
+        docs.append((i, "".join(w + rng.choice((" ", " ", "\n", " \n\n")) for w in words)))
+    places = {}
+    for d, t in docs:
+        words = (t or "").split()
+        for k in range(len(words) - 24):
+            places.setdefault(tuple(words[k : k + 25]), []).append((-1 if d is None else d, k))
+    covered = {(d, k + j, (d, k) != min(at)) for at in places.values() if len(at) > 1 for d, k in at for j in range(25)}
+    got = set()
+    for r in repeated_runs(spark.createDataFrame(docs, "doc_id long, text string")).collect():
+        text = next(t for d, t in docs if d == r["doc_id"])
+        start = len(" ".join(text.split("\n")[: r["line_number"]]).split()) + r["line_word"]
+        got |= {(-1 if r["doc_id"] is None else r["doc_id"], start + j, r["removed"]) for j in range(r["n_words"])}
+    assert got == covered
+
+
+def test_passages_inside_longer_lines_and_across_short_ones_are_found(spark):
+    rng = random.Random(10)
+    passage = prose(rng, 50)
+    inside = " ".join(prose(rng, 200) + passage + prose(rng, 200))
+    wrapped = "\n".join(" ".join(passage[i : i + 10]) for i in range(0, 50, 10))
+    docs = [(1, inside), (2, "A heading\n" + wrapped + "\nThe end"), (3, " ".join(prose(rng, 300)))]
+    got = all_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["line_number"], r["line_word"], r["n_words"], r["first_doc_id"], r["removed"]) for r in got) == [
+        (1, 0, 200, 50, 1, False),
+        (2, 1, 0, 50, 1, True),
+    ]
