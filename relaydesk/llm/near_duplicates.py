@@ -58,6 +58,9 @@ class Banding:
         return out
 
 
+# Documents of a corpus are copies from this similarity on; a pair at it misses every band with chance 1e-5.
+CORPUS_COPIES = Banding(threshold=0.8, bands=30, batch=30)
+
 SIGNED = "id long, n_shingles long, set_a long, set_b long, signature binary, bands array<long>"
 
 
@@ -207,11 +210,11 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, all columns as they are.
+    """Keep one document of each group at least 80% alike, all columns as they are.
 
     Rows that repeat a doc_id are compared as one document, and all of them
     stay or go together.  Rows without a doc_id are not compared and stay.
     """
     ids = docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("id")).agg(F.min("text").alias("text"))
-    copies = near_duplicate_groups(ids).where("id <> component_id").select(F.col("id").alias("doc_id"))
+    copies = near_duplicate_groups(ids, CORPUS_COPIES).where("id <> component_id").select(F.col("id").alias("doc_id"))
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)

@@ -101,6 +101,15 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     assert sorted(left.collect(), key=repr) == sorted([r for r in docs.collect() if r["doc_id"] != 2], key=repr)
 
 
+def test_a_copy_just_over_four_fifths_alike_goes(spark):
+    words = prose(random.Random(4), 200)
+    other = [w + "x" if i in (30, 70, 110, 150) else w for i, w in enumerate(words)]
+    a, b = shingles(" ".join(words)), shingles(" ".join(other))
+    assert 0.8 < len(a & b) / len(a | b) < 0.85
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
+    assert [r["doc_id"] for r in drop_near_duplicates(spark, docs, "").collect()] == [1]
+
+
 def test_repeated_passages_equal_a_comparison_of_all_paragraphs(spark):
     rng = random.Random(6)
     shared = [prose(rng, n) for n in (30, 60, 120)]
