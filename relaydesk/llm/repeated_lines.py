@@ -13,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relaydesk.llm.near_duplicates import CORPUS_COPIES
 from relaydesk.llm.tables import read_corpus_table, stored
 
 EDITS = 2
 # Shorter lines count as repeated only when equal: two edits could make them another line.
 LEAST_CHARS_FOR_EDITS = 24
-# A document with a larger share of repeated text is a copy as a whole and left for document deduplication.
+# A document with a larger share of text from one earlier document may be a copy of it as a whole.
 LARGEST_REPEATED_SHARE = 0.5
 
 
@@ -111,19 +112,61 @@ def repeated_document_lines(spark: SparkSession, base: str) -> DataFrame:
     return repeated_lines(read_corpus_table(spark, base, "documents"))
 
 
+def without_lines(text: Column, numbers: Column) -> Column:
+    return F.array_join(F.filter(F.split(text, "\n"), lambda line, number: ~F.array_contains(numbers, number)), "\n")
+
+
+def shingles(text: Column) -> Column:
+    """Distinct hashes of every five consecutive words, A-Z folded; of all words if there are fewer."""
+    folded = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    words = F.filter(F.split(folded, "[ \\x09-\\x0D]+"), lambda word: word != "")
+    # The outer transform holds the words, so that they are split once and not for every shingle.
+    sets = F.transform(F.array(words), lambda w: F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - 4, F.lit(1))), lambda i: F.xxhash64(F.slice(w, i, 5))))
+    return F.array_distinct(sets[0])
+
+
+def lines_to_drop(docs: DataFrame) -> DataFrame:
+    """(doc_id, numbers): the repeated lines to take out of each document.
+
+    These are all of them, except in a near copy of one earlier document.  A
+    copy loses only what its original loses too, so that the two stay alike.
+    """
+    repeats = stored(repeated_lines(docs))
+    every = repeats.groupBy("doc_id").agg(F.collect_set("line_number").alias("numbers"))
+    by_source = repeats.where("first_doc_id < doc_id").groupBy("doc_id", "first_doc_id").agg(F.sum("chars").alias("chars"))
+    source = by_source.groupBy("doc_id").agg(F.max(F.struct("chars", "first_doc_id")).alias("most"))
+    source = stored(source.select("doc_id", F.col("most.first_doc_id").alias("source"), "most.chars"))
+    # Of the lines that come from one line of the original, a copy keeps the first.
+    from_source = repeats.join(source.select("doc_id", F.col("source").alias("first_doc_id")), ["doc_id", "first_doc_id"])
+    kept = from_source.groupBy("doc_id", "first_line_number").agg(F.min("line_number").alias("line_number"))
+    kept = kept.groupBy("doc_id").agg(F.collect_set("line_number").alias("kept"))
+    other = every.join(kept, "doc_id").select("doc_id", F.array_except("numbers", "kept").alias("others"))
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    copies = texts.join(source, "doc_id").join(other, "doc_id")
+    # Lines that the original lost count for neither.
+    copies = copies.withColumn("text", without_lines(F.col("text"), F.col("others"))).where(F.col("chars") > LARGEST_REPEATED_SHARE * F.length("text"))
+    copies = stored(copies.select("doc_id", "source", "text", "others"))
+    originals = texts.join(copies.select(F.col("source").alias("doc_id")).distinct(), "doc_id").join(every, "doc_id", "left")
+    original_text = F.when(F.col("numbers").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("numbers")))
+    originals = stored(originals.select(F.col("doc_id").alias("source"), shingles(original_text).alias("theirs")))
+    compared = copies.select("doc_id", "source", "others", shingles(F.col("text")).alias("own")).join(originals, "source")
+    both = F.size(F.array_intersect("own", "theirs"))
+    alike = both >= CORPUS_COPIES.threshold * (F.size("own") + F.size("theirs") - both)
+    near = stored(compared.where(alike).groupBy("doc_id").agg(F.first("others").alias("others")))
+    return every.join(near, "doc_id", "left").select("doc_id", F.coalesce("others", "numbers").alias("numbers"))
+
+
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Take repeated lines out of ``docs``; every document stays, with all its columns.
 
-    A document of which more than half repeats earlier text keeps all its lines: it is a
-    copy as a whole, which document deduplication removes without leaving
-    fragments.  A document's n_chars follows its new text.
+    A near copy of one earlier document keeps the lines that it has from it:
+    document deduplication removes such a copy without leaving fragments.  A
+    document's n_chars follows its new text.
     """
-    repeats = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line_number").alias("_numbers"), F.sum("chars").alias("_chars"))
-    repeats = stored(repeats.withColumnRenamed("doc_id", "_repeats_of"))
-    joined = docs.select(F.struct(*docs.columns).alias("doc")).join(repeats, F.col("doc.doc_id") == F.col("_repeats_of"), "left")
-    kept_lines = F.filter(F.split("doc.text", "\n"), lambda line, number: ~F.array_contains("_numbers", number))
-    partly = F.col("_numbers").isNotNull() & (F.col("_chars") <= LARGEST_REPEATED_SHARE * F.length("doc.text"))
-    new_text = F.when(partly, F.array_join(kept_lines, "\n")).otherwise(F.col("doc.text"))
+    drops = stored(lines_to_drop(docs).select(F.col("doc_id").alias("_repeats_of"), F.col("numbers").alias("_numbers")).where(F.size("numbers") > 0))
+    joined = docs.select(F.struct(*docs.columns).alias("doc")).join(drops, F.col("doc.doc_id") == F.col("_repeats_of"), "left")
+    partly = F.col("_numbers").isNotNull()
+    new_text = F.when(partly, without_lines(F.col("doc.text"), F.col("_numbers"))).otherwise(F.col("doc.text"))
     changed = joined.select("doc", partly.alias("partly"), new_text.alias("text"))
     new = {"text": F.col("text")}
     if "n_chars" in docs.columns:

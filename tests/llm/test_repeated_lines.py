@@ -53,9 +53,28 @@ def test_taking_out_lines_keeps_every_document_and_column(spark):
     left = drop_repeated_lines(spark, docs, "")
     assert left.columns == docs.columns
     second = body % ("two hundred", "second of them")
-    expected = [rows[0], (2, second, len(second), "b"), *rows[2:]]
+    expected = [rows[0], (2, second, len(second), "b"), (3, "", 0, None), *rows[3:]]
     assert sorted(map(tuple, left.collect()), key=repr) == sorted(expected, key=repr)
 
 
+def test_only_a_near_copy_of_one_document_keeps_its_repeats(spark):
+    rng = random.Random(7)
+    line = lambda: " ".join("".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(12))
+    one, two, three = ([line() for _ in range(8)] for _ in range(3))
+    own, twice, notice = line(), line(), line()
+    docs = [
+        (1, [notice]),
+        (2, [*one, notice]),
+        (3, two),
+        (4, three),
+        (5, [*one[:3], *two[:3], own, *three[:3]]),
+        (6, [twice] * 5),
+        (7, [*one, notice]),
+    ]
+    frame = spark.createDataFrame([(d, "\n".join(x)) for d, x in docs], "doc_id long, text string")
+    left = {r["doc_id"]: r["text"].split("\n") for r in drop_repeated_lines(spark, frame, "").collect()}
+    assert left == {1: [notice], 2: one, 3: two, 4: three, 5: [own], 6: [twice], 7: one}
+
+
 def test_no_documents_have_no_repeats(spark):
     assert repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
