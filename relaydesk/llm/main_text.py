@@ -23,8 +23,8 @@ from relaydesk.llm.words import slices
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.DOTALL
 )
-MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)
-HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s=\"'>/]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
+NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 WORD = re.compile(r"[a-z]+")
 SPACE = re.compile(r"\s+")
 
@@ -33,13 +33,15 @@ RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "nofr
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements that hold no article text.
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "noscript", "svg", "template", "dialog", "menu", "head", "object", "canvas", "audio", "video"}
-# Words in class, id or role that mark such an element.
+# A class, id or role that begins or ends with one of these words marks such an element ...
 ASIDE_WORDS = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
     "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "notices", "pagination", "popup", "promo", "promotion", "related", "respond", "search", "share", "sharing", "sidebar",
     "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+# ... unless it begins with one of these, and so speaks of another element.
+ABOUT_OTHERS = {"has", "with", "no", "without"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "td", "th", "time", "tt", "u", "var", "wbr",
@@ -53,16 +55,16 @@ DENSITY_SHARE = 0.5
 
 
 class Node:
-    __slots__ = ("name", "parent", "children", "chars", "link_chars", "tags", "link_tags", "aside", "density")
+    __slots__ = ("name", "parent", "children", "chars", "link_chars", "tags", "link_tags", "aside", "marked", "density")
 
-    def __init__(self, name: str, parent: Node | None, aside: bool):
-        self.name, self.parent, self.aside = name, parent, aside
+    def __init__(self, name: str, parent: Node | None, aside: bool, marked: bool = False):
+        self.name, self.parent, self.aside, self.marked = name, parent, aside, marked
         self.children: list[Node | str] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = 0.0
 
 
-def is_aside(name: str, attributes: str, parent: Node) -> bool:
+def is_aside(name: str, attributes: dict[str, str], parent: Node) -> bool:
     if parent.aside or name in ASIDE:
         return True
     if name == "header":  # a page's header, not the head of an article
@@ -70,11 +72,35 @@ def is_aside(name: str, attributes: str, parent: Node) -> bool:
         while node is not None and node.name not in ("article", "main"):
             node = node.parent
         return node is None
-    if not attributes or name in ("body", "html", "article", "main"):
+    if name in ("body", "html", "article", "main"):
         return False
-    if HIDDEN.search(attributes) and "aria-hidden" not in attributes:
-        return True
-    return any(not ASIDE_WORDS.isdisjoint(WORD.findall(m.lower())) for m in MARKS.findall(attributes))
+    return "hidden" in attributes or NOT_DISPLAYED.search(attributes.get("style", "")) is not None
+
+
+def is_marked(attributes: dict[str, str]) -> bool:
+    for mark in " ".join(attributes.get(k, "") for k in ("class", "id", "role")).lower().split():
+        words = WORD.findall(mark)
+        if words and words[0] not in ABOUT_OTHERS and not ASIDE_WORDS.isdisjoint((words[0], words[-1])):
+            return True
+    return False
+
+
+def drop_marked(root: Node) -> None:
+    """Make marked elements asides, but for those around a main element, the longest article or most of the page's text."""
+    nodes = in_order(root)
+    chars = {}
+    for node in reversed(nodes):
+        chars[node] = sum(len(c.strip()) if isinstance(c, str) else chars.get(c, 0) for c in node.children)
+    kept = {n for n in nodes if n.name == "main"}
+    kept |= set(sorted((n for n in nodes if n.name == "article" and not n.marked), key=chars.get)[-1:])
+    around = set()
+    for node in kept:
+        while node is not None and node not in around:
+            around.add(node)
+            node = node.parent
+    for node in nodes:
+        if node.marked and node.name not in ("body", "html", "article", "main"):
+            node.aside = node not in around and 2 * chars[node] <= chars[root]
 
 
 def tree(page: str) -> Node:
@@ -112,10 +138,12 @@ def tree(page: str) -> Node:
                 open_node = open_node.parent
             if open_node is not None and open_node.name in ended:
                 node = open_node.parent
-        child = Node(name, node, is_aside(name, token[3], node))
+        attributes = {k.lower(): v.strip("\"'") for k, v in reversed(ATTRIBUTE.findall(token[3]))}
+        child = Node(name, node, is_aside(name, attributes, node), is_marked(attributes))
         node.children.append(child)
         if name not in VOID and not token[3].endswith("/"):
             node = child
+    drop_marked(root)
     return root
 
 

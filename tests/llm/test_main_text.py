@@ -1,5 +1,7 @@
 """Main text of pages made up for the test."""
 
+import pytest
+
 from relaydesk.llm.main_text import main_text, main_texts
 
 FIRST = "The bridge was closed on Monday after engineers found cracks in two of its supports."
@@ -42,3 +44,19 @@ def test_every_row_has_a_text(spark):
     assert sorted((repr(r["page_id"]), r["url"], len(r["text"])) for r in got if r["url"]) == [("2", "u", 0), ("2", "u", 6), ("None", "u", len(main_text(PAGE)))]
     assert len(got) == 4
     assert main_texts(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
+@pytest.mark.parametrize(
+    "attributes",
+    ['style="overflow:hidden"', 'class="overflow-hidden"', 'class="content has-sidebar"', 'class="content-sidebar-wrap"', 'id="search"', 'data-state="hidden"'],
+)
+def test_an_element_around_the_article_is_not_dropped_for_its_attributes(attributes):
+    story = "The harbour was quiet that morning, and the boats lay still in the early light. " * 6
+    page = f'<body><div {attributes}><p>{story}</p><p>{story}</p></div><div class="sidebar">Other news of today</div><div hidden>{story}</div></body>'
+    assert main_text(page) == "\n".join([story.strip()] * 2)
+
+
+def test_a_marked_element_around_an_article_stays():
+    story = "The harbour was quiet that morning, and the boats lay still in the early light. " * 3
+    links = "<ul>" + "<li><a href=x>Another page about something else entirely</a></li>" * 20 + "</ul>"
+    assert main_text(f'<body><div class="widget"><article><p>{story}</p></article></div>{links}</body>') == story.strip()
