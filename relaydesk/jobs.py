@@ -19,11 +19,12 @@ from relaydesk.plans import building_blocks as blocks
 from relaydesk.plans import delivery_history as history
 from relaydesk.plans import delivery_models as models
 from relaydesk.plans import delivery_windows as windows
-from relaydesk.plans import quarantine, stored_reports
+from relaydesk.plans import failure_runs, quarantine, stored_reports, volume_forecast
+from relaydesk.plans import message_accounts as accounts
 from relaydesk.plans import sms_report as report
 from relaydesk.plans import summary_maintenance as maintenance
 from relaydesk.session import work_root
-from relaydesk.sources.tables import APP, GATEWAY, REQUEST, RESULT, SourceTables, read_table, table_path
+from relaydesk.sources.tables import APP, CALLING_CODE, GATEWAY, REQUEST, RESULT, SourceTables, read_table, table_path
 
 # The standard report scope: the day under review and the tenant hidden from
 # reports over all tenants (an internal load-test tenant).
@@ -333,3 +334,28 @@ def transfer_status_agreement_job(spark: SparkSession, base: str) -> DataFrame:
 
 def attempt_success_job(spark: SparkSession, base: str) -> DataFrame:
     return history.attempt_success(_all_span(spark, base))
+
+
+# Runs of failures, routes, message parts and capacity.
+def gateway_outages_job(spark: SparkSession, base: str) -> DataFrame:
+    return failure_runs.gateway_outages(_all_span(spark, base))
+
+
+def unreachable_numbers_job(spark: SparkSession, base: str) -> DataFrame:
+    return failure_runs.unreachable_numbers(_all_span(spark, base))
+
+
+def destination_country_failures_job(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.destination_country_failures(_all_span(spark, base), read_table(spark, base, CALLING_CODE))
+
+
+def tenant_message_parts_job(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.tenant_message_parts(_all_span(spark, base), read_table(spark, base, REQUEST))
+
+
+def undelivered_requests_job(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.undelivered_requests(read_table(spark, base, REQUEST), read_table(spark, base, RESULT))
+
+
+def gateway_volume_forecast_job(spark: SparkSession, base: str) -> DataFrame:
+    return volume_forecast.gateway_volume_forecast(_all_span(spark, base), MODEL_CUTOFF)

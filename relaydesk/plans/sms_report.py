@@ -69,8 +69,9 @@ def sms_transfer_reports(results: DataFrame, carry: Sequence[str] = ()) -> DataF
     """One row per transfer-report element of each SMS result, every day.
 
     The document is parsed once and the array exploded once, so n elements
-    give n rows; an element that is not an object gives a row of NULLs.  A
-    missing, null or empty array gives none.
+    give n rows, with their ``position`` in the array; an element that is not
+    an object gives a row of NULLs, also if it is text that holds an object.
+    A missing, null or empty array gives none.
     """
     # Exploding a one-element array makes the parse a generator output, which
     # later filters cannot be pushed beneath; otherwise the optimizer would
@@ -81,6 +82,7 @@ def sms_transfer_reports(results: DataFrame, carry: Sequence[str] = ()) -> DataF
         "inserted",
         "service_task_request_fk",
         *carried,
+        _text_elements(F.col("entity")).alias("text_elements"),
         F.explode(F.array(parse_document("entity", RESULT_SCHEMA))).alias("doc"),
     )
     sms = parsed.where(F.col("doc.entityType") == F.lit(SMS_RESULT_TYPE))
@@ -92,10 +94,12 @@ def sms_transfer_reports(results: DataFrame, carry: Sequence[str] = ()) -> DataF
         F.col("doc.successful").alias("successful"),
         F.col("doc.error").alias("error"),
         F.col("doc.attempt").alias("attempt"),
-        F.explode(F.col("doc.result.transferReports")).alias("element"),
+        "text_elements",
+        F.posexplode(F.col("doc.result.transferReports")).alias("position", "element"),
     )
+    element = F.when(F.col("text_elements").isNull() | ~F.get("text_elements", "position"), F.col("element"))
     # Parsed under a generator as well, for the reason given above.
-    read = exploded.select("*", F.explode(F.array(F.from_json("element", TRANSFER_REPORT_SCHEMA))).alias("tr"))
+    read = exploded.select("*", F.explode(F.array(F.from_json(element, TRANSFER_REPORT_SCHEMA))).alias("tr"))
     return read.select(
         "id",
         "inserted",
@@ -107,9 +111,22 @@ def sms_transfer_reports(results: DataFrame, carry: Sequence[str] = ()) -> DataF
         F.col("tr.smsConfigurationId").alias("sms_configuration_id"),
         F.col("tr.destination").alias("destination"),
         F.col("tr.status").alias("transfer_status"),
+        "position",
     )
 
 
+def _text_elements(entity):
+    """Which transfer reports are JSON text instead of objects; NULL if the document cannot hold such text.
+
+    The parsed document no longer tells text from objects.  An object written
+    as text has its first quote escaped, so all other documents are spared
+    the second reading.
+    """
+    reports = F.try_variant_get(F.try_parse_json(entity), "$.result.transferReports", "array<variant>")
+    is_text = F.transform(reports, lambda report: F.schema_of_variant(report) == F.lit("STRING"))
+    return F.when(entity.rlike(r'\{\s*\\"'), is_text)
+
+
 def text_prefix(col):
     """An apostrophe before the value so spreadsheets keep it as text; NULL stays NULL."""
     return F.concat(F.lit("'"), col)
@@ -122,7 +139,7 @@ def delivery_rows(
 
     Besides the report columns it keeps the result ``id``, the gateway's stored
     ``gateway_id``, the unrounded ``inserted_raw``, the transfer report's own
-    ``transfer_status`` and the result's ``attempt`` for analyses that need them;
+    ``transfer_status`` and ``position`` and the result's ``attempt`` for analyses that need them;
     Catalyst prunes them from plans that do not.  Columns named in ``carry``
     are passed through from ``results`` unchanged.
     """
@@ -144,6 +161,7 @@ def delivery_rows(
         F.col("inserted").alias("inserted_raw"),
         "transfer_status",
         "attempt",
+        "position",
         *carry,
     )
 

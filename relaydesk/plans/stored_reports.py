@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from relaydesk.sources.tables import SourceTables
 
-# The hourly SMS summary as a stored report.  Gateway and tenant keys are
-# compared as UUID values: hyphens and braces optional, case ignored.
-SMS_SUMMARY_REPORT_SQL = r"""
+# The day's deliveries, which the stored reports below start from.  Gateway and
+# tenant keys are compared as UUID values: hyphens and braces optional, case ignored.
+_DELIVERIES_SQL = r"""
 WITH keyed_gateways AS (
   SELECT lower(regexp_replace(id, '^[{]?([0-9a-fA-F]{8})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{4})-?([0-9a-fA-F]{12})[}]?\\z', '$1-$2-$3-$4-$5')) AS gateway_key,
          get_json_object(entity, '$.name') AS sms_driver_name,
@@ -72,12 +72,19 @@ WITH keyed_gateways AS (
              THEN NOT array_contains(CAST(:excluded AS ARRAY<STRING>), t.fqdn)
              ELSE t.fqdn = :tenant END
 )
+"""
+
+# The hourly SMS summary as a stored report.
+SMS_SUMMARY_REPORT_SQL = _DELIVERIES_SQL + """
 SELECT successful, fqdn, sms_driver_name, hoursent, CAST(count(*) AS INT) AS sms_sent_counter
 FROM deliveries
 GROUP BY successful, fqdn, sms_driver_name, hoursent
 ORDER BY successful ASC NULLS LAST, fqdn ASC NULLS LAST, sms_driver_name ASC NULLS LAST, hoursent ASC NULLS LAST
 """
 
+# The number of deliveries as a stored report.
+SMS_COUNT_REPORT_SQL = _DELIVERIES_SQL + "SELECT count(*) AS count FROM deliveries"
+
 
 def bind(value: Any) -> Any:
     """A parameter value as Spark binds it: lists become array literals."""

@@ -23,6 +23,7 @@ GATEWAY = "sms_outbound_configuration"
 REQUEST = "service_task_request"
 RESULT = "service_task_result"
 REPORT = "public_report"
+CALLING_CODE = "country_calling_code"
 
 SCHEMAS: dict[str, StructType] = {
     APP: StructType(
@@ -46,6 +47,7 @@ SCHEMAS: dict[str, StructType] = {
         ]
     ),
     REPORT: StructType([StructField(f"column{i}", StringType()) for i in range(1, 10)]),
+    CALLING_CODE: StructType([StructField("calling_code", StringType()), StructField("country", StringType())]),
 }
 
 

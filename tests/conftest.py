@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["app", "sms_outbound_configuration", "service_task_request", "service_task_result", "public_report"]
+TABLES = ["app", "sms_outbound_configuration", "service_task_request", "service_task_result", "public_report", "country_calling_code"]
 
 
 def data_dir(sf: str) -> str:

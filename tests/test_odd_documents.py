@@ -1,6 +1,7 @@
 """Hand-built rows, made up for these tests: odd arrays, keys, dates and time zones."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -147,3 +148,12 @@ def test_an_existing_table_is_not_defined_again(spark, scratch_dir):
     with pytest.raises(Exception, match="ALREADY_EXISTS"):
         report_sink.report_table_create(spark, table)
     assert spark.table(table).count() == 1
+
+
+def test_a_report_written_as_text_is_no_object(spark):
+    # Made-up document: the first element is JSON text that holds an object.
+    inside = json.dumps({"smsConfigurationId": "text", "destination": "1"})
+    document = '{"entityType": "smsOutboundTransferResult", "result": {"transferReports": [%s, {"smsConfigurationId": "a"}, %s]}}'
+    df = spark.createDataFrame([("r", NOON, document % (json.dumps(inside), '{"destination": "2"}'), None)], RESULT)
+    got = sms_transfer_reports(df).orderBy("position").select("position", "sms_configuration_id", "destination").collect()
+    assert [tuple(r) for r in got] == [(0, None, None), (1, "a", None), (2, None, "2")]

@@ -80,8 +80,9 @@ def test_plan_pushes_day_bounds_and_explodes_once(spark):
     assert "PushedFilters: [IsNotNull(inserted), GreaterThan(inserted" in plan
     result_scan_side = plan.split("BroadcastExchange")[0]
     # One parse of each result document, one expansion of its report array and one parse of each element.
-    assert result_scan_side.count("from_json(") == 1
-    assert result_scan_side.count("Generate explode(") == 3
+    assert result_scan_side.count("from_json(") == 2
+    assert result_scan_side.count("Generate explode(") == 2
+    assert result_scan_side.count("Generate posexplode(") == 1
     assert "BroadcastHashJoin" in plan
     assert "CartesianProduct" not in plan and "PythonUDF" not in plan
 
