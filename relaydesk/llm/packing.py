@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaydesk.llm.tables import read_corpus_table
-from relaydesk.llm.word_pieces import encoded_documents
+from relaydesk.llm.word_pieces import encoded_batches, share_vocabulary
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
@@ -125,9 +125,22 @@ def pack_documents(encoded: DataFrame, capacity: int = SEQUENCE_TOKENS, end_id:
     return encoded.select("doc_id", "token_ids").mapInArrow(partial(_fill, capacity=capacity, end_id=end_id), PACKED)
 
 
+def pack_texts(docs: DataFrame, folder: str | None = None, capacity: int = SEQUENCE_TOKENS, end_id: int = END_OF_DOCUMENT) -> DataFrame:
+    """``pack_documents`` for texts: tokenizes ``docs`` (doc_id, text) in the same task, so the ids needn't travel.
+
+    A NULL text counts as empty.  ``folder`` holds the vocabulary and defaults to TOKENIZER_DIR.
+    """
+    shared = share_vocabulary(docs.sparkSession, folder)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _fill(encoded_batches(batches, shared), capacity, end_id)
+
+    return docs.select("doc_id", "text").mapInArrow(pack, PACKED)
+
+
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document tokenized and packed, with a checksum of each piece's ids."""
-    packed = pack_documents(encoded_documents(read_corpus_table(spark, base, "documents")))
+    packed = pack_texts(read_corpus_table(spark, base, "documents"))
     return packed.select(
         "doc_id",
         "start",

@@ -17,15 +17,16 @@ import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from relaydesk.llm.tables import read_corpus_table, stored
 from relaydesk.llm.word_pieces import byte_symbols
@@ -33,6 +34,8 @@ from relaydesk.llm.words import mixed, slices
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
+# The byte-level vocabulary's word pattern.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 COUNTS_PER_ROW = 1 << 16
 TREE_WIDTHS = (256, 1)
 
@@ -81,91 +84,88 @@ class PairNumbers:
         return numbers
 
 
-class Tokenizers:
-    """Two tokenizers, their tokens' bytes, and the numbers of all pairs that can be linked."""
+class Vocabularies:
+    """Byte lengths of both vocabularies' tokens, and the numbers of all pairs that can be linked: a few MB in all."""
 
-    def __init__(self, byte_definition: str, piece_definition: bytes):
-        self.byte_level = Tokenizer.from_str(byte_definition)
-        self.byte_level.encode_special_tokens = True
-        self.byte_level.no_truncation()
-        self.byte_level.no_padding()
-        self.pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_definition)
-        byte_of = {symbol: byte for byte, symbol in byte_symbols().items()}
-        vocabulary = json.loads(byte_definition)["model"]["vocab"]
-        self.a_bytes = [b""] * (max(self.byte_level.get_vocab().values()) + 1)
-        for token, number in vocabulary.items():
-            if all(c in byte_of for c in token):
-                self.a_bytes[number] = bytes(byte_of[c] for c in token)
-        self.b_bytes = [
-            bytes([int(piece[3:5], 16)]) if self.pieces.is_byte(n) else piece.replace("▁", " ").encode()
-            for n, piece in ((n, self.pieces.id_to_piece(n)) for n in range(self.pieces.get_piece_size()))
-        ]
-        self.a_lengths, self.b_lengths = (np.array(list(map(len, tokens))) for tokens in (self.a_bytes, self.b_bytes))
-        self.numbers = PairNumbers(self._linkable())
+    def __init__(self, a_tokens: list[bytes], b_tokens: list[bytes]):
+        self.a_lengths, self.b_lengths = (np.array(list(map(len, tokens))) for tokens in (a_tokens, b_tokens))
+        self.numbers = PairNumbers(self._linkable(a_tokens, b_tokens))
 
     def key(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return a * len(self.b_bytes) + b
+        return a * len(self.b_lengths) + b
 
-    def _linkable(self) -> np.ndarray:
+    def _linkable(self, a_tokens: list[bytes], b_tokens: list[bytes]) -> np.ndarray:
         """Keys of all pairs of which one token is an ending of the other."""
         by_bytes: tuple[dict[bytes, list[int]], ...] = (defaultdict(list), defaultdict(list))
-        for known, tokens in zip(by_bytes, (self.a_bytes, self.b_bytes)):
+        for known, tokens in zip(by_bytes, (a_tokens, b_tokens)):
             for number, token in enumerate(tokens):
                 known[token].append(number)
         a_ids, b_ids = by_bytes
-        pairs = [
-            (a, b) for token, ids in a_ids.items() for k in range(len(token)) for b in b_ids.get(token[k:], ()) for a in ids
-        ]
-        pairs += [
-            (a, b) for token, ids in b_ids.items() for k in range(1, len(token)) for a in a_ids.get(token[k:], ()) for b in ids
-        ]
+        pairs = [(a, b) for a, token in enumerate(a_tokens) for k in range(len(token)) for b in b_ids.get(token[k:], ())]
+        pairs += [(a, b) for b, token in enumerate(b_tokens) for k in range(1, len(token)) for a in a_ids.get(token[k:], ())]
         a, b = np.array(pairs, np.int64).reshape(-1, 2).T
         return self.key(a, b)
 
-    def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
-        """Token ids of each text by both; none where the tokens don't cover a space and the text, byte for byte."""
-        a_all = self.byte_level.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)
-        out = []
-        for text, a, b in zip(texts, a_all, self.pieces.encode(texts, num_threads=1)):
-            a, covered = a.ids, f" {text}".encode()
-            same = text and b"".join(map(self.a_bytes.__getitem__, a)) == covered == b"".join(map(self.b_bytes.__getitem__, b))
-            out.append((a, b) if same else ([], []))
-        return out
+
+class Encoders:
+    """Both tokenizers, and the bytes of their tokens by id."""
+
+    def __init__(self, byte_definition: str, piece_definition: bytes):
+        definition = json.loads(byte_definition)
+        special = {token["content"] for token in definition["added_tokens"]}
+        byte_of = {symbol: byte for byte, symbol in byte_symbols().items()}
+        ranks = {bytes(map(byte_of.get, t)): n for t, n in definition["model"]["vocab"].items() if t not in special}
+        self.byte_level = tiktoken.Encoding("byte level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, number in ranks.items():
+            self.a_bytes[number] = token
+        self.pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_definition)
+        self.b_bytes = [
+            bytes([int(piece[3:5], 16)]) if self.pieces.is_byte(n) else piece.replace("▁", " ").encode()
+            for n, piece in ((n, self.pieces.id_to_piece(n)) for n in range(self.pieces.get_piece_size()))
+        ]
+
+    def encode(self, text: str) -> tuple[list[int], list[int]]:
+        """Token ids of a text by both; none where the tokens don't cover a space and the text, byte for byte."""
+        if not text:
+            return [], []
+        a, b, covered = self.byte_level.encode_ordinary(f" {text}"), self.pieces.encode(text), f" {text}".encode()
+        same = b"".join(map(self.a_bytes.__getitem__, a)) == covered == b"".join(map(self.b_bytes.__getitem__, b))
+        return (a, b) if same else ([], [])
 
 
-_loaded: dict[str, Tokenizers] = {}
+_loaded: dict[str, Encoders] = {}
 
 
-def tokenizers_of(shared) -> Tokenizers:
+def encoders_of(shared) -> Encoders:
     """The broadcast tokenizers, built once per Python worker."""
     name, byte_definition, piece_definition = shared.value
     if name not in _loaded:
         _loaded.clear()
-        _loaded[name] = Tokenizers(byte_definition, piece_definition)
+        _loaded[name] = Encoders(byte_definition, piece_definition)
     return _loaded[name]
 
 
-def share_tokenizers(spark: SparkSession, folder: str | None = None):
-    """Ship both vocabulary files (about 2 MB) to the workers; ``folder`` defaults to TOKENIZER_DIR."""
+def read_definitions(folder: str | None = None) -> tuple[str, str, bytes]:
+    """Both vocabulary files (about 2 MB) and a name for their contents; ``folder`` defaults to TOKENIZER_DIR."""
     folder = folder or os.environ["TOKENIZER_DIR"]
     with open(os.path.join(folder, BYTE_TOKENIZER), encoding="utf-8") as a, open(os.path.join(folder, PIECE_TOKENIZER), "rb") as b:
         byte_definition, piece_definition = a.read(), b.read()
-    name = hashlib.sha256(byte_definition.encode() + piece_definition).hexdigest()
-    return spark.sparkContext.broadcast((name, byte_definition, piece_definition))
+    return hashlib.sha256(byte_definition.encode() + piece_definition).hexdigest(), byte_definition, piece_definition
 
 
 def _lists(rows: list[list[int]]) -> pa.Array:
     offsets = np.concatenate(([0], np.cumsum(list(map(len, rows))))).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.array(np.fromiter((i for row in rows for i in row), np.int32, offsets[-1])))
+    return pa.ListArray.from_arrays(offsets, pa.array(np.fromiter(chain.from_iterable(rows), np.int32, offsets[-1])))
 
 
 def encoded_by_both(docs: DataFrame, shared) -> DataFrame:
     """Token ids of every text of ``docs`` by both tokenizers, row for row."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = tokenizers_of(shared)
+        both = encoders_of(shared)
         for part in slices(batches, "text"):
-            rows = both.encode([t or "" for t in part.column("text").to_pylist()])
+            rows = [both.encode(t) for t in part.column("text").to_pylist()]
             a_ids, b_ids = (_lists([row[k] for row in rows]) for k in (0, 1))
             yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), a_ids, b_ids], names=["doc_id", "a_ids", "b_ids"])
 
@@ -188,7 +188,7 @@ def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return column.values.to_numpy()[offsets[0] : offsets[-1]].astype(np.int64), offsets - offsets[0]
 
 
-def linked(both: Tokenizers, batch: pa.RecordBatch) -> Links:
+def linked(both: Vocabularies, batch: pa.RecordBatch) -> Links:
     """Links of a batch of encoded documents; both tokenizers cover the same bytes, so one running sum serves all."""
     (a_ids, a_rows), (b_ids, b_rows) = (_flat(batch.column(c)) for c in ("a_ids", "b_ids"))
     a_ends, b_ends = np.cumsum(both.a_lengths[a_ids]), np.cumsum(both.b_lengths[b_ids])
@@ -208,7 +208,7 @@ def _small(batches: Iterator[pa.RecordBatch], tokens: int = 1 << 20) -> Iterator
             at = end
 
 
-def link_counts(encoded: DataFrame, shared) -> np.ndarray:
+def link_counts(encoded: DataFrame, vocabularies) -> np.ndarray:
     """How often each pair is linked in all of ``encoded``, by the pair's number.
 
     The result has one count for each pair that the vocabularies allow, so its
@@ -222,7 +222,7 @@ def link_counts(encoded: DataFrame, shared) -> np.ndarray:
             yield pa.RecordBatch.from_arrays(columns, names=["part", "row", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = tokenizers_of(shared)
+        both = vocabularies.value
         size = len(both.numbers.keys)
         total = np.zeros(size, np.int64)
         for batch in _small(batches):
@@ -246,10 +246,10 @@ def link_counts(encoded: DataFrame, shared) -> np.ndarray:
     return np.frombuffer(b"".join(counts for _, counts in summed), np.int64)
 
 
-def highest_per_piece(both: Tokenizers, counts: np.ndarray) -> np.ndarray:
+def highest_per_piece(both: Vocabularies, counts: np.ndarray) -> np.ndarray:
     """By pair number, the highest count that the pair's second token has with any first one."""
-    piece = both.numbers.keys % len(both.b_bytes)
-    highest = np.zeros(len(both.b_bytes), np.int64)
+    piece = both.numbers.keys % len(both.b_lengths)
+    highest = np.zeros(len(both.b_lengths), np.int64)
     np.maximum.at(highest, piece, counts)
     return highest[piece]
 
@@ -284,13 +284,15 @@ def aligned_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
     Repeated rows count each time, other columns are ignored.
     """
     spark = docs.sparkSession
-    shared = share_tokenizers(spark, folder)
+    shared = spark.sparkContext.broadcast(read_definitions(folder))
     encoded = stored(encoded_by_both(docs, shared))
-    counts = link_counts(encoded, shared)
-    known = spark.sparkContext.broadcast((counts, highest_per_piece(tokenizers_of(shared), counts)) if len(counts) else None)
+    encoders = Encoders(*shared.value[1:])
+    vocabularies = spark.sparkContext.broadcast(Vocabularies(encoders.a_bytes, encoders.b_bytes))
+    counts = link_counts(encoded, vocabularies)
+    known = spark.sparkContext.broadcast((counts, highest_per_piece(vocabularies.value, counts)) if len(counts) else None)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = tokenizers_of(shared)
+        both = vocabularies.value
         for batch in _small(batches):
             links = linked(both, batch)
             numbers = both.numbers.of(both.key(links.a_ids[links.a], links.b_ids[links.b]))

@@ -40,9 +40,17 @@ def byte_symbols() -> dict[int, str]:
     return {b: chr(b) for b in own} | {b: chr(256 + k) for k, b in enumerate(rest)}
 
 
+_assigned: set[str] = set()
+
+
 def newer_than_python(text: str) -> bool:
     """Whether ``text`` has characters that Python's Unicode tables don't assign; the vocabulary's rules may know them."""
-    return any(unicodedata.category(c) == "Cn" for c in set(text))
+    unseen = set(text) - _assigned
+    if not unseen:
+        return False
+    newer = {c for c in unseen if unicodedata.category(c) == "Cn"}
+    _assigned.update(unseen - newer)
+    return bool(newer)
 
 
 class WordPieces:
@@ -260,11 +268,11 @@ class WordPieces:
         if len(known) > WORDS_REMEMBERED:
             known.clear()
             known.update({f" {content}": np.array([number], "<u4").tobytes() for content, number in self.special.items()})
-        fresh = [c for c in set().union(*split) if c not in known]
-        words = [self.words(c) for c in fresh]
-        distinct = [w for w in set().union(*words) if w not in known]
+        fresh = set().union(*split) - known.keys()
+        several = {c: self.words(c) for c in fresh if not (c.isascii() and c.isalpha())}
+        distinct = list((fresh - several.keys()).union(*several.values()) - known.keys())
         known.update(zip(distinct, self.encode_words(distinct)))
-        known.update((c, b"".join([known[w] for w in ws])) for c, ws in zip(fresh, words))
+        known.update((c, b"".join([known[w] for w in ws])) for c, ws in several.items())
         return [b"".join(map(known.__getitem__, chunks)) for chunks in split]
 
     def decode(self, ids: np.ndarray) -> str:
@@ -290,23 +298,25 @@ def share_vocabulary(spark: SparkSession, folder: str | None = None):
     return spark.sparkContext.broadcast((hashlib.sha256(definition.encode()).hexdigest(), definition))
 
 
+def encoded_batches(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
+    """Batches of documents (doc_id, text) as batches of their token ids, inside a task."""
+    pieces = vocabulary(shared)
+    for part in slices(batches, "text", 4 << 20):
+        ids = pieces.encode([t or "" for t in part.column("text").to_pylist()])
+        counts = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
+        tokens = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(counts), tokens], names=["doc_id", "n_tokens", "token_ids"])
+
+
 def encoded_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """Token ids of every text of ``docs`` (doc_id, text): doc_id, n_tokens, token_ids array<int>.
 
     Null texts count as empty and have no tokens.  Row for row: repeated rows stay.
     """
     shared = share_vocabulary(docs.sparkSession, folder)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = vocabulary(shared)
-        for part in slices(batches, "text", 4 << 20):
-            ids = pieces.encode([t or "" for t in part.column("text").to_pylist()])
-            counts = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-            offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
-            tokens = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), "<i4")))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(counts), tokens], names=["doc_id", "n_tokens", "token_ids"])
-
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, n_tokens long, token_ids array<int>")
+    schema = "doc_id long, n_tokens long, token_ids array<int>"
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: encoded_batches(batches, shared), schema)
 
 
 def decoded_documents(encoded: DataFrame, folder: str | None = None) -> DataFrame:

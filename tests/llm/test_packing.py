@@ -5,7 +5,8 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from relaydesk.llm.packing import pack_documents, piece_lengths
+from relaydesk.llm.packing import pack_documents, pack_texts, piece_lengths
+from relaydesk.llm.word_pieces import encoded_documents
 
 
 def packed_rows(spark, docs, tasks, capacity):
@@ -62,3 +63,9 @@ def test_pieces_fill_sequences_of_their_class():
         assert sum(lengths) == tokens
         assert all(2048 // n * n >= 0.98 * 2048 for n in lengths)
         assert len(lengths) <= 5
+
+
+def test_texts_are_packed_as_their_tokens_are(spark):
+    rows = [(1, "Some words, some more."), (2, None), (3, ""), (4, "word " * 5000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert pack_texts(df).collect() == pack_documents(encoded_documents(df)).collect()
