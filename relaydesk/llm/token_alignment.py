@@ -17,7 +17,6 @@ import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +29,7 @@ from pyspark.sql import functions as F
 
 from relaydesk.llm.tables import read_corpus_table, stored
 from relaydesk.llm.word_pieces import byte_symbols
-from relaydesk.llm.words import mixed, slices
+from relaydesk.llm.words import mixed, slices, text_bytes
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
@@ -38,8 +37,15 @@ PIECE_TOKENIZER = "piece_bpe_32k.model"
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 COUNTS_PER_ROW = 1 << 16
 TREE_WIDTHS = (256, 1)
+# Bytes of one side's token ids that are aligned at a time, or one longer document's.
+ALIGNED_BYTES = 1 << 19
 
-ENCODED = "doc_id long, a_ids array<int>, b_ids array<int>"
+ENCODED = "doc_id long, a_ids binary, b_ids binary"
+
+
+def id_type(tokens: int) -> str:
+    """How the ids of a vocabulary of that many tokens are stored."""
+    return "<u2" if tokens <= 1 << 16 else "<u4"
 
 
 class PairNumbers:
@@ -154,19 +160,15 @@ def read_definitions(folder: str | None = None) -> tuple[str, str, bytes]:
     return hashlib.sha256(byte_definition.encode() + piece_definition).hexdigest(), byte_definition, piece_definition
 
 
-def _lists(rows: list[list[int]]) -> pa.Array:
-    offsets = np.concatenate(([0], np.cumsum(list(map(len, rows))))).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.array(np.fromiter(chain.from_iterable(rows), np.int32, offsets[-1])))
-
-
 def encoded_by_both(docs: DataFrame, shared) -> DataFrame:
-    """Token ids of every text of ``docs`` by both tokenizers, row for row."""
+    """Token ids of every text of ``docs`` by both tokenizers, row for row, as packed integers."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = encoders_of(shared)
+        kinds = [id_type(len(tokens)) for tokens in (both.a_bytes, both.b_bytes)]
         for part in slices(batches, "text"):
-            rows = [both.encode(t) for t in part.column("text").to_pylist()]
-            a_ids, b_ids = (_lists([row[k] for row in rows]) for k in (0, 1))
+            rows = [[np.array(ids, kind).tobytes() for ids, kind in zip(both.encode(t), kinds)] for t in part.column("text").to_pylist()]
+            a_ids, b_ids = (pa.array([row[k] for row in rows], pa.binary()) for k in (0, 1))
             yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), a_ids, b_ids], names=["doc_id", "a_ids", "b_ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, ENCODED)
@@ -183,31 +185,23 @@ class Links(NamedTuple):
     b: np.ndarray
 
 
-def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    offsets = column.offsets.to_numpy().astype(np.int64)
-    return column.values.to_numpy()[offsets[0] : offsets[-1]].astype(np.int64), offsets - offsets[0]
+def _flat(column: pa.Array, tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all rows, and the index of each row's first one."""
+    raw, offsets = text_bytes(column)
+    kind = np.dtype(id_type(tokens))
+    return raw.view(kind).astype(np.int64), offsets // kind.itemsize
 
 
 def linked(both: Vocabularies, batch: pa.RecordBatch) -> Links:
     """Links of a batch of encoded documents; both tokenizers cover the same bytes, so one running sum serves all."""
-    (a_ids, a_rows), (b_ids, b_rows) = (_flat(batch.column(c)) for c in ("a_ids", "b_ids"))
+    a_ids, a_rows = _flat(batch.column("a_ids"), len(both.a_lengths))
+    b_ids, b_rows = _flat(batch.column("b_ids"), len(both.b_lengths))
     a_ends, b_ends = np.cumsum(both.a_lengths[a_ids]), np.cumsum(both.b_lengths[b_ids])
     at = np.searchsorted(b_ends, a_ends)
     together = np.flatnonzero(b_ends[at] == a_ends) if len(b_ends) else np.empty(0, np.int64)
     return Links(a_ids, b_ids, a_rows, b_rows, together, at[together])
 
 
-def _small(batches: Iterator[pa.RecordBatch], tokens: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches of encoded documents so that each has about ``tokens`` tokens, or one longer document."""
-    for batch in batches:
-        _, offsets = _flat(batch.column("a_ids"))
-        at = 0
-        while at < batch.num_rows:
-            end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + tokens, "right")) - 1)
-            yield batch.slice(at, end - at)
-            at = end
-
-
 def link_counts(encoded: DataFrame, vocabularies) -> np.ndarray:
     """How often each pair is linked in all of ``encoded``, by the pair's number.
 
@@ -225,7 +219,7 @@ def link_counts(encoded: DataFrame, vocabularies) -> np.ndarray:
         both = vocabularies.value
         size = len(both.numbers.keys)
         total = np.zeros(size, np.int64)
-        for batch in _small(batches):
+        for batch in slices(batches, "a_ids", ALIGNED_BYTES):
             links = linked(both, batch)
             total += np.bincount(both.numbers.of(both.key(links.a_ids[links.a], links.b_ids[links.b])), minlength=size)
         yield from rows(TaskContext.get().partitionId(), {n: total[n * COUNTS_PER_ROW :][:COUNTS_PER_ROW] for n in range(-(-size // COUNTS_PER_ROW))})
@@ -254,22 +248,28 @@ def highest_per_piece(both: Vocabularies, counts: np.ndarray) -> np.ndarray:
     return highest[piece]
 
 
-def group_texts(links: Links) -> list[str]:
+def written_tokens(both: Vocabularies) -> pa.StringArray:
+    """Every id as text four times: alone, and before each of ``,``, ``|`` and ``;``."""
+    size = max(len(both.a_lengths), len(both.b_lengths))
+    return pa.array([f"{token}{mark}" for token in range(size) for mark in ("", ",", "|", ";")])
+
+
+def group_texts(links: Links, written: pa.StringArray) -> pa.StringArray:
     """Each document's groups as text: ids of one side, ``|``, ids of the other, and ``;`` between groups."""
-    a_last, b_last = np.zeros(len(links.a_ids), np.int64), np.zeros(len(links.b_ids), np.int64)
-    a_last[links.a], b_last[links.b] = 1, 2
+    a_mark, b_mark = np.ones(len(links.a_ids), np.int64), np.ones(len(links.b_ids), np.int64)
+    a_mark[links.a], b_mark[links.b] = 2, 3
+    b_mark[links.b_rows[1:][np.diff(links.b_rows) > 0] - 1] = 0
     # A token comes after all tokens of earlier groups; those of the second side also after the first side of their own.
-    a_group = np.searchsorted(links.a, np.arange(len(a_last)))
-    b_group = np.searchsorted(links.b, np.arange(len(b_last)))
+    a_group = np.searchsorted(links.a, np.arange(len(a_mark)))
+    b_group = np.searchsorted(links.b, np.arange(len(b_mark)))
     b_before = np.concatenate(([0], links.b + 1))
-    tokens = np.empty(len(a_last) + len(b_last), np.int64)
-    tokens[np.arange(len(a_last)) + b_before[a_group]] = links.a_ids * 3 + a_last
-    tokens[np.arange(len(b_last)) + (links.a + 1)[b_group]] = links.b_ids * 3 + b_last
-    distinct, which = np.unique(tokens, return_inverse=True)
-    written = [f"{t // 3}{',|;'[t % 3]}" for t in distinct.tolist()]
-    which = which.tolist()
-    bounds = (links.a_rows + links.b_rows).tolist()
-    return ["".join(map(written.__getitem__, which[a:b]))[:-1] for a, b in zip(bounds, bounds[1:])]
+    tokens = np.empty(len(a_mark) + len(b_mark), np.int64)
+    tokens[np.arange(len(a_mark)) + b_before[a_group]] = links.a_ids * 4 + a_mark
+    tokens[np.arange(len(b_mark)) + (links.a + 1)[b_group]] = links.b_ids * 4 + b_mark
+    # The texts of all tokens lie one after the other; documents are cut out of them.
+    _, offsets, text = written.take(pa.array(tokens)).buffers()
+    bounds = np.frombuffer(offsets, np.int32)[links.a_rows + links.b_rows] if offsets else np.zeros(len(links.a_rows), np.int32)
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), text)
 
 
 def aligned_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
@@ -293,7 +293,8 @@ def aligned_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = vocabularies.value
-        for batch in _small(batches):
+        written = written_tokens(both)
+        for batch in slices(batches, "a_ids", ALIGNED_BYTES):
             links = linked(both, batch)
             numbers = both.numbers.of(both.key(links.a_ids[links.a], links.b_ids[links.b]))
             of_row = np.searchsorted(links.a, links.a_rows)
@@ -304,7 +305,7 @@ def aligned_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
             count, highest = (vector[numbers] for vector in known.value)
             n_links = pa.array(np.diff(of_row))
             columns = [pa.array(np.diff(links.a_rows)), pa.array(np.diff(links.b_rows)), n_links, n_links]
-            columns += [per_row(count == highest), per_row(count), pa.array(group_texts(links))]
+            columns += [per_row(count == highest), per_row(count), group_texts(links, written)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=names)
 
     names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]

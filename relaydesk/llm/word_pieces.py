@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,14 +68,15 @@ class WordPieces:
         for token, number in every.items():
             self.tokens[number] = token
         self.symbols = byte_symbols()
-        self.word_pattern = regex.compile(WORD_PATTERN)
+        self.word_pattern = regex.compile(f"{WORD_PATTERN}| ")
         self.space_pattern = regex.compile(r"\p{White_Space}+")
         # The vocabulary's own Unicode tables, where Python's may differ: newer characters, and the order of marks.
         self.newer_normal = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
         self.newer_words = pre_tokenizers.Split(Regex(WORD_PATTERN), "removed", invert=True)
         self._merges([tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["model"]["merges"]])
-        # Token ids of words and chunks; a special token is kept behind a space, which no chunk has.
-        self.known: dict[str, bytes] = {f" {content}": np.array([number], "<u4").tobytes() for content, number in self.special.items()}
+        # Token ids of words and chunks; a special token is kept behind a line break, which no chunk has.
+        self.always_known = {f"\n{content}": np.array([number], "<u4").tobytes() for content, number in self.special.items()} | {"": b"", " ": b""}
+        self.known: dict[str, bytes] = dict(self.always_known)
 
     def _merges(self, merges: list[tuple[str, str]]) -> None:
         size = len(self.tokens)
@@ -190,30 +192,36 @@ class WordPieces:
         at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
         return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], NEVER)
 
-    def merged(self, symbols: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    def merged(self, symbols: np.ndarray, lengths: np.ndarray) -> list[bytes]:
         """Exact encodings: in every word at once, the earliest merge first, from the left."""
         tokens = self.symbol_ids[symbols]
         word = np.repeat(np.arange(len(lengths)), lengths)
-        out: list[np.ndarray] = [tokens[:0]] * len(lengths)
+        turn = np.full(len(tokens), NEVER)
+        fresh = np.arange(len(tokens))  # tokens whose turn with the next one is to be looked up
+        out = [b""] * len(lengths)
         while len(tokens):
-            turn = np.full(len(tokens), NEVER)
-            inner = np.flatnonzero(word[1:] == word[:-1])
-            turn[inner] = self.pair_turns(tokens[inner], tokens[inner + 1])
+            turn[fresh] = NEVER
+            fresh = fresh[fresh + 1 < len(tokens)]
+            fresh = fresh[word[fresh] == word[fresh + 1]]
+            turn[fresh] = self.pair_turns(tokens[fresh], tokens[fresh + 1])
             starts = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
             counts = np.diff(np.append(starts, len(tokens)))
             first = np.minimum.reduceat(turn, starts)
             done = first == NEVER
-            for k, at, n in zip(word[starts[done]].tolist(), starts[done].tolist(), counts[done].tolist()):
-                out[k] = tokens[at : at + n]
-            now = (turn == np.repeat(first, counts)) & (turn != NEVER)
+            stay = np.repeat(~done, counts)
+            ids, ends = tokens[~stay].astype("<u4").tobytes(), (4 * np.cumsum(counts[done])).tolist()
+            for k, a, b in zip(word[starts[done]].tolist(), [0, *ends], ends):
+                out[k] = ids[a:b]
+            now = (turn == np.repeat(first, counts)) & stay
             # Of overlapping equal pairs, as in a run of one letter, every second one merges.
             run_start = now & ~np.concatenate(([False], now[:-1]))
             offset = np.arange(len(now)) - np.maximum.accumulate(np.where(run_start, np.arange(len(now)), 0))
             hits = np.flatnonzero(now & (offset % 2 == 0))
             tokens[hits] = self.made[turn[hits]]
-            stay = np.repeat(~done, counts)
             stay[hits + 1] = False
-            tokens, word = tokens[stay], word[stay]
+            changed = np.zeros(len(tokens), bool)
+            changed[hits] = changed[np.maximum(hits - 1, 0)] = True
+            tokens, word, turn, fresh = tokens[stay], word[stay], turn[stay], np.flatnonzero(changed[stay])
         return out
 
     def encode_words(self, words: list[str]) -> list[bytes]:
@@ -232,8 +240,8 @@ class WordPieces:
         ids, ends = flat.astype("<u4").tobytes(), np.cumsum(counts).tolist()
         out = [ids[4 * a : 4 * b] for a, b in zip([0, *ends], ends)]
         exact = self.merged(symbols[np.repeat(wrong, lengths)], lengths[wrong])
-        for k, tokens in zip(np.flatnonzero(wrong).tolist(), exact):
-            out[k] = tokens.astype("<u4").tobytes()
+        for k, word_ids in zip(np.flatnonzero(wrong).tolist(), exact):
+            out[k] = word_ids
         return out
 
     def normal(self, text: str) -> str:
@@ -248,32 +256,44 @@ class WordPieces:
         """Pieces of a text between white space, and its special tokens."""
         if "<|" in text and self.special_pattern.search(text):
             parts = self.special_pattern.split(text)
-            return [c for k, part in enumerate(parts) for c in ([f" {part}"] if k % 2 else self.chunks(part))]
+            return [c for k, part in enumerate(parts) for c in ([f"\n{part}"] if k % 2 else self.chunks(part))]
         text = self.normal(text)
         if not text.isprintable() and any(c in text for c in "\x1c\x1d\x1e\x1f"):  # str.split() takes these for space
             return [c for c in self.space_pattern.split(text) if c]
         return text.split()
 
-    def words(self, chunk: str) -> list[str]:
-        if chunk.isascii():
-            return [chunk] if chunk.isalpha() else self.word_pattern.findall(chunk)
-        if newer_than_python(chunk):
-            return [word for word, _ in self.newer_words.pre_tokenize_str(chunk)]
-        return self.word_pattern.findall(chunk)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text as little-endian 32-bit integers."""
-        split = [self.chunks(text) for text in texts]
+    def words(self, chunks: list[str]) -> list[str]:
+        """Words of all chunks, with a space after each chunk."""
+        joined = " ".join([*chunks, ""])
+        if newer_than_python(joined):
+            return [w for c in chunks for w in (*(word for word, _ in self.newer_words.pre_tokenize_str(c)), " ")]
+        return self.word_pattern.findall(joined)
+
+    def learn(self, chunks: list[str]) -> None:
+        """Encode the chunks that are not yet known."""
+        if len(self.known) > WORDS_REMEMBERED:
+            self.known = dict(self.always_known)
         known = self.known
-        if len(known) > WORDS_REMEMBERED:
-            known.clear()
-            known.update({f" {content}": np.array([number], "<u4").tobytes() for content, number in self.special.items()})
-        fresh = set().union(*split) - known.keys()
-        several = {c: self.words(c) for c in fresh if not (c.isascii() and c.isalpha())}
-        distinct = list((fresh - several.keys()).union(*several.values()) - known.keys())
+        fresh = [c for c in chunks if c not in known]
+        several = [c for c in fresh if not (c.isascii() and c.isalpha())]
+        words = self.words(several)
+        distinct = list(set(fresh).difference(several).union(words) - known.keys())
         known.update(zip(distinct, self.encode_words(distinct)))
-        known.update((c, b"".join([known[w] for w in ws])) for c, ws in several.items())
-        return [b"".join(map(known.__getitem__, chunks)) for chunks in split]
+        ids = [known[w] for w in words]
+        ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))[[w == " " for w in words]].tolist()
+        joined = b"".join(ids)
+        known.update((c, joined[a:b]) for c, a, b in zip(several, [0, *ends], ends))
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """Token ids of each text.  Every distinct chunk is looked up once, its ids are then copied to all its places."""
+        chunks = pc.split_pattern(pa.array([" ".join(self.chunks(text)) for text in texts], pa.string()), " ")
+        coded = chunks.values.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        self.learn(distinct)
+        ids = [self.known[c] for c in distinct]
+        offsets = np.cumsum([0, *map(len, ids)]) // 4
+        tokens = pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(ids), "<i4")).take(coded.indices)
+        return pa.ListArray.from_arrays(tokens.offsets.take(chunks.offsets), tokens.values)
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens' texts with a space between them: the vocabulary has no decoder of its own."""
@@ -301,12 +321,10 @@ def share_vocabulary(spark: SparkSession, folder: str | None = None):
 def encoded_batches(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
     """Batches of documents (doc_id, text) as batches of their token ids, inside a task."""
     pieces = vocabulary(shared)
-    for part in slices(batches, "text", 4 << 20):
-        ids = pieces.encode([t or "" for t in part.column("text").to_pylist()])
-        counts = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
-        tokens = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), "<i4")))
-        yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(counts), tokens], names=["doc_id", "n_tokens", "token_ids"])
+    for part in slices(batches, "text", 8 << 20):
+        tokens = pieces.encode([t or "" for t in part.column("text").to_pylist()])
+        counts = tokens.value_lengths().cast(pa.int64())
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), counts, tokens], names=["doc_id", "n_tokens", "token_ids"])
 
 
 def encoded_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ def pieces(path):
 
 
 def ids(pieces, text):
-    return np.frombuffer(pieces.encode([text])[0], "<u4").tolist()
+    return pieces.encode([text])[0].as_py()
 
 
 TEXTS = [
