@@ -2,16 +2,18 @@
 
 Every node of a page's tree gets a density: its characters outside links per
 tag, lowered by the share of link text.  A node's sum adds up its children's
-densities.  The node with the largest sum is the heart of the article; the
-article is its highest ancestor below the body that is still about as dense,
-measured against the body.  Elements that never hold article text are left out
-of the tree.
+densities.  The node with the largest sum is the heart of the article.  The
+densities on the path from there to the body give a threshold, and the article
+is the highest node on the path that reaches it, with the titles and short
+blocks beside it.  A page that marks its article itself is taken at its word.
+Elements that never hold article text are left out of the tree.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,7 +23,7 @@ from relaydesk.llm.tables import read_corpus_table
 from relaydesk.llm.words import slices
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.DOTALL
+    r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>|[^<]+|<", re.DOTALL
 )
 ATTRIBUTE = re.compile(r"([^\s=\"'>/]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
 NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
@@ -33,7 +35,7 @@ RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "nofr
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements that hold no article text.
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "noscript", "svg", "template", "dialog", "menu", "head", "object", "canvas", "audio", "video"}
-# A class, id or role that begins or ends with one of these words marks such an element ...
+# A class, id or role marks such an element if it ends with one of these words, or begins with one and goes on about layout ...
 ASIDE_WORDS = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
     "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
@@ -42,6 +44,11 @@ ASIDE_WORDS = {
 }
 # ... unless it begins with one of these, and so speaks of another element.
 ABOUT_OTHERS = {"has", "with", "no", "without"}
+LAYOUT_WORDS = {
+    "area", "bar", "block", "body", "bottom", "box", "button", "buttons", "column", "container", "content", "form", "group", "header", "icons",
+    "inner", "item", "items", "left", "link", "links", "list", "module", "outer", "overlay", "panel", "right", "section", "slot", "text",
+    "top", "unit", "wrap", "wrapper",
+}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "td", "th", "time", "tt", "u", "var", "wbr",
@@ -49,29 +56,42 @@ INLINE = {
 # A start tag ends an open element of these kinds, up to the nearest element that contains it.
 ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "nav", "ol", "p", "pre", "section", "table", "ul"}
 ENDS_OWN = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr"}, "th": {"tr"}, "option": {"select"}}
+WITHIN_PARAGRAPHS = {"button", "td", "th", "table"}
 WHITE_SPACE_AROUND = {"br", "td", "th"}
 # An ancestor joins the article if its density is at least this far from the body's to the heart's.
 DENSITY_SHARE = 0.5
+# Blocks beside the article with a larger share of link text are lists of links.
+LINK_SHARE = 0.5
+
+ENDABLE = frozenset(ENDS_OWN) | {"p"}
+# Which of these an element hides from start tags inside it.
+SHUTS = {
+    container: frozenset(k for k, around in (*ENDS_OWN.items(), ("p", WITHIN_PARAGRAPHS)) if container in around)
+    for container in {c for around in ENDS_OWN.values() for c in around} | WITHIN_PARAGRAPHS
+}
 
 
 class Node:
-    __slots__ = ("name", "parent", "children", "chars", "link_chars", "tags", "link_tags", "aside", "marked", "density")
+    __slots__ = ("name", "parent", "children", "chars", "link_chars", "tags", "link_tags", "aside", "marked", "density", "in_article", "open_kinds")
 
     def __init__(self, name: str, parent: Node | None, aside: bool, marked: bool = False):
         self.name, self.parent, self.aside, self.marked = name, parent, aside, marked
         self.children: list[Node | str] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = 0.0
+        self.in_article: bool = name in ("article", "main") or (parent is not None and parent.in_article)
+        # Elements open here that a start tag may end.
+        self.open_kinds: frozenset[str] = parent.open_kinds if parent else frozenset()
+        shut = SHUTS.get(name, frozenset())
+        if name in ENDABLE or not shut.isdisjoint(self.open_kinds):
+            self.open_kinds = (self.open_kinds - shut) | ({name} & ENDABLE)
 
 
 def is_aside(name: str, attributes: dict[str, str], parent: Node) -> bool:
     if parent.aside or name in ASIDE:
         return True
     if name == "header":  # a page's header, not the head of an article
-        node: Node | None = parent
-        while node is not None and node.name not in ("article", "main"):
-            node = node.parent
-        return node is None
+        return not parent.in_article
     if name in ("body", "html", "article", "main"):
         return False
     return "hidden" in attributes or NOT_DISPLAYED.search(attributes.get("style", "")) is not None
@@ -80,7 +100,7 @@ def is_aside(name: str, attributes: dict[str, str], parent: Node) -> bool:
 def is_marked(attributes: dict[str, str]) -> bool:
     for mark in " ".join(attributes.get(k, "") for k in ("class", "id", "role")).lower().split():
         words = WORD.findall(mark)
-        if words and words[0] not in ABOUT_OTHERS and not ASIDE_WORDS.isdisjoint((words[0], words[-1])):
+        if words and words[0] not in ABOUT_OTHERS and (words[-1] in ASIDE_WORDS or (words[0] in ASIDE_WORDS and LAYOUT_WORDS.issuperset(words[1:]))):
             return True
     return False
 
@@ -104,45 +124,61 @@ def drop_marked(root: Node) -> None:
 
 
 def tree(page: str) -> Node:
+    """The page's elements.  Every part of the page is looked at once, however broken its markup is."""
     root = node = Node("html", None, False)
-    at, size = 0, len(page)
+    opened: Counter[str] = Counter()
+
+    def close(upto: Node) -> Node:
+        """End all open elements up to ``upto``; returns the one around it."""
+        ended = node
+        while ended is not upto.parent:
+            opened[ended.name] -= 1
+            ended = ended.parent
+        return ended
+
+    at, size, last_end = 0, len(page), page.rfind(">")
     while at < size:
+        if page[at] == "<" and at > last_end:  # a tag that was cut off
+            break
         token = TOKEN.match(page, at)
         at = token.end()
         name = token[2]
         if name is None:
             text = token[0]
-            if text[0] != "<" or text == "<":
+            if text == "<" and page[at : at + 1].isalpha():  # a quote that never ends
+                at = page.find(">", at) + 1 or size
+            elif text[0] != "<" or text == "<":
                 node.children.append(text)
             continue
         name = name.lower()
         if token[1]:
-            open_node = node
-            while open_node is not None and open_node.name != name:
-                open_node = open_node.parent
-            if open_node is not None and open_node.parent is not None:
-                node = open_node.parent
+            if opened[name] > 0:
+                open_node = node
+                while open_node.name != name:
+                    open_node = open_node.parent
+                node = close(open_node)
             continue
         if name in RAW:
-            end = re.compile(f"</{re.escape(name)}[^>]*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else size
+            end = re.compile(f"</{re.escape(name)}", re.IGNORECASE).search(page, at)
+            at = page.find(">", end.end()) + 1 or size if end else size
             continue
         if name in ("html", "body") and (name == "html" or node.name == "body"):
             continue
-        ended, within = ({"p"}, {"button", "td", "th", "table"}) if name in ENDS_PARAGRAPH else ({name}, ENDS_OWN[name]) if name in ENDS_OWN else (None, None)
         if name == "body":
             node = root
-        elif ended:
+            opened.clear()
+        kind = "p" if name in ENDS_PARAGRAPH else name
+        if kind in node.open_kinds:
             open_node = node
-            while open_node is not None and open_node.name not in ended and open_node.name not in within:
+            while open_node.name != kind:
                 open_node = open_node.parent
-            if open_node is not None and open_node.name in ended:
-                node = open_node.parent
+            node = close(open_node)
         attributes = {k.lower(): v.strip("\"'") for k, v in reversed(ATTRIBUTE.findall(token[3]))}
         child = Node(name, node, is_aside(name, attributes, node), is_marked(attributes))
         node.children.append(child)
         if name not in VOID and not token[3].endswith("/"):
             node = child
+            opened[name] += 1
     drop_marked(root)
     return root
 
@@ -180,8 +216,21 @@ def article(root: Node) -> Node:
     path = [heart]
     while path[-1] is not body and path[-1].parent is not None:
         path.append(path[-1].parent)
+    for name in ("article", "main"):
+        named = [n for n in path if n.name == name]
+        if named:
+            return named[-1]
     enough = body.density + DENSITY_SHARE * (heart.density - body.density)
-    return next((n for n in reversed(path[:-1]) if n.density >= min(enough, heart.density)), heart)
+    at = next((k for k in range(len(path) - 2, -1, -1) if path[k].density >= min(enough, heart.density)), 0)
+    while at + 2 < len(path) and only_text_beside(path[at + 1], path[at]):
+        at += 1
+    return path[at]
+
+
+def only_text_beside(around: Node, node: Node) -> bool:
+    """Whether what ``around`` adds to ``node`` is a title, a lead or other text, but no list of links."""
+    added, links = around.chars - node.chars, around.link_chars - node.link_chars
+    return links <= LINK_SHARE * added
 
 
 def blocks(top: Node) -> list[str]:

@@ -29,6 +29,8 @@ GZIP_WINDOW = 31
 RANGE_BYTES = 8 << 20
 ARCHIVE_BYTES = 1 << 30
 READ_BYTES = 1 << 20
+# Tasks to read archives with; beyond it a task reads several ranges.
+MOST_READERS = 20_000
 LEAST_BYTES_TO_REVISIT = 100
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -94,7 +96,7 @@ def write_archives(responses: DataFrame, folder: str) -> DataFrame:
 
 
 def members(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
-    """Decoded gzip members that begin in ``start`` to ``end`` and hold a WARC record."""
+    """Decoded gzip members that begin in ``start`` to ``end`` and hold a WARC record; a damaged record is an error."""
     data = file.read_at(end - start + len(MAGIC) - 1, start)
     at = 0
     while True:
@@ -105,20 +107,23 @@ def members(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
         try:
             head = reader.decompress(data[at : at + 4096], len(VERSION))
             if len(head) < len(VERSION) and at + 4096 > len(data):
-                head += reader.decompress(reader.unconsumed_tail + file.read_at(4096, start + len(data)), len(VERSION))
-            if head != VERSION:
-                raise zlib.error("not a record")
-            reader = zlib.decompressobj(GZIP_WINDOW)
-            parts, place = [], at
-            while not reader.eof:
-                piece = data[place : place + READ_BYTES] or file.read_at(READ_BYTES, start + place)
-                if not piece:
-                    raise EOFError(f"a record is cut off at byte {start + place}")
-                parts.append(reader.decompress(piece))
-                place += len(piece)
+                head += reader.decompress(reader.unconsumed_tail + file.read_at(4096, start + len(data)), len(VERSION) - len(head))
         except zlib.error:
+            head = b""
+        if head != VERSION:
             at += 1
             continue
+        reader = zlib.decompressobj(GZIP_WINDOW)
+        parts, place = [], at
+        while not reader.eof:
+            piece = data[place : place + READ_BYTES] or file.read_at(READ_BYTES, start + place)
+            if not piece:
+                raise EOFError(f"the record at byte {start + at} is cut off at byte {start + place}")
+            try:
+                parts.append(reader.decompress(piece))
+            except zlib.error as error:
+                raise ValueError(f"the record at byte {start + at} is damaged") from error
+            place += len(piece)
         yield b"".join(parts)
         at = place - len(reader.unused_data)
         if at >= len(data):
@@ -154,9 +159,11 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
     Returns record_id, record_type, target_uri, payload_digest (SHA-256),
     refers_to, payload_bytes (of the full payload) and payload, null for revisits.  For a full
     record, size and digest are taken of the payload read, not of its header.
+    A record that is cut off or damaged stops the job with an error.
     """
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(range_bytes).cast("long")))
     ranges = archives.select("path", "bytes", starts.alias("start"))
+    readers = min(MOST_READERS, 1 + (archives.agg(F.sum("bytes")).first()[0] or 0) // RANGE_BYTES)
     names = [field.split()[0] for field in RECORDS.split(", ")]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +185,8 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
         kinds = [pa.string()] * 5 + [pa.int64(), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array([r[n] for r in rows], t) for n, t in zip(names, kinds)], names=names)
 
-    return ranges.repartition("path", "start").mapInArrow(read, RECORDS)
+    # The rows are tiny, so without a number all ranges would be put into one task.
+    return ranges.repartition(readers).mapInArrow(read, RECORDS)
 
 
 def page_responses(pages: DataFrame, least_bytes: int = LEAST_BYTES_TO_REVISIT) -> DataFrame:
@@ -196,10 +204,16 @@ def page_responses(pages: DataFrame, least_bytes: int = LEAST_BYTES_TO_REVISIT)
     return joined.select(F.concat(F.lit("urn:page:"), "page_id").alias("record_id"), F.col("url").alias("target_uri"), "payload", "payload_digest", refers_to.alias("refers_to"))
 
 
+def folder_uri(spark: SparkSession, folder: str) -> str:
+    """``folder`` with its file system, which is the cluster's default one if it names none."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    full = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return full.replace("file:/", "file:///", 1) if full.startswith("file:/") and not full.startswith("file://") else full
+
+
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     """Archive every page, read the archives back, and list what each record holds."""
-    root = work_root(spark)
-    folder = f"{root if ':/' in root else 'file://' + root}/warc/{uuid.uuid4().hex}"
+    folder = folder_uri(spark, f"{work_root(spark)}/warc/{uuid.uuid4().hex}")
     found = read_archives(write_archives(page_responses(read_corpus_table(spark, base, "pages")), folder))
     page = lambda column: F.substring_index(column, ":", -1).cast("long")
     return found.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))

@@ -1,5 +1,7 @@
 """Main text of pages made up for the test."""
 
+import time
+
 import pytest
 
 from relaydesk.llm.main_text import main_text, main_texts
@@ -60,3 +62,31 @@ def test_a_marked_element_around_an_article_stays():
     story = "The harbour was quiet that morning, and the boats lay still in the early light. " * 3
     links = "<ul>" + "<li><a href=x>Another page about something else entirely</a></li>" * 20 + "</ul>"
     assert main_text(f'<body><div class="widget"><article><p>{story}</p></article></div>{links}</body>') == story.strip()
+
+
+LONG = "The council met on Tuesday to discuss the plans for the new harbour wall and its cost. " * 5
+
+
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+def test_titles_leads_and_short_closing_parts_stay(around):
+    parts = ["A title", "A short lead.", LONG.strip(), LONG.strip(), "One.", "Two.", "Three."]
+    links = "<ul>" + "<li><a href=x>Another page about something else entirely</a></li>" * 20 + "</ul>"
+    page = (
+        f"<body><div>{links}</div><{around}><h1>{parts[0]}</h1><p>{parts[1]}</p><div><p>{LONG}</p><p>{LONG}</p></div>"
+        f"<div><p>One.</p><p>Two.</p><p>Three.</p></div></{around}></body>"
+    )
+    assert main_text(page).split("\n") == parts
+
+
+@pytest.mark.parametrize(
+    "broken", ["<a ", "</b>", "<div>", "<div></b>", "<ul><div><li></li>", "<p><button><div>", "<a href=\"x>", "<a 'x\">", "<script", "</script ", "<!-- ", "<td><header>", "<"]
+)
+def test_a_megabyte_of_broken_markup_takes_seconds(broken):
+    began = time.process_time()
+    main_text("<body><p>text</p>" + broken * (1_000_000 // len(broken)))
+    assert time.process_time() - began < 20
+
+
+def test_a_class_that_only_begins_like_an_aside_is_text():
+    page = f'<body><main><p>{LONG}</p><div class="share-price">The share price fell.</div><div class="share-buttons">Send this</div></main></body>'
+    assert main_text(page) == f"{LONG.strip()}\nThe share price fell."

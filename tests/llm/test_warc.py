@@ -4,9 +4,10 @@ import gzip
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 
-from relaydesk.llm.warc import page_responses, read_archives, write_archives
+from relaydesk.llm.warc import MAGIC, members, page_responses, parsed, read_archives, record, write_archives
 
 
 def pages():
@@ -35,11 +36,42 @@ def test_every_page_comes_back_once(spark, scratch_dir, range_bytes):
             assert (r["record_type"], r["refers_to"], r["payload"]) == ("revisit", f"urn:page:{first}", None)
 
 
-def test_records_with_gzip_magic_in_their_stored_bytes_are_read_once(spark, scratch_dir):
-    inner = gzip.compress(b"WARC/1.0\r\nWARC-Type: response\r\n\r\n")
-    rows = [(i, "u", inner.decode("latin-1") * 50 + str(i)) for i in range(20)]
-    archives = write_archives(page_responses(spark.createDataFrame(rows, "page_id long, url string, html string")), f"file://{scratch_dir}/a")
-    assert sorted(r["record_id"] for r in read_archives(archives, 211).collect()) == sorted(f"urn:page:{i}" for i in range(20))
+def archive_of(blocks):
+    """An archive made up for the test, and where its records start."""
+    data, starts = b"", []
+    for number, block in enumerate(blocks):
+        starts.append(len(data))
+        data += record({"WARC-Type": "response", "WARC-Record-ID": f"<{number}>"}, block)
+    return data, starts
+
+
+def test_a_record_belongs_to_the_range_it_starts_in_wherever_ranges_end():
+    rng = random.Random(5)
+    data, starts = archive_of([b"", b"short", b"x" * 5000, *(rng.randbytes(60) for _ in range(9))])
+    file = pa.BufferReader(data)
+    for end in range(1, len(data)):
+        halves = [[parsed(m)["record_id"] for m in members(file, a, b)] for a, b in ((0, end), (end, len(data)))]
+        assert halves == [[str(n) for n, at in enumerate(starts) if at < end], [str(n) for n, at in enumerate(starts) if at >= end]]
+
+
+def test_gzip_magic_in_a_stored_payload_starts_no_record():
+    rng = random.Random(6)  # noise cannot be compressed, so it is stored as it is
+    payloads = [rng.randbytes(500) + gzip.compress(b"not a record %d" % n) + rng.randbytes(500) for n in range(30)]
+    data, starts = archive_of(payloads)
+    assert data.count(MAGIC) == 60
+    file = pa.BufferReader(data)
+    found = [parsed(m) for at in range(0, len(data), 211) for m in members(file, at, min(at + 211, len(data)))]
+    assert [r["payload"] for r in found] == payloads
+
+
+def test_damaged_and_cut_off_records_are_errors():
+    data, starts = archive_of([b"a first record", random.Random(7).randbytes(4000)])
+    damaged = bytearray(data)
+    damaged[-8] ^= 1  # the checksum
+    with pytest.raises(ValueError):
+        list(members(pa.BufferReader(bytes(damaged)), 0, len(data)))
+    with pytest.raises(EOFError):
+        list(members(pa.BufferReader(data[:-100]), 0, len(data) - 100))
 
 
 def test_no_pages_make_no_records(spark, scratch_dir):
