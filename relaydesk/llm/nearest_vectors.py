@@ -1,14 +1,17 @@
 """Nearest neighbours by inner product with cross-polytope hashing.
 
 A table turns vectors by three rounds of random signs and a Hadamard transform,
-and files each under the signed axis that it then lies closest to.  A query
-looks up its closest axes in every table.  What it finds is ranked by the exact
-inner product.  Vectors are filed by direction, apart for each range of norms,
-so a long vector is found as well as a short one.
+and files each under the signed axis that it then lies closest to.  The larger
+the collection, the more such turns are joined into one key, so that a key
+holds about as many vectors as before.  A query looks up its closest keys in
+every table.  What it finds is ranked by the exact inner product.  Vectors are
+filed by direction, apart for each range of norms, so a long vector is found as
+well as a short one.  A query that finds too few is compared with all vectors.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,13 +25,30 @@ from relaydesk.llm.tables import read_corpus_table, stored
 
 @dataclass(frozen=True)
 class Polytopes:
-    """``tables`` hash tables, ``probes`` axes looked up in each; a task compares a query with at most ``part_rows`` vectors on average."""
+    """``tables`` hash tables with about ``key_rows`` vectors to a key.
+
+    ``probes`` keys are looked up in a table of single axes, more in deeper
+    ones.  Keys with more than ``part_rows`` vectors are split over tasks.
+    """
 
     tables: int = 16
-    probes: int = 8
+    probes: int = 5
+    key_rows: int = 64
     part_rows: int = 4096
     seed: int = 11
 
+    def axes(self, size: int, rows: int) -> list[int]:
+        """Signed axes of each turn that makes up a key, for vectors of ``size`` components (a power of two)."""
+        out, left = [2 * size], rows / self.key_rows / (2 * size)
+        while left > 1:
+            out.append(min(2 * size, 1 << math.ceil(math.log2(left))))
+            left /= out[-1]
+        return out
+
+    def deeper_probes(self, axes: list[int]) -> int:
+        """A true neighbour's key lies further down a query's list the more keys there are."""
+        return math.ceil(self.probes * math.prod(axes[1:]) ** (2 / 3))
+
 
 def turned(x: np.ndarray, signs: np.ndarray) -> np.ndarray:
     """Rows of ``x`` after each round of signs and a Hadamard transform; the scale doesn't matter."""
@@ -46,8 +66,22 @@ def turned(x: np.ndarray, signs: np.ndarray) -> np.ndarray:
     return out
 
 
-def filed(vectors: DataFrame, index: Polytopes, probes: int) -> DataFrame:
-    """One row per vector (id, vector, norm_range), table and each of its ``probes`` closest axes."""
+def closest_keys(x: np.ndarray, signs: np.ndarray, axes: list[int], n: int) -> np.ndarray:
+    """The ``n`` closest keys of each row of ``x``, the closest first; ``signs`` has three rounds for every turn."""
+    keys, near = np.zeros((len(x), 1), np.int64), np.zeros((len(x), 1))
+    for flips, count in zip(signs, axes):
+        lies = turned(x, flips)[:, : count // 2]
+        both = np.concatenate((lies, -lies), 1)
+        axis = np.argsort(-both, 1, kind="stable")[:, :n]
+        near = (near[:, :, None] + np.take_along_axis(both, axis, 1)[:, None]).reshape(len(x), -1)
+        keys = (keys[:, :, None] * count + axis[:, None]).reshape(len(x), -1)
+        best = np.argsort(-near, 1, kind="stable")[:, :n]
+        keys, near = np.take_along_axis(keys, best, 1), np.take_along_axis(near, best, 1)
+    return keys
+
+
+def filed(vectors: DataFrame, index: Polytopes, rows: int, probing: bool) -> DataFrame:
+    """``vectors`` (id, vector, norm_range) with their ``keys``: the closest one of every table, or all to look up."""
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -55,21 +89,51 @@ def filed(vectors: DataFrame, index: Polytopes, probes: int) -> DataFrame:
                 part = whole.slice(at, 512)
                 lengths = part.column("vector").value_lengths().to_numpy()
                 for length in np.unique(lengths).tolist():
-                    rows = part.filter(pa.array(lengths == length))
-                    x = rows.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(-1, length)
+                    own = part.filter(pa.array(lengths == length))
+                    x = own.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(-1, length).astype(float)
                     x = x / np.linalg.norm(x, axis=1, keepdims=True)
                     size = 1 << max(1, length - 1).bit_length()
-                    signs = np.random.default_rng([index.seed, size]).choice((-1.0, 1.0), (index.tables, 3, size))
-                    for table in range(index.tables):
-                        lies = turned(x, signs[table])
-                        both = np.concatenate((lies, -lies), 1)
-                        axes = np.argsort(-both, 1, kind="stable")[:, :probes]
-                        taken = np.repeat(np.arange(len(x)), axes.shape[1])
-                        out = rows.take(pa.array(taken))
-                        axis = axes.ravel().astype(np.int64) + (table * 2 + length * 2 * index.tables) * size
-                        yield pa.RecordBatch.from_arrays([*out.columns, pa.array(axis)], names=[*out.schema.names, "axis"])
+                    axes = index.axes(size, rows)
+                    n = index.deeper_probes(axes) if probing else 1
+                    signs = np.random.default_rng([index.seed, size]).choice((-1.0, 1.0), (index.tables, len(axes), 3, size))
+                    keys = np.stack([closest_keys(x, signs[t], axes, n) * index.tables + t for t in range(index.tables)], 1).reshape(len(x), -1)
+                    lists = pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * keys.shape[1], keys.ravel())
+                    yield pa.RecordBatch.from_arrays([*own.columns, lists], names=[*own.schema.names, "keys"])
+
+    kind = vectors.schema["vector"].dataType.simpleString()
+    return vectors.mapInArrow(file, f"id long, vector {kind}, norm_range int, keys array<long>")
+
+
+def inner_products(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Of all rows of ``x`` with all of ``y``, added up component by component: a pair has one score wherever it is compared."""
+    out = np.zeros((len(x), len(y)))
+    for a, b in zip(x.T.astype(float), y.T.astype(float)):
+        out += a[:, None] * b
+    return out
 
-    return vectors.mapInArrow(file, "id long, vector array<double>, norm_range int, axis long")
+
+def compared(vectors: DataFrame, queries: DataFrame, key: list[str], k: int) -> DataFrame:
+    """(query_id, id, score) of the ``k`` nearest for each query in each group of equal ``key`` columns."""
+
+    def compare(found: pa.Table, asking: pa.Table) -> pa.Table:
+        out = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        if found.num_rows and asking.num_rows:
+            found = found.sort_by("id")
+            ids, x = found.column("id").to_numpy(), np.stack(found.column("vector").to_numpy())
+            query_ids, y = asking.column("query_id").to_numpy(), np.stack(asking.column("vector").to_numpy())
+            step = max(1, (1 << 20) // len(x))
+            for at in range(0, len(y), step):
+                asked = query_ids[at : at + step]
+                scores = inner_products(y[at : at + step], x)
+                scores[asked[:, None] == ids] = -np.inf
+                best = np.argsort(-scores, 1, kind="stable")[:, :k]
+                score = np.take_along_axis(scores, best, 1).ravel()
+                out.append(tuple(column[score > -np.inf] for column in (np.repeat(asked, best.shape[1]), ids[best].ravel(), score)))
+        return pa.table(dict(zip(("query_id", "id", "score"), map(np.concatenate, zip(*out)))))
+
+    asked = queries.select(F.col("id").alias("query_id"), "vector", *[F.col(c).alias(f"asking_{c}") for c in key])
+    pairs = vectors.select("id", "vector", *key).groupBy(*key).cogroup(asked.groupBy(*[f"asking_{c}" for c in key]))
+    return pairs.applyInArrow(compare, "query_id long, id long, score double")
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, index: Polytopes = Polytopes()) -> DataFrame:
@@ -77,48 +141,55 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, index:
 
     Returns query_id, rank (from 1), id and score: the inner product in double
     precision.  Larger scores come first, then smaller ids; a query is not its
-    own neighbour.  Null, empty and zero vectors, and those with a null or
-    non-finite component, take no part on either side.  Only vectors of equal
-    length are compared.  Rows that repeat an id and vector count once.
+    own neighbour.  With ``k`` candidates or fewer, all of them are returned.
+    Null, empty and zero vectors, and those with a null or non-finite
+    component, take no part on either side.  Only vectors of equal length are
+    compared.  Rows that repeat an id and vector count once.
     """
+    single = all(df.schema["vector"].dataType.simpleString() == "array<float>" for df in (vectors, queries))
 
     def usable(df: DataFrame) -> DataFrame:
-        doubles = df.select("id", F.col("vector").cast("array<double>").alias("vector")).where("id IS NOT NULL AND size(vector) > 0")
+        numbers = df.select("id", F.col("vector").cast("array<float>" if single else "array<double>").alias("vector"))
+        numbers = numbers.where("id IS NOT NULL AND size(vector) > 0")
         finite = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-        norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, v: a + v * v))
-        sound = doubles.where(finite).withColumn("norm", norm).where("norm > 0")
-        return sound.select("id", "vector", F.round(4 * F.log2("norm")).cast("int").alias("norm_range"))
-
-    data = usable(vectors)
+        largest = F.array_max(F.transform("vector", lambda v: F.abs(v).cast("double")))
+        sound = numbers.where(finite).withColumn("_largest", largest).where("_largest > 0")
+        # Scaled by the largest component, so that squares of very small or large ones stay in range.
+        squares = F.aggregate("vector", F.lit(0.0), lambda a, v: a + (v / F.col("_largest")) * (v / F.col("_largest")))
+        norm_range = F.round(4 * (F.log2("_largest") + F.log2(squares) / 2)).cast("int")
+        return sound.select("id", "vector", norm_range.alias("norm_range")).distinct()
+
+    # Of equal vectors, only those with the smallest ids can be among the k nearest.
+    by_id = Window.partitionBy("vector").orderBy("id")
+    data = usable(vectors).withColumn("_copy", F.row_number().over(by_id)).where(F.col("_copy") <= k + 1).drop("_copy")
+    data = stored(data)
+    rows = data.count()
     ranges = [r[0] for r in data.select("norm_range").distinct().collect()]  # at most a few thousand: four per power of two
-    parts = max(1, data.count() // (64 * index.part_rows))
-    data_rows = filed(data, index, 1).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
-    asked = filed(usable(queries), index, index.probes).withColumn("norm_range", F.explode(F.array(*map(F.lit, ranges)).cast("array<int>")))
-    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-
-    def compare(found: pa.Table, asking: pa.Table) -> pa.Table:
-        out = {"query_id": [], "id": [], "score": []}
-        if found.num_rows and asking.num_rows:
-            found = found.sort_by("id")
-            ids, x = found.column("id").to_numpy(), np.stack(found.column("vector").to_numpy())
-            for query, vector in zip(asking.column("asking_id").to_pylist(), asking.column("vector").to_numpy()):
-                scores = np.einsum("ij,j->i", x, vector)
-                scores[ids == query] = -np.inf
-                best = np.argsort(-np.round(scores, 12), kind="stable")[: k + 1]
-                best = best[scores[best] > -np.inf]
-                out["query_id"].append(np.full(len(best), query))
-                out["id"].append(ids[best])
-                out["score"].append(scores[best])
-        return pa.table({name: np.concatenate(v) if v else np.empty(0, t) for (name, v), t in zip(out.items(), (np.int64, np.int64, float))})
-
-    key = ["axis", "norm_range", "part"]
-    asking_key = [F.col(c).alias(f"asking_{c}") for c in key]
-    asked = asked.select(F.col("id").alias("asking_id"), "vector", *asking_key)
-    pairs = data_rows.groupBy(*key).cogroup(asked.groupBy(*[f"asking_{c}" for c in key]))
-    found = pairs.applyInArrow(compare, "query_id long, id long, score double")
-    once = stored(found.groupBy("query_id", "id").agg(F.max("score").alias("score")))
-    order = Window.partitionBy("query_id").orderBy(F.round("score", 12).desc(), "id")
-    return once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+    data_keys = stored(filed(data, index, rows, probing=False)).withColumn("key", F.explode("keys")).withColumn("length", F.size("vector")).drop("keys")
+    asking = stored(usable(queries))
+    asked = filed(asking, index, rows, probing=True).withColumn("key", F.explode("keys")).withColumn("length", F.size("vector")).drop("keys")
+    asked = asked.withColumn("norm_range", F.explode(F.array(*map(F.lit, ranges)).cast("array<int>")))
+
+    key = ["key", "length", "norm_range"]
+    crowded = data_keys.groupBy(*key).agg(F.ceil(F.count("*") / index.part_rows).cast("int").alias("parts")).where("parts > 1")
+    crowded = stored(crowded)
+    parts = F.coalesce("parts", F.lit(1))
+    data_keys = data_keys.join(crowded, key, "left").withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
+    asked = asked.join(crowded, key, "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    found = stored(compared(data_keys, asked, [*key, "part"], k).distinct())
+
+    enough = found.groupBy(F.col("query_id").alias("id")).agg(F.count("*").alias("_n")).where(F.col("_n") >= k)
+    short = stored(asking.join(enough, "id", "left_anti"))
+    n_short = short.count()
+    if n_short:
+        blocks, data_parts = 1 + n_short // index.part_rows, 1 + rows // (4 * index.part_rows)
+        dealt = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+        everything = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+        whole = data.withColumn("length", F.size("vector")).withColumn("part", dealt(data_parts)).withColumn("block", everything(blocks))
+        left = short.withColumn("length", F.size("vector")).withColumn("part", everything(data_parts)).withColumn("block", dealt(blocks))
+        found = found.union(compared(whole, left, ["length", "part", "block"], k)).distinct()
+    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, base: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from relaydesk.llm.nearest_vectors import nearest_vectors
+from relaydesk.llm.nearest_vectors import Polytopes, nearest_vectors
 
 
 def frame(spark, rows):
@@ -36,3 +36,32 @@ def test_odd_vectors_take_no_part_and_ties_go_to_smaller_ids(spark):
 
 def test_no_vectors_have_no_neighbours(spark):
     assert nearest_vectors(frame(spark, []), frame(spark, [])).collect() == []
+
+
+def test_tiny_vectors_are_ranked_by_their_exact_scores(spark):
+    x = np.random.default_rng(2).normal(size=(300, 16)) * 1e-7
+    vectors = frame(spark, [(i, v.tolist()) for i, v in enumerate(x)])
+    got = nearest_vectors(vectors, vectors.where("id = 0"), 5).orderBy("rank").collect()
+    assert [r["id"] for r in got] == [i for i in np.argsort(-(x @ x[0])).tolist() if i][:5]
+
+
+def test_few_candidates_are_all_returned(spark):
+    x = np.random.default_rng(3).normal(size=(15, 64))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(99, [1.0, 2.0])]
+    got = nearest_vectors(frame(spark, rows), frame(spark, rows), 20).collect()
+    assert len(got) == 15 * 14
+    assert {(r["query_id"], r["id"]) for r in got} == {(a, b) for a in range(15) for b in range(15) if a != b}
+
+
+def test_a_very_common_vector_fills_the_ranks_with_its_smallest_ids(spark):
+    common = [(i, [0.6, 0.8, 0.0]) for i in range(3000, 1000, -1)]
+    vectors = frame(spark, common + [(1, [0.0, 0.0, 1.0]), (2, [0.6, 0.8, 0.1])])
+    got = nearest_vectors(vectors, vectors.where("id in (2, 1001)"), 3, Polytopes(part_rows=8)).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["id"]) for r in got] == [(2, 1001), (2, 1002), (2, 1003), (1001, 2), (1001, 1002), (1001, 1003)]
+
+
+def test_keys_get_deeper_so_that_they_hold_as_many_vectors_as_before():
+    index = Polytopes()
+    for rows in (10**4, 10**6, 10**8, 10**10):
+        keys = np.prod(index.axes(64, rows))
+        assert rows / keys <= 1.3 * index.key_rows and index.deeper_probes(index.axes(64, rows)) < keys / 10
