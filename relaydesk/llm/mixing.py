@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from relaydesk.llm.tables import read_corpus_table, stored
+from relaydesk.llm.tables import keeps_only_result, read_corpus_table, stored
 from relaydesk.operators.ordering import with_positions
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -58,6 +58,7 @@ def targets(sources: DataFrame, total: float, most_repeats: float = MOST_REPEATS
         n_full = now_full
 
 
+@keeps_only_result
 def mixed_documents(docs: DataFrame, cycle: Sequence[float] = WEIGHT_CYCLE, share: float = SHARE_OF_CORPUS) -> DataFrame:
     """What the mix takes of each document of ``docs`` (doc_id, text, source).
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaydesk.llm.pairwise import in_blocks, merged_labels, whole_blocks
-from relaydesk.llm.tables import components, read_corpus_table, stored
+from relaydesk.llm.tables import components, keeps_only_result, read_corpus_table, stored
 from relaydesk.llm.words import mixed, shingle_sets, slices
 
 
@@ -181,6 +181,7 @@ def verified_links(docs: DataFrame, signed: DataFrame, groups: DataFrame, bandin
     return by_block.mapInArrow(verify, "a long, b long")
 
 
+@keeps_only_result
 def near_duplicate_groups(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
     """Groups of near-duplicates of ``docs`` (id long, text string; other columns are ignored).
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaydesk.llm.near_duplicates import CORPUS_COPIES
-from relaydesk.llm.tables import read_corpus_table, stored
+from relaydesk.llm.tables import keeps_only_result, read_corpus_table, stored
 
 EDITS = 2
 # Shorter lines count as repeated only when equal: two edits could make them another line.
@@ -61,6 +61,7 @@ def document_lines(docs: DataFrame) -> DataFrame:
     return filled.select("doc_id", "line_number", F.xxhash64("line").alias("line_id"), "line", F.length("line").alias("chars"))
 
 
+@keeps_only_result
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """(line_id, other_id), both ways, for different lines within ``edits`` edits."""
     long_enough = lines.where(F.col("chars") >= LEAST_CHARS_FOR_EDITS)
@@ -125,6 +126,7 @@ def shingles(text: Column) -> Column:
     return F.array_distinct(sets[0])
 
 
+@keeps_only_result
 def lines_to_drop(docs: DataFrame) -> DataFrame:
     """(doc_id, numbers): the repeated lines to take out of each document.
 
@@ -163,7 +165,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> Data
     document deduplication removes such a copy without leaving fragments.  A
     document's n_chars follows its new text.
     """
-    drops = stored(lines_to_drop(docs).select(F.col("doc_id").alias("_repeats_of"), F.col("numbers").alias("_numbers")).where(F.size("numbers") > 0))
+    drops = lines_to_drop(docs).select(F.col("doc_id").alias("_repeats_of"), F.col("numbers").alias("_numbers")).where(F.size("numbers") > 0)
     joined = docs.select(F.struct(*docs.columns).alias("doc")).join(drops, F.col("doc.doc_id") == F.col("_repeats_of"), "left")
     partly = F.col("_numbers").isNotNull()
     new_text = F.when(partly, without_lines(F.col("doc.text"), F.col("_numbers"))).otherwise(F.col("doc.text"))

@@ -22,7 +22,7 @@ from pyspark.sql.types import IntegerType, LongType, StructType
 
 from relaydesk.llm.mixing import word_count
 from relaydesk.llm.near_duplicates import Banding, near_duplicate_groups
-from relaydesk.llm.tables import read_corpus_table, stored
+from relaydesk.llm.tables import keeps_only_result, read_corpus_table, stored
 from relaydesk.llm.words import sequence_hashes, slices, text_bytes, word_hashes, words_of
 
 # Shorter paragraphs are headings and stock phrases, which documents share without being copies.
@@ -38,6 +38,7 @@ def tuned_banding(similarity: float = SIMILARITY, recall: float = RECALL, rows:
     return Banding(threshold=similarity, bands=bands, rows=rows, batch=rows * max(1, bands // 3), miss=1e-4)
 
 
+@keeps_only_result
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, banding: Banding | None = None) -> DataFrame:
     """Paragraphs of ``docs`` (doc_id, text) that occur in more than one place.
 
@@ -123,6 +124,7 @@ def spans(docs: DataFrame, single: bool = False) -> DataFrame:
     return docs.select("doc_id", "row_id", "text", *(["words"] if single else [])).mapInArrow(find, schema)
 
 
+@keeps_only_result
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """Runs of words in ``docs`` (doc_id, text) of which every 25 in sequence occur in more than one place.
 
@@ -176,8 +178,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
 def all_repeated_passages(docs: DataFrame) -> DataFrame:
     """Near copies of paragraphs, and equal runs of words that they do not cover, in the columns of ``repeated_runs``."""
-    paragraphs = stored(repeated_passages(docs).withColumn("line_word", F.lit(0)))
-    runs = stored(repeated_runs(docs))
+    paragraphs = repeated_passages(docs).withColumn("line_word", F.lit(0))
+    runs = repeated_runs(docs)
     covering = paragraphs.select("doc_id", "line_number", F.col("n_words").alias("_words"), F.col("removed").alias("_removed"))
     inside = (runs["line_word"] + runs["n_words"] <= F.col("_words")) & (F.col("_removed") | ~runs["removed"])
     same_line = (runs["doc_id"] == covering["doc_id"]) & (runs["line_number"] == covering["line_number"])

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +13,10 @@ from pyspark.sql import functions as F
 from relaydesk.session import work_root
 
 
+# Paths of the tables that the running function has stored so far.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
+
 def read_corpus_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")
 
@@ -22,10 +29,37 @@ def stored(df: DataFrame) -> DataFrame:
     partitioning, so the planner stays free to split skewed join partitions.
     """
     path = f"{work_root(df.sparkSession)}/corpus/{uuid.uuid4().hex}"
+    made = _made.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keeps_only_result(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store the table that ``function`` returns, and delete all others that it stored on the way."""
+
+    @wraps(function)
+    def run(*args, **kwargs) -> DataFrame:
+        made: list[str] = []
+        token = _made.set(made)
+        try:
+            result = stored(function(*args, **kwargs))
+        finally:
+            _made.reset(token)
+        outer = _made.get()
+        if outer is not None:
+            outer.append(made[-1])
+        spark = result.sparkSession
+        for path in made[:-1]:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return result
+
+    return run
+
+
+@keeps_only_result
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of ``edges`` (a, b long): (node, component), component the smallest node.
 
