@@ -27,7 +27,7 @@ from pyspark.sql.types import DateType, IntegerType, StringType, StructField, St
 from relaydesk.functions.timeparts import ntz_literal
 from relaydesk.operators.filters import ALL_TENANTS
 from relaydesk.plans.sms_report import SUMMARY_KEYS, delivery_rows
-from relaydesk.sources.summary_store import ADD, SummaryStore
+from relaydesk.sources.summary_store import ADD, SummaryStore, is_missing_path
 from relaydesk.sources.tables import SourceTables
 
 SUMMARY_SCHEMA = StructType(
@@ -50,7 +50,9 @@ def _days(first: _dt.date, last: _dt.date) -> list[_dt.date]:
 def _done_days(spark: SparkSession, path: str) -> set[_dt.date]:
     try:
         return {r.day for r in spark.read.schema(_DONE_SCHEMA).parquet(path).collect()}
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return set()
 
 
@@ -107,13 +109,15 @@ def read_daily_summaries(spark: SparkSession, out: str, first: _dt.date, last: _
     data = f"{out.rstrip('/')}/data"
     try:
         stored = spark.read.schema(DAILY_SCHEMA).option("basePath", data).parquet(data)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return spark.createDataFrame([], DAILY_SCHEMA)
     return stored.where(F.col("day").between(F.lit(first), F.lit(last))).select(*DAILY_SCHEMA.names)
 
 
 def summary_store(spark: SparkSession, root: str) -> SummaryStore:
-    return SummaryStore(spark, root, SUMMARY_KEYS, "sms_sent_counter", SUMMARY_SCHEMA)
+    return SummaryStore(spark, root, SUMMARY_KEYS, "sms_sent_counter", SUMMARY_SCHEMA, "hoursent")
 
 
 def batch_summary(results: DataFrame, tables: SourceTables, excluded: Sequence[str]) -> DataFrame:

@@ -1,11 +1,14 @@
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from relaydesk import jobs
 from relaydesk.plans import delivery_history_sql as hsql
 from relaydesk.plans import sms_report_sql
 from relaydesk.plans import summary_maintenance as maintenance
+from relaydesk.sources import summary_store
 from relaydesk.sources.tables import SourceTables
 
 from conftest import as_multiset, data_dir, duck_for
@@ -80,3 +83,36 @@ def test_written_deliveries_feed_the_history_analyses(spark, scratch_dir):
     assert as_multiset(history.tenant_daily_totals(stored).collect()) == as_multiset(
         history.tenant_daily_totals(live).collect()
     )
+
+
+def hour(day, n=1, hour=5):
+    return ("true", "tenant", None, day and dt.datetime(2025, 3, day, hour), n)
+
+
+def test_a_batch_rewrites_only_the_days_it_touches(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(summary_store, "BATCHES_PER_PERIOD", 2)
+    store = maintenance.summary_store(spark, f"{scratch_dir}/store")
+    batches = [[hour(1), hour(2)], [hour(2, 5), hour(None, 3)], [hour(3)], [], [hour(1, 1, 9), hour(None, 1)]]
+    for n, rows in enumerate(batches):
+        assert store.apply(spark.createDataFrame(rows, maintenance.SUMMARY_SCHEMA), f"b{n}")
+        assert not store.apply(spark.createDataFrame(rows, maintenance.SUMMARY_SCHEMA), f"b{n}")
+    expected = [hour(1), hour(1, 1, 9), hour(2, 6), hour(3), hour(None, 4)]
+    assert as_multiset(store.current().collect()) == as_multiset(expected)
+    written = sorted(os.listdir(f"{scratch_dir}/store/versions"))
+    days = [sorted(d for d in os.listdir(f"{scratch_dir}/store/versions/{v}") if d.startswith("day=")) for v in written]
+    assert days == [["day=2025-03-01", "day=2025-03-02"], ["day=2025-03-02", "day=none"], ["day=2025-03-03"], [], ["day=2025-03-01", "day=none"]]
+    assert sorted(os.listdir(f"{scratch_dir}/store/ledger")) == ["000000", "000001", "000002"]
+
+
+def test_a_damaged_ledger_is_no_empty_summary(spark, scratch_dir):
+    store = maintenance.summary_store(spark, f"{scratch_dir}/store")
+    store.apply(spark.createDataFrame([hour(1)], maintenance.SUMMARY_SCHEMA), "b0")
+    folder = f"{scratch_dir}/store/ledger/000000"
+    for name in os.listdir(folder):
+        if name.endswith(".parquet"):
+            with open(f"{folder}/{name}", "wb") as file:
+                file.write(b"deliberately damaged for the test")
+            if os.path.exists(f"{folder}/.{name}.crc"):
+                os.remove(f"{folder}/.{name}.crc")
+    with pytest.raises(Exception):
+        store.current()
