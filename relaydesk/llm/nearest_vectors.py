@@ -17,24 +17,28 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relaydesk.llm.tables import read_corpus_table, stored
 
+AXIS_BITS = 16
+
 
 @dataclass(frozen=True)
 class Polytopes:
     """``tables`` hash tables with about ``key_rows`` vectors to a key.
 
     ``probes`` keys are looked up in a table of single axes, more in deeper
-    ones.  Keys with more than ``part_rows`` vectors are split over tasks.
+    ones.  Keys that differ in their last turn only are compared in one group;
+    groups of more than ``part_rows`` vectors are split over tasks.
     """
 
     tables: int = 16
     probes: int = 5
     key_rows: int = 64
-    part_rows: int = 4096
+    part_rows: int = 16384
     seed: int = 11
 
     def axes(self, size: int, rows: int) -> list[int]:
@@ -81,7 +85,10 @@ def closest_keys(x: np.ndarray, signs: np.ndarray, axes: list[int], n: int) -> n
 
 
 def filed(vectors: DataFrame, index: Polytopes, rows: int, probing: bool) -> DataFrame:
-    """``vectors`` (id, vector, norm_range) with their ``keys``: the closest one of every table, or all to look up."""
+    """``vectors`` (id, vector, norm_range) with their ``keys``: the closest one of every table, or all to look up.
+
+    The last turn's axis is in a key's lowest ``AXIS_BITS``; what is above names its group.
+    """
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -96,7 +103,9 @@ def filed(vectors: DataFrame, index: Polytopes, rows: int, probing: bool) -> Dat
                     axes = index.axes(size, rows)
                     n = index.deeper_probes(axes) if probing else 1
                     signs = np.random.default_rng([index.seed, size]).choice((-1.0, 1.0), (index.tables, len(axes), 3, size))
-                    keys = np.stack([closest_keys(x, signs[t], axes, n) * index.tables + t for t in range(index.tables)], 1).reshape(len(x), -1)
+                    keys = np.stack([closest_keys(x, signs[t], axes, n) for t in range(index.tables)], 1)
+                    group = keys // axes[-1] * index.tables + np.arange(index.tables)[:, None]
+                    keys = ((group << AXIS_BITS) + keys % axes[-1]).reshape(len(x), -1)
                     lists = pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * keys.shape[1], keys.ravel())
                     yield pa.RecordBatch.from_arrays([*own.columns, lists], names=[*own.schema.names, "keys"])
 
@@ -113,7 +122,10 @@ def inner_products(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def compared(vectors: DataFrame, queries: DataFrame, key: list[str], k: int) -> DataFrame:
-    """(query_id, id, score) of the ``k`` nearest for each query in each group of equal ``key`` columns."""
+    """(query_id, id, score) of the ``k`` nearest for each query in each group of equal ``key`` columns.
+
+    A query is compared with the vectors whose ``axis`` is among its ``axes``.
+    """
 
     def compare(found: pa.Table, asking: pa.Table) -> pa.Table:
         out = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
@@ -121,18 +133,21 @@ def compared(vectors: DataFrame, queries: DataFrame, key: list[str], k: int) ->
             found = found.sort_by("id")
             ids, x = found.column("id").to_numpy(), np.stack(found.column("vector").to_numpy())
             query_ids, y = asking.column("query_id").to_numpy(), np.stack(asking.column("vector").to_numpy())
+            axis, axes = found.column("axis").to_numpy(), asking.column("axes").combine_chunks()
+            wanted = np.zeros((len(y), 1 + max(axis.max(), pc.max(axes.flatten()).as_py())), bool)
+            wanted[np.repeat(np.arange(len(y)), axes.value_lengths().to_numpy()), axes.flatten().to_numpy()] = True
             step = max(1, (1 << 20) // len(x))
             for at in range(0, len(y), step):
                 asked = query_ids[at : at + step]
                 scores = inner_products(y[at : at + step], x)
-                scores[asked[:, None] == ids] = -np.inf
+                scores[(asked[:, None] == ids) | ~wanted[at : at + step, axis]] = -np.inf
                 best = np.argsort(-scores, 1, kind="stable")[:, :k]
                 score = np.take_along_axis(scores, best, 1).ravel()
                 out.append(tuple(column[score > -np.inf] for column in (np.repeat(asked, best.shape[1]), ids[best].ravel(), score)))
         return pa.table(dict(zip(("query_id", "id", "score"), map(np.concatenate, zip(*out)))))
 
-    asked = queries.select(F.col("id").alias("query_id"), "vector", *[F.col(c).alias(f"asking_{c}") for c in key])
-    pairs = vectors.select("id", "vector", *key).groupBy(*key).cogroup(asked.groupBy(*[f"asking_{c}" for c in key]))
+    asked = queries.select(F.col("id").alias("query_id"), "vector", "axes", *[F.col(c).alias(f"asking_{c}") for c in key])
+    pairs = vectors.select("id", "vector", "axis", *key).groupBy(*key).cogroup(asked.groupBy(*[f"asking_{c}" for c in key]))
     return pairs.applyInArrow(compare, "query_id long, id long, score double")
 
 
@@ -165,9 +180,13 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, index:
     data = stored(data)
     rows = data.count()
     ranges = [r[0] for r in data.select("norm_range").distinct().collect()]  # at most a few thousand: four per power of two
-    data_keys = stored(filed(data, index, rows, probing=False)).withColumn("key", F.explode("keys")).withColumn("length", F.size("vector")).drop("keys")
+    group, axis = (lambda k: F.shiftright(k, AXIS_BITS)), (lambda k: k.bitwiseAND((1 << AXIS_BITS) - 1).cast("int"))
+    data_keys = stored(filed(data, index, rows, probing=False)).withColumn("_key", F.explode("keys")).withColumn("length", F.size("vector"))
+    data_keys = data_keys.withColumn("key", group(F.col("_key"))).withColumn("axis", axis(F.col("_key"))).drop("keys", "_key")
     asking = stored(usable(queries))
-    asked = filed(asking, index, rows, probing=True).withColumn("key", F.explode("keys")).withColumn("length", F.size("vector")).drop("keys")
+    asked = filed(asking, index, rows, probing=True).withColumn("key", F.explode(F.array_distinct(F.transform("keys", group))))
+    own = F.filter("keys", lambda k: group(k) == F.col("key"))
+    asked = asked.withColumn("axes", F.transform(own, axis)).withColumn("length", F.size("vector")).drop("keys")
     asked = asked.withColumn("norm_range", F.explode(F.array(*map(F.lit, ranges)).cast("array<int>")))
 
     key = ["key", "length", "norm_range"]
@@ -185,6 +204,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, index:
         blocks, data_parts = 1 + n_short // index.part_rows, 1 + rows // (4 * index.part_rows)
         dealt = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
         everything = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+        data, short = data.withColumn("axis", F.lit(0)), short.withColumn("axes", F.array(F.lit(0)))
         whole = data.withColumn("length", F.size("vector")).withColumn("part", dealt(data_parts)).withColumn("block", everything(blocks))
         left = short.withColumn("length", F.size("vector")).withColumn("part", everything(data_parts)).withColumn("block", dealt(blocks))
         found = found.union(compared(whole, left, ["length", "part", "block"], k)).distinct()
