@@ -36,7 +36,7 @@ class Polytopes:
     """
 
     tables: int = 16
-    probes: int = 5
+    probes: int = 7
     key_rows: int = 64
     part_rows: int = 16384
     seed: int = 11
