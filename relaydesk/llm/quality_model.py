@@ -1,12 +1,13 @@
 """Quality classifier: perplexity under an interpolated modified Kneser-Ney model of trusted text.
 
-The model predicts each word from the two before it.  Frequent words are known
-by themselves, the others by their endings, so that no word is unknown.  Every
-document is coded once, into blocks of word codes; texts are not shuffled.
-Trigrams of all trusted documents are counted in shards.  A shard holds all
-trigrams with the same middle word, and so everything that their smoothing
-needs.  A block asks the shards for the trigrams that it holds, packed as
-sorted numbers, and gets their costs back to score its documents.
+The model predicts each word from the two before it.  Words that are frequent
+among all documents are known by themselves, the others by their endings, so
+that no word is unknown.  Every document is coded once, into blocks of word
+codes; texts are not shuffled.  Trigrams of all trusted documents are counted
+in shards.  A shard holds all trigrams with the same middle word, and so
+everything that their smoothing needs.  A block asks the shards for the
+trigrams that it holds, packed as sorted numbers, and gets their costs back to
+score its documents.
 """
 
 from __future__ import annotations
@@ -28,8 +29,6 @@ CODES = 1 << CODE_BITS
 # Codes for the endings of less frequent words; 0 stands before a document's start, the rest are frequent words.
 ENDINGS = 512
 FREQUENT_WORDS = CODES - ENDINGS - 1
-# The frequent words are those of this many trusted documents.  All trusted documents are counted for the model.
-VOCABULARY_DOCUMENTS = 5_000
 BLOCK_BYTES = 32 << 20
 LEAST_SHARDS = 32
 # A model shard is copied for every so many blocks that ask it.
@@ -93,15 +92,15 @@ def word_codes(words: Words, frequent: np.ndarray) -> np.ndarray:
     return np.where(ordered[at] == hashed, order[at] + 1, ending)
 
 
-def frequent_words(trusted: DataFrame) -> np.ndarray:
-    """Hashes of the most frequent words of ``trusted`` (text), the most frequent first."""
+def frequent_words(docs: DataFrame) -> np.ndarray:
+    """Hashes of the most frequent words of ``docs`` (text), the most frequent first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", 8 << 20):
             found, n = np.unique(word_hashes(model_words(part.column("text"))), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["word", "n"])
 
-    counts = trusted.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.col("n").desc(), "word").limit(FREQUENT_WORDS).collect()
     return np.array([r["word"] for r in top], np.int64).view(np.uint64)
 
@@ -324,11 +323,10 @@ def tolerated(threshold: Column, n_words: Column) -> Column:
     return threshold * TOLERANCE * (1 + SHORT_TEXT_WORDS / F.sqrt(n_words.cast("double")))
 
 
-def document_scores(docs: DataFrame, trusted: DataFrame, training: DataFrame) -> DataFrame:
-    """(id, n_words, bits) of every row of ``docs`` (id, text) under a model of the ``training`` ids; the words come from ``trusted`` ones."""
-    sample = stored(trusted.orderBy(F.xxhash64("id"), "id").limit(VOCABULARY_DOCUMENTS))
-    frequent = frequent_words(docs.join(F.broadcast(sample), "id", "left_semi"))
-    blocks = stored(coded_blocks(docs.where("id IS NOT NULL"), frequent))
+def document_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
+    """(id, n_words, bits) of every row of ``docs`` (id, text) under a model of the ``training`` ids."""
+    docs = docs.where("id IS NOT NULL")
+    blocks = stored(coded_blocks(docs, frequent_words(docs)))
     n_blocks = blocks.count()
     shards, copies = min(CODES, max(LEAST_SHARDS, n_blocks)), 1 + n_blocks // BLOCKS_PER_COPY
     places = blocks.select("block", F.posexplode("ids").alias("place", "id")).join(training, "id", "left_semi")
@@ -351,7 +349,7 @@ def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     docs = docs.select("id", "text", "lang")
     trusted = stored(labels.where("quality = 1 AND id IS NOT NULL").select("id").distinct())
     for_calibration = F.pmod(F.xxhash64("id"), F.lit(CALIBRATION_SHARE)) == 0
-    by_row = document_scores(docs, trusted, trusted.where(~for_calibration))
+    by_row = document_scores(docs, trusted.where(~for_calibration))
     languages = docs.groupBy("id").agg(F.min("lang").alias("lang"))
     scores = by_row.groupBy("id").agg(F.sum("n_words").alias("n_words"), F.sum("bits").alias("bits")).join(languages, "id")
     perplexity = F.when(F.col("n_words") > 0, F.pow(F.lit(2.0), F.col("bits") / F.col("n_words")))

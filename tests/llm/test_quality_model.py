@@ -55,13 +55,27 @@ def test_scores_equal_those_counted_by_hand(spark):
     texts = [" ".join(rng.choice(WORDS[: 3 + i % 9]) for _ in range(rng.randint(1, 60))) for i in range(60)] + ["", "Unheard words, here"]
     docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(3)
     ids = spark.range(40)
-    got = {r["id"]: r for r in document_scores(docs, ids, ids).collect()}
-    frequent = frequent_words(docs.where("id < 40"))
+    got = {r["id"]: r for r in document_scores(docs, ids).collect()}
+    frequent = frequent_words(docs)
     codes = [word_codes(model_words(pa.array([t])), frequent).tolist() for t in texts]
     for n, bits in enumerate(by_hand(codes[:40], codes)):
         assert got[n]["n_words"] == len(codes[n]) and abs(got[n]["bits"] - bits) <= 0.002 * bits
 
 
+def test_every_document_counts_for_the_frequent_words(spark):
+    rng = random.Random(3)
+    names = [a + b + "ing" for a in "bcdfghklmnprstvwz" for b in ("and", "ell", "ist", "ord", "unt", "ack", "est", "ill", "omp", "ush")]
+    # Each name is in two documents of many, and told from names with the same ending only if both are counted.
+    texts = [f"the {name} {WORDS[i % 5]} {WORDS[i % 7]}" for i, name in enumerate(names)] * 2
+    texts += [" ".join(rng.choice(WORDS) for _ in range(4)) for _ in range(6_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(3)
+    got = {r["id"]: r["bits"] for r in document_scores(docs, spark.range(len(texts))).where(f"id < {len(names)}").collect()}
+    codes = {word: n for n, word in enumerate(sorted(set(" ".join(texts).split())), 1)}
+    trusted = [[codes[w] for w in t.split()] for t in texts]
+    for n, bits in enumerate(by_hand(trusted, trusted[: len(names)])):
+        assert abs(got[n] - bits) <= 0.002 * bits
+
+
 def test_chances_after_any_context_add_up_to_one():
     rng = np.random.default_rng(1)
     found, counts = np.unique(grams(rng.integers(1, 9, 3000), np.array([3000])), return_counts=True)
