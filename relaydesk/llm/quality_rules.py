@@ -2,12 +2,16 @@
 
 A document's mix of character classes and of common words is compared with the
 mix of its language by Jensen-Shannon distance.  The references are counted
-over all documents of the language that pass the base rules.  Too short
-documents, and those that repeat themselves, fail the base rules.
+over all documents of the language that pass the base rules.  A short text
+differs from the mix of words by chance alone, the more so the more words are
+common; what chance adds on average is taken off.  Too short documents, and
+those that repeat themselves, fail the base rules.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +20,6 @@ from relaydesk.llm.tables import read_corpus_table, stored
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-# Words up to this length can be common words; the longer ones count as one class.
-COMMON_WORD_CHARS = 4
 # A common word makes up at least this share of its language's words.
 COMMON_WORD_SHARE = 0.003
 MOST_CLASS_DISTANCE = 0.3
@@ -35,6 +37,15 @@ def repeated_words(words: str) -> Column:
     return F.when(F.size(words) >= 4, F.transform(places, lambda i: F.struct(window(i).alias("window"), i.alias("place"))))
 
 
+def word_counts(words: str) -> Column:
+    """(word, n) for each distinct word of the sorted array column ``words``."""
+    before = lambda i: F.coalesce(F.get(words, i - 1) == F.get(words, i), F.lit(False))
+    starts = F.filter(F.transform(words, lambda word, i: F.when(~before(i), i)), lambda i: i.isNotNull())
+    # The outer transform holds the starts, so that they are found once and not for every word.
+    counts = lambda at: F.transform(at, lambda i, k: F.struct(F.get(words, i).alias("word"), (F.coalesce(F.get(at, k + 1), F.size(words)) - i).alias("n")))
+    return F.transform(F.array(starts), counts)[0]
+
+
 def measured(docs: DataFrame) -> DataFrame:
     """Base measures and class counts of every document (doc_id, text, lang)."""
     text = F.coalesce("text", F.lit(""))
@@ -86,10 +97,9 @@ def judged_by_rules(docs: DataFrame) -> DataFrame:
     doc_id, which is unique.
     """
     base = measured(docs.select("doc_id", "text", "lang"))
-    short = F.transform(F.filter("words", lambda w: F.length(w) <= COMMON_WORD_CHARS), F.lower)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    base = stored(base.withColumn("base_failed", failed).withColumn("short_words", short).drop("words"))
-    sound = base.where(~F.col("base_failed"))
+    base = base.withColumn("base_failed", failed).withColumn("words", F.sort_array(F.transform("words", F.lower)))
+    base = stored(base.withColumn("counts", F.when(~F.col("base_failed"), word_counts("words"))).drop("words"))
 
     names = [*CLASSES, "other"]
     plain = F.col("n_chars") - sum((F.col(f"n_{name}") for name in CLASSES), F.lit(0))
@@ -98,28 +108,26 @@ def judged_by_rules(docs: DataFrame) -> DataFrame:
     sums = [F.sum(f"n_{name}").alias(f"all_{name}") for name in names]
     references = stored(totals.agg(*sums, F.sum("n_chars").alias("all_chars"), F.sum("n_words").alias("all_words")))
 
-    counted = sound.select("doc_id", "lang", "n_words", F.explode("short_words").alias("word"))
-    counted = stored(counted.groupBy("doc_id", "lang", "n_words", "word").agg(F.count("*").alias("n")))
-    by_word = counted.groupBy(F.col("lang").alias("_word_lang"), F.col("word").alias("_word")).agg(F.sum("n").alias("all_n"))
+    counted = base.select("lang", F.explode("counts").alias("count")).select("lang", "count.*")
+    by_word = counted.groupBy(F.col("lang").alias("_word_lang"), "word").agg(F.sum("n").alias("all_n"))
     shares = by_word.join(references, F.col("_word_lang").eqNullSafe(F.col("_lang"))).withColumn("q", F.col("all_n") / F.col("all_words"))
-    common = stored(shares.where(F.col("q") >= COMMON_WORD_SHARE).select("_word_lang", "_word", "q"))  # at most 1 / share words a language
+    common = shares.where(F.col("q") >= COMMON_WORD_SHARE).groupBy(F.col("_word_lang").alias("_common_lang"))  # at most 1 / share words a language
+    common = stored(common.agg(F.map_from_entries(F.collect_list(F.struct("word", "q"))).alias("common"), F.sum("q").alias("q_common")))
 
-    met = counted.join(common, (F.col("word") == F.col("_word")) & F.col("lang").eqNullSafe(F.col("_word_lang")))
-    p = F.col("n") / F.col("n_words")
+    joined = with_other.join(references, F.col("lang").eqNullSafe(F.col("_lang")), "left")
+    joined = joined.join(common, F.col("lang").eqNullSafe(F.col("_common_lang")), "left")
+    met = F.transform("counts", lambda c: F.struct((c["n"] / F.col("n_words")).alias("p"), F.col("common")[c["word"]].alias("q")))
+    joined = joined.withColumn("met", F.filter(met, lambda m: m["q"].isNotNull()))
     # A common word that the document lacks adds half its share; that is summed over all and taken back for those found.
-    found = met.groupBy("doc_id").agg(F.sum(part_distance(p, F.col("q")) - F.col("q") / 2).alias("found"), F.sum(p).alias("p_common"))
-    whole = stored(common.groupBy(F.col("_word_lang").alias("_common_lang")).agg(F.sum("q").alias("q_common")))
-    joined = (
-        with_other.join(references, F.col("lang").eqNullSafe(F.col("_lang")), "left")
-        .join(whole, F.col("lang").eqNullSafe(F.col("_common_lang")), "left")
-        .join(found.withColumnRenamed("doc_id", "_found_id"), F.col("doc_id") == F.col("_found_id"), "left")
-    )
+    found = F.aggregate("met", F.lit(0.0), lambda total, m: total + part_distance(m["p"], m["q"]) - m["q"] / 2)
+    p_common = F.aggregate("met", F.lit(0.0), lambda total, m: total + m["p"])
+    joined = joined.withColumn("found", F.coalesce(found, F.lit(0.0))).withColumn("p_common", F.coalesce(p_common, F.lit(0.0)))
     class_parts = [part_distance(F.col(f"n_{name}") / F.col("n_chars"), F.col(f"all_{name}") / F.col("all_chars")) for name in names]
     class_distance = F.when(F.col("n_chars") > 0, F.sqrt(F.greatest(sum(class_parts, F.lit(0.0)), F.lit(0.0))))
-    p_common = F.coalesce("p_common", F.lit(0.0))
-    rest = part_distance(F.greatest(1 - p_common, F.lit(0.0)), F.greatest(1 - F.col("q_common"), F.lit(0.0)))
-    word_parts = F.coalesce("found", F.lit(0.0)) + F.col("q_common") / 2 + rest
-    word_distance = F.when(F.col("n_words") >= LEAST_WORDS_FOR_COMMON, F.sqrt(F.greatest(word_parts, F.lit(0.0))))
+    rest = part_distance(F.greatest(1 - F.col("p_common"), F.lit(0.0)), F.greatest(1 - F.col("q_common"), F.lit(0.0)))
+    word_parts = F.col("found") + F.col("q_common") / 2 + rest
+    by_chance = F.size("common") / (8 * math.log(2) * F.col("n_words"))
+    word_distance = F.when(F.col("n_words") >= LEAST_WORDS_FOR_COMMON, F.sqrt(F.greatest(word_parts - by_chance, F.lit(0.0))))
     far = (F.coalesce("class_distance", F.lit(0.0)) > MOST_CLASS_DISTANCE) | (F.coalesce("word_distance", F.lit(0.0)) > MOST_WORD_DISTANCE)
     measured_all = joined.withColumn("class_distance", class_distance).withColumn("word_distance", F.when(~F.col("base_failed"), word_distance))
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "class_distance", "word_distance"]
