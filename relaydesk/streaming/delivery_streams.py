@@ -19,7 +19,7 @@ failed query restarts where it left off.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +28,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from relaydesk.operators.filters import ALL_TENANTS
 from relaydesk.functions.timeparts import utc_instant
 from relaydesk.plans.sms_report import SUMMARY_KEYS, delivery_rows
+from relaydesk.session import SCALE_SETTINGS
 from relaydesk.sources.summary_store import REPLACE, SummaryStore
 from relaydesk.sources.tables import RESULT, SCHEMAS, SourceTables
 
+# Every task of a stream writes its part of the state for each batch, and reports on all parts to
+# the driver.  The summaries' state has one counter per gateway, status and hour: few parts will do.
+SUMMARY_STATE = {"spark.sql.shuffle.partitions": "24"}
+
 
 def result_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The result files under ``folder`` as a stream, oldest file first."""
@@ -102,9 +107,21 @@ def dedup_stream(results: DataFrame, out: str, checkpoint: str) -> DataStreamWri
     )
 
 
-def run_to_end(writer: DataStreamWriter) -> None:
-    """Process everything available now in as many micro-batches as the source allows, then stop."""
-    query = writer.trigger(availableNow=True).start()
+def run_to_end(writer: DataStreamWriter, settings: Mapping[str, str] | None = None) -> None:
+    """Process everything available now in as many micro-batches as the source allows, then stop.
+
+    ``settings`` hold for this stream only, over those of the session.  A
+    restarted stream keeps the number of partitions of its checkpoint.
+    """
+    conf = SparkSession.active().conf
+    before = {name: conf.get(name, None) for name in settings or {}}
+    try:
+        for name, value in (settings or {}).items():
+            conf.set(name, value)
+        query = writer.trigger(availableNow=True).start()  # takes over the settings of this moment
+    finally:
+        for name, value in before.items():
+            conf.unset(name) if value is None else conf.set(name, value)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
