@@ -4,6 +4,7 @@ The table lives in a folder of immutable versions plus a ledger:
 
     <root>/versions/<n>-<token>/day=<date>/   the days that a batch changed
     <root>/ledger/<period>/                   one row per applied batch: its id, version and days
+    <root>/arrived/<n>-<token>/               a batch while it is applied
 
 Applying a batch reads the days that it touches, combines them with it (``add``
 sums counters per key, ``replace`` overwrites the counters of the keys in the
@@ -97,16 +98,18 @@ class SummaryStore:
         period, ledger = self._ledger()
         if any(b == batch_id for b, *_ in ledger):
             return False
-        # The batch is used several times; a stream's state must not be computed again for each.
-        batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).persist()
+        version = f"{len(ledger):010d}-{uuid.uuid4().hex[:8]}"
+        # The batch is used several times; written first, a stream's state is computed only once for it.
+        arrived = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/arrived/{version}")
         try:
+            batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.parquet(arrived.toString())
+            batch = self.spark.read.schema(self.schema).parquet(arrived.toString())
             days = sorted(r[0] for r in batch.select(self.day).distinct().collect())
             merged = self._combine(self._stored(ledger, days), batch, mode)
-            version = f"{len(ledger):010d}-{uuid.uuid4().hex[:8]}"
             by_day = merged.withColumn("day", self.day).repartition("day")
             by_day.write.partitionBy("day").parquet(f"{self.root}/versions/{version}")
         finally:
-            batch.unpersist()
+            arrived.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(arrived, True)
         new = [(batch_id, version, days)]
         if len(ledger) // BATCHES_PER_PERIOD > period:
             period, new = period + 1, [*ledger, *new]
