@@ -35,6 +35,12 @@ from relaydesk.sources.tables import RESULT, SCHEMAS, SourceTables
 # Every task of a stream writes its part of the state for each batch, and reports on all parts to
 # the driver.  The summaries' state has one counter per gateway, status and hour: few parts will do.
 SUMMARY_STATE = {"spark.sql.shuffle.partitions": "24"}
+# The ids of all results don't fit into the executors' heap for ever.
+SEEN_IDS_STATE = {
+    "spark.sql.shuffle.partitions": "48",
+    "spark.sql.streaming.stateStore.providerClass": SCALE_SETTINGS["spark.sql.streaming.stateStore.providerClass"],
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def result_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
