@@ -17,7 +17,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,12 +31,13 @@ class Polytopes:
 
     ``probes`` keys are looked up in a table of single axes, more in deeper
     ones.  Keys that differ in their last turn only are compared in one group;
-    groups of more than ``part_rows`` vectors are split over tasks.
+    groups of more than ``part_rows`` vectors are split over tasks, into parts
+    that grow with the square root of the group.
     """
 
-    tables: int = 16
-    probes: int = 7
-    key_rows: int = 64
+    tables: int = 8
+    probes: int = 12
+    key_rows: int = 8192
     part_rows: int = 16384
     seed: int = 11
 
@@ -114,10 +114,10 @@ def filed(vectors: DataFrame, index: Polytopes, rows: int, probing: bool) -> Dat
 
 
 def inner_products(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Of all rows of ``x`` with all of ``y``, added up component by component: a pair has one score wherever it is compared."""
-    out = np.zeros((len(x), len(y)))
-    for a, b in zip(x.T.astype(float), y.T.astype(float)):
-        out += a[:, None] * b
+    """Of each row of ``x`` with the same row of ``y``, added up component by component: a pair has one score wherever it is compared."""
+    out = np.zeros(len(x))
+    for a, b in zip(x.T, y.T):
+        out += a * b
     return out
 
 
@@ -128,23 +128,35 @@ def compared(vectors: DataFrame, queries: DataFrame, key: list[str], k: int) ->
     """
 
     def compare(found: pa.Table, asking: pa.Table) -> pa.Table:
-        out = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if found.num_rows and asking.num_rows:
-            found = found.sort_by("id")
-            ids, x = found.column("id").to_numpy(), np.stack(found.column("vector").to_numpy())
-            query_ids, y = asking.column("query_id").to_numpy(), np.stack(asking.column("vector").to_numpy())
-            axis, axes = found.column("axis").to_numpy(), asking.column("axes").combine_chunks()
-            wanted = np.zeros((len(y), 1 + max(axis.max(), pc.max(axes.flatten()).as_py())), bool)
-            wanted[np.repeat(np.arange(len(y)), axes.value_lengths().to_numpy()), axes.flatten().to_numpy()] = True
-            step = max(1, (1 << 20) // len(x))
-            for at in range(0, len(y), step):
-                asked = query_ids[at : at + step]
-                scores = inner_products(y[at : at + step], x)
-                scores[(asked[:, None] == ids) | ~wanted[at : at + step, axis]] = -np.inf
-                best = np.argsort(-scores, 1, kind="stable")[:, :k]
-                score = np.take_along_axis(scores, best, 1).ravel()
-                out.append(tuple(column[score > -np.inf] for column in (np.repeat(asked, best.shape[1]), ids[best].ravel(), score)))
-        return pa.table(dict(zip(("query_id", "id", "score"), map(np.concatenate, zip(*out)))))
+        if not found.num_rows or not asking.num_rows:
+            return pa.table({"query_id": np.empty(0, np.int64), "id": np.empty(0, np.int64), "score": np.empty(0)})
+        found = found.sort_by("axis")
+        ids, x = found.column("id").to_numpy(), np.stack(found.column("vector").to_numpy()).astype(float)
+        query_ids, y = asking.column("query_id").to_numpy(), np.stack(asking.column("vector").to_numpy()).astype(float)
+        axes = asking.column("axes").combine_chunks()
+        by_axis = np.argsort(axes.flatten().to_numpy(), kind="stable")
+        wanted, asks = axes.flatten().to_numpy()[by_axis], np.repeat(np.arange(len(y)), axes.value_lengths().to_numpy())[by_axis]
+        # Matrix products round in their own way: whatever is this close to the k-th is kept until exact scores decide.
+        slack = 1e-12 * np.linalg.norm(y, axis=1) * np.linalg.norm(x, axis=1).max()
+        least = np.full(len(y), -np.inf)
+        near = []
+        for axis, start, count in zip(*np.unique(found.column("axis").to_numpy(), return_index=True, return_counts=True)):
+            own = slice(start, start + count)
+            asked = asks[np.searchsorted(wanted, axis) : np.searchsorted(wanted, axis, "right")]
+            step = max(1, (1 << 21) // count)
+            for some in (asked[at : at + step] for at in range(0, len(asked), step)):
+                scores = y[some] @ x[own].T
+                scores[query_ids[some][:, None] == ids[own]] = -np.inf
+                if count > k:
+                    least[some] = np.maximum(least[some], np.partition(scores, count - k, 1)[:, count - k])
+                row, column = np.nonzero((scores >= (least - slack)[some][:, None]) & (scores > -np.inf))
+                near.append((some[row], start + column))
+        query, at = map(np.concatenate, zip((np.empty(0, np.int64),) * 2, *near))
+        score = np.concatenate([np.empty(0), *(inner_products(y[query[n : n + 65536]], x[at[n : n + 65536]]) for n in range(0, len(at), 65536))])
+        order = np.lexsort((ids[at], -score, query))
+        ordered = query[order]
+        best = order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < k]
+        return pa.table({"query_id": query_ids[query[best]], "id": ids[at[best]], "score": score[best]})
 
     asked = queries.select(F.col("id").alias("query_id"), "vector", "axes", *[F.col(c).alias(f"asking_{c}") for c in key])
     pairs = vectors.select("id", "vector", "axis", *key).groupBy(*key).cogroup(asked.groupBy(*[f"asking_{c}" for c in key]))
@@ -184,13 +196,13 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, index:
     data_keys = stored(filed(data, index, rows, probing=False)).withColumn("_key", F.explode("keys")).withColumn("length", F.size("vector"))
     data_keys = data_keys.withColumn("key", group(F.col("_key"))).withColumn("axis", axis(F.col("_key"))).drop("keys", "_key")
     asking = stored(usable(queries))
-    asked = filed(asking, index, rows, probing=True).withColumn("key", F.explode(F.array_distinct(F.transform("keys", group))))
+    asked = filed(asking.repartition(1 + rows // 4096), index, rows, probing=True).withColumn("key", F.explode(F.array_distinct(F.transform("keys", group))))
     own = F.filter("keys", lambda k: group(k) == F.col("key"))
     asked = asked.withColumn("axes", F.transform(own, axis)).withColumn("length", F.size("vector")).drop("keys")
     asked = asked.withColumn("norm_range", F.explode(F.array(*map(F.lit, ranges)).cast("array<int>")))
 
     key = ["key", "length", "norm_range"]
-    crowded = data_keys.groupBy(*key).agg(F.ceil(F.count("*") / index.part_rows).cast("int").alias("parts")).where("parts > 1")
+    crowded = data_keys.groupBy(*key).agg(F.ceil(F.count("*") / F.greatest(F.lit(index.part_rows), 64 * F.sqrt(F.count("*")))).cast("int").alias("parts")).where("parts > 1")
     crowded = stored(crowded)
     parts = F.coalesce("parts", F.lit(1))
     data_keys = data_keys.join(crowded, key, "left").withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))

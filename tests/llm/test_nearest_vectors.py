@@ -65,3 +65,8 @@ def test_keys_get_deeper_so_that_they_hold_as_many_vectors_as_before():
     for rows in (10**4, 10**6, 10**8, 10**10):
         keys = np.prod(index.axes(64, rows))
         assert rows / keys <= 1.3 * index.key_rows and index.deeper_probes(index.axes(64, rows)) < keys / 10
+
+
+def test_a_query_looks_up_few_keys_in_all():
+    index = Polytopes()
+    assert index.tables * index.deeper_probes(index.axes(64, 50_000)) <= 100
