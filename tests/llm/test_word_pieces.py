@@ -3,12 +3,13 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from relaydesk.llm.word_pieces import TOKENIZER_FILE, WordPieces, decoded_documents, encoded_documents
+from relaydesk.llm.word_pieces import TOKENIZER_FILE, WordPieces, decoded_documents, encoded_batches, encoded_documents, share_vocabulary
 
 
 @pytest.fixture(scope="module")
@@ -72,3 +73,10 @@ def test_documents_encode_row_for_row(spark, library):
 
 def test_no_documents_encode_to_no_rows(spark):
     assert encoded_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_long_batches_are_encoded_in_small_parts(spark):
+    # Made-up text of 6 MB in one batch.
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(6)), "text": ["one two " * 125_000] * 6})
+    parts = list(encoded_batches(iter([batch]), share_vocabulary(spark)))
+    assert len(parts) > 1 and sum(part.num_rows for part in parts) == 6
