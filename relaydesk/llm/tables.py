@@ -32,7 +32,7 @@ def stored(df: DataFrame) -> DataFrame:
     made = _made.get()
     if made is not None:
         made.append(path)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
