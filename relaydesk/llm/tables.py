@@ -15,6 +15,8 @@ from relaydesk.session import work_root
 
 # Paths of the tables that the running function has stored so far.
 _made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+# Makes Spark delete a query's shuffle files when it ends, not when the driver next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -27,12 +29,19 @@ def stored(df: DataFrame) -> DataFrame:
     This cuts the lineage: an executor lost later costs a re-read, not a
     recomputation.  Unlike ``checkpoint()`` the re-read table carries no
     partitioning, so the planner stays free to split skewed join partitions.
+    The shuffle files of the query are deleted once its result is written.
     """
     path = f"{work_root(df.sparkSession)}/corpus/{uuid.uuid4().hex}"
     made = _made.get()
     if made is not None:
         made.append(path)
-    df.write.option("compression", "zstd").parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
