@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 
 from relaydesk.llm.quality_model import (
-    CODE_BITS, CODES, Smoothing, chances, document_scores, drop_poor_documents, frequent_words, grams, judged_documents, model_words, word_codes,
+    CODE_BITS, CODES, FREQUENT_WORDS, Smoothing, chances, document_scores, drop_poor_documents, frequent_words, grams, judged_documents, model_words, word_codes,
 )
+from relaydesk.llm.words import word_hashes
 
 WORDS = "river stone market window garden letter winter morning captain village paper silver question answer between around under every little never".split()
 
@@ -132,6 +133,26 @@ def test_unlabelled_documents_are_told_apart(spark):
     assert (got[2000]["perplexity"], got[2000]["kept"], got[2001]["kept"]) == (None, False, False)
 
 
+def test_all_trusted_documents_train_the_model_and_set_the_threshold(spark):
+    good, _ = corpus()
+    docs = spark.createDataFrame(good, "id long, text string, lang string")
+    trusted = spark.range(150)
+    judged = {r["id"]: r for r in judged_documents(docs, trusted.selectExpr("id", "1 AS quality")).collect()}
+    by_all = {r["id"]: 2 ** (r["bits"] / r["n_words"]) for r in document_scores(docs, trusted).collect()}
+    assert all(abs(judged[i]["perplexity"] - by_all[i]) <= 1e-6 * by_all[i] for i in range(150, 300))
+    assert all(judged[i]["perplexity"] > by_all[i] for i in range(150))  # none is judged by its own words
+    quantile = sorted(judged[i]["perplexity"] for i in range(150))[148]
+    for r in judged.values():
+        assert abs(r["threshold"] - quantile * 1.1 * (1 + 2 / r["n_words"] ** 0.5)) < 1e-6
+
+
+def test_frequent_words_are_exact_where_many_are_about_as_frequent(spark):
+    texts = [" ".join(f"w{n}" for n in range(9_000) if n % 7 < k) for k in range(1, 8)]
+    got = frequent_words(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3))
+    counts = Counter(word_hashes(model_words(pa.array([" ".join(texts)]))).view(np.int64).tolist())
+    assert got.view(np.int64).tolist() == sorted(counts, key=lambda w: (-counts[w], w))[: len(got)] and len(got) == FREQUENT_WORDS
+
+
 def test_stage_keeps_clean_documents_and_their_columns(spark, scratch_dir):
     good, bad = corpus()
     spark.createDataFrame([(i, 1) for i in range(150)], "doc_id long, quality int").write.parquet(f"{scratch_dir}/labels.parquet")
