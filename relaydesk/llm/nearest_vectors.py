@@ -4,8 +4,9 @@ A table turns vectors by three rounds of random signs and a Hadamard transform,
 and files each under the signed axis that it then lies closest to.  The larger
 the collection, the more such turns are joined into one key, so that a key
 holds about as many vectors as before.  A query looks up its closest keys in
-every table.  What it finds is ranked by the exact inner product.  Vectors are
-filed by direction, apart for each range of norms, so a long vector is found as
+every table.  What it finds is ranked by the exact inner product.  The first
+table is looked up first; from the others a query takes only what would still be
+among its nearest.  Vectors are filed by direction, apart for each range of norms, so a long vector is found as
 well as a short one.  A query that finds too few is compared with all vectors.
 """
 
@@ -125,6 +126,7 @@ def compared(vectors: DataFrame, queries: DataFrame, key: list[str], k: int) ->
     """(query_id, id, score) of the ``k`` nearest for each query in each group of equal ``key`` columns.
 
     A query is compared with the vectors whose ``axis`` is among its ``axes``.
+    Those that score less than its ``least`` are left out.
     """
 
     def compare(found: pa.Table, asking: pa.Table) -> pa.Table:
@@ -138,7 +140,8 @@ def compared(vectors: DataFrame, queries: DataFrame, key: list[str], k: int) ->
         wanted, asks = axes.flatten().to_numpy()[by_axis], np.repeat(np.arange(len(y)), axes.value_lengths().to_numpy())[by_axis]
         # Matrix products round in their own way: whatever is this close to the k-th is kept until exact scores decide.
         slack = 1e-12 * np.linalg.norm(y, axis=1) * np.linalg.norm(x, axis=1).max()
-        least = np.full(len(y), -np.inf)
+        asked_for = asking.column("least").to_numpy()
+        least = asked_for.copy()
         near = []
         for axis, start, count in zip(*np.unique(found.column("axis").to_numpy(), return_index=True, return_counts=True)):
             own = slice(start, start + count)
@@ -153,12 +156,14 @@ def compared(vectors: DataFrame, queries: DataFrame, key: list[str], k: int) ->
                 near.append((some[row], start + column))
         query, at = map(np.concatenate, zip((np.empty(0, np.int64),) * 2, *near))
         score = np.concatenate([np.empty(0), *(inner_products(y[query[n : n + 65536]], x[at[n : n + 65536]]) for n in range(0, len(at), 65536))])
+        enough = score >= asked_for[query]
+        query, at, score = query[enough], at[enough], score[enough]
         order = np.lexsort((ids[at], -score, query))
         ordered = query[order]
         best = order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < k]
         return pa.table({"query_id": query_ids[query[best]], "id": ids[at[best]], "score": score[best]})
 
-    asked = queries.select(F.col("id").alias("query_id"), "vector", "axes", *[F.col(c).alias(f"asking_{c}") for c in key])
+    asked = queries.select(F.col("id").alias("query_id"), "vector", "axes", "least", *[F.col(c).alias(f"asking_{c}") for c in key])
     pairs = vectors.select("id", "vector", "axis", *key).groupBy(*key).cogroup(asked.groupBy(*[f"asking_{c}" for c in key]))
     return pairs.applyInArrow(compare, "query_id long, id long, score double")
 
@@ -196,7 +201,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, index:
     data_keys = stored(filed(data, index, rows, probing=False)).withColumn("_key", F.explode("keys")).withColumn("length", F.size("vector"))
     data_keys = data_keys.withColumn("key", group(F.col("_key"))).withColumn("axis", axis(F.col("_key"))).drop("keys", "_key")
     asking = stored(usable(queries))
-    asked = filed(asking.repartition(1 + rows // 4096), index, rows, probing=True).withColumn("key", F.explode(F.array_distinct(F.transform("keys", group))))
+    asked = stored(filed(asking.repartition(1 + rows // 4096), index, rows, probing=True)).withColumn("key", F.explode(F.array_distinct(F.transform("keys", group))))
     own = F.filter("keys", lambda k: group(k) == F.col("key"))
     asked = asked.withColumn("axes", F.transform(own, axis)).withColumn("length", F.size("vector")).drop("keys")
     asked = asked.withColumn("norm_range", F.explode(F.array(*map(F.lit, ranges)).cast("array<int>")))
@@ -207,7 +212,15 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, index:
     parts = F.coalesce("parts", F.lit(1))
     data_keys = data_keys.join(crowded, key, "left").withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
     asked = asked.join(crowded, key, "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    found = stored(compared(data_keys, asked, [*key, "part"], k).distinct())
+
+    # The k-th best score from the first table bounds what the others can add, however many parts they have.
+    anything = F.lit(float("-inf"))
+    in_first = F.pmod("key", F.lit(index.tables)) == 0
+    first = stored(compared(data_keys.where(in_first), asked.where(in_first).withColumn("least", anything), [*key, "part"], k).distinct())
+    by_score = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id")
+    bounds = first.withColumn("_rank", F.row_number().over(by_score)).where(F.col("_rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("_bound"))
+    rest = asked.where(~in_first).join(stored(bounds), "id", "left").withColumn("least", F.coalesce("_bound", anything)).drop("_bound")
+    found = stored(first.union(compared(data_keys.where(~in_first), rest, [*key, "part"], k)).distinct())
 
     enough = found.groupBy(F.col("query_id").alias("id")).agg(F.count("*").alias("_n")).where(F.col("_n") >= k)
     short = stored(asking.join(enough, "id", "left_anti"))
@@ -216,12 +229,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, index:
         blocks, data_parts = 1 + n_short // index.part_rows, 1 + rows // (4 * index.part_rows)
         dealt = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
         everything = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-        data, short = data.withColumn("axis", F.lit(0)), short.withColumn("axes", F.array(F.lit(0)))
+        data, short = data.withColumn("axis", F.lit(0)), short.withColumn("axes", F.array(F.lit(0))).withColumn("least", anything)
         whole = data.withColumn("length", F.size("vector")).withColumn("part", dealt(data_parts)).withColumn("block", everything(blocks))
         left = short.withColumn("length", F.size("vector")).withColumn("part", everything(data_parts)).withColumn("block", dealt(blocks))
         found = found.union(compared(whole, left, ["length", "part", "block"], k)).distinct()
-    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+    return found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, base: str) -> DataFrame:

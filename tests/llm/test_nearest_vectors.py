@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from relaydesk.llm.nearest_vectors import Polytopes, nearest_vectors
+from relaydesk.llm.nearest_vectors import Polytopes, compared, nearest_vectors
 
 
 def frame(spark, rows):
@@ -70,3 +70,9 @@ def test_keys_get_deeper_so_that_they_hold_as_many_vectors_as_before():
 def test_a_query_looks_up_few_keys_in_all():
     index = Polytopes()
     assert index.tables * index.deeper_probes(index.axes(64, 50_000)) <= 100
+
+
+def test_only_vectors_that_reach_a_querys_bound_leave_a_comparison(spark):
+    found = spark.createDataFrame([(i, [float(i), 1.0], 0, i % 3) for i in range(1, 31)], "id long, vector array<double>, axis int, part int")
+    asking = spark.createDataFrame([(0, [1.0, 0.0], [0], part, 28.0) for part in range(3)], "id long, vector array<double>, axes array<int>, part int, least double")
+    assert sorted(r["id"] for r in compared(found, asking, ["part"], 5).collect()) == [28, 29, 30]
