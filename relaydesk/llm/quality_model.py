@@ -36,6 +36,8 @@ FREQUENT_WORDS = CODES - ENDINGS - 1
 # Bits of a word's hash that choose the bucket in which it is counted first.
 BUCKET_BITS = 16
 BLOCK_BYTES = 32 << 20
+# Words of a block whose trigrams are handled at once.
+SLICE_WORDS = 1 << 18
 LEAST_SHARDS = 32
 # A model shard is copied for every so many blocks that ask it.
 BLOCKS_PER_COPY = 4096
@@ -180,21 +182,47 @@ def shard_of(found: np.ndarray, shards: int) -> np.ndarray:
     return ((found >> CODE_BITS) & (CODES - 1)) % shards
 
 
-def block_grams(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Trigrams of a block, with their document's part above them; the documents' lengths; which are trusted."""
+def in_shards(found: np.ndarray, shards: int) -> np.ndarray:
+    """A number for each part and shard, part by part; small integers are sorted fast and in little memory."""
+    return (shard_of(found, shards) + (found >> PART_AT) * shards).astype(np.int16)
+
+
+def block_grams(row: dict) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Trigrams of a block, with their document's part above them; the documents' lengths; which are trusted.
+
+    They come a few documents at a time: all of a block's at once would take many times its size.
+    """
     lengths = np.frombuffer(row["lengths"], "<i4").astype(np.int64)
     marks = np.zeros(len(lengths), np.int64)
     given = np.frombuffer(row["marks"] or b"", np.uint8)
     marks[: len(given)] = given
-    found = grams(unpacked(row["codes"], row["n_codes"], "<u2"), lengths)
-    return found | np.repeat(np.maximum(marks - 1, 0) << PART_AT, lengths), lengths, marks > 0
+    codes, ends = unpacked(row["codes"], row["n_codes"], "<u2"), np.cumsum(lengths)
+    at = 0
+    while at < len(lengths):
+        first = ends[at] - lengths[at]
+        upto = max(at + 1, int(np.searchsorted(ends, first + SLICE_WORDS, "right")))
+        own, own_marks = lengths[at:upto], marks[at:upto]
+        found = grams(codes[first : ends[upto - 1]], own)
+        yield found | np.repeat(np.maximum(own_marks - 1, 0) << PART_AT, own), own, own_marks > 0
+        at = upto
+
+
+def distinct_sorted(numbers: np.ndarray) -> np.ndarray:
+    """As ``np.unique``, which hashes integers first and takes several times the time and memory."""
+    ordered = np.sort(numbers)
+    fresh = np.ones(len(ordered), bool)
+    fresh[1:] = ordered[1:] != ordered[:-1]
+    return ordered[fresh]
+
+
+def distinct_grams(row: dict) -> np.ndarray:
+    """Sorted distinct trigrams of a block, with their document's part above them."""
+    return distinct_sorted(np.concatenate([np.empty(0, np.int64), *(distinct_sorted(found) for found, _, _ in block_grams(row))]))
 
 
 def shard_rows(shards: int, block: int | None, found: np.ndarray, counts: np.ndarray | None = None) -> pa.RecordBatch:
     """Sorted distinct trigrams of a block, a row per part and shard; with ``counts``, a row per shard."""
-    group = shard_of(found, shards)
-    if counts is None:
-        group += (found >> PART_AT) * shards
+    group = in_shards(found, shards) if counts is None else shard_of(found, shards)
     order = np.argsort(group, kind="stable")
     bounds = np.searchsorted(group[order], np.arange(shards * (PARTS + 1) + 1))
     used = np.flatnonzero(np.diff(bounds)).tolist()
@@ -249,8 +277,9 @@ def trusted_counts(blocks: DataFrame, shards: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                found, lengths, trusted = block_grams(row)
-                yield shard_rows(shards, None, *np.unique(found[np.repeat(trusted, lengths)], return_counts=True))
+                own = [np.unique(found[np.repeat(trusted, lengths)], return_counts=True) for found, lengths, trusted in block_grams(row)]
+                if own:
+                    yield shard_rows(shards, None, *summed(*map(np.concatenate, zip(*own))))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, held, size = None, [], 0
@@ -369,7 +398,7 @@ def costs(blocks: DataFrame, counted: DataFrame, smooth: Smoothing, shards: int,
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                yield shard_rows(shards, row["block"], np.unique(block_grams(row)[0]))
+                yield shard_rows(shards, row["block"], distinct_grams(row))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()
@@ -404,15 +433,19 @@ def scored(blocks: DataFrame, answers: DataFrame, shards: int) -> DataFrame:
 
     def score(block: pa.Table, costs: pa.Table) -> pa.Table:
         row = block.to_pylist()[0]
-        found, lengths, _ = block_grams(row)
-        distinct, which = np.unique(found, return_inverse=True)
+        distinct = distinct_grams(row)
         cost = np.empty(len(distinct))
-        order = np.argsort((distinct >> PART_AT) * shards + shard_of(distinct, shards), kind="stable")
+        order = np.argsort(in_shards(distinct, shards), kind="stable")
         in_order = costs.sort_by([("part", "ascending"), ("shard", "ascending")]).to_pylist()
         cost[order] = np.concatenate([unpacked(c["costs"], c["n"], "<f2") for c in in_order] or [np.empty(0)])
-        total = np.concatenate(([0.0], np.cumsum(cost[which])))
-        ends = np.cumsum(lengths)
-        return pa.table({"id": np.array(row["ids"], np.int64), "n_words": lengths, "bits": total[ends] - total[ends - lengths]})
+        n_words, bits = [np.empty(0, np.int64)], [np.empty(0)]
+        for found, lengths, _ in block_grams(row):
+            own, which = np.unique(found, return_inverse=True)
+            total = np.concatenate(([0.0], np.cumsum(cost[np.searchsorted(distinct, own)][which])))
+            ends = np.cumsum(lengths)
+            n_words.append(lengths)
+            bits.append(total[ends] - total[ends - lengths])
+        return pa.table({"id": np.array(row["ids"], np.int64), "n_words": np.concatenate(n_words), "bits": np.concatenate(bits)})
 
     pairs = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     return pairs.applyInArrow(score, "id long, n_words long, bits double")

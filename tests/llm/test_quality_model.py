@@ -2,13 +2,14 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 
 from relaydesk.llm.quality_model import (
-    CODE_BITS, CODES, FREQUENT_WORDS, Smoothing, chances, document_scores, drop_poor_documents, frequent_words, grams, judged_documents, model_words, word_codes,
+    CODE_BITS, CODES, FREQUENT_WORDS, Smoothing, chances, distinct_grams, document_scores, drop_poor_documents, frequent_words, grams, judged_documents, model_words, packed, word_codes,
 )
 from relaydesk.llm.words import word_hashes
 
@@ -170,3 +171,14 @@ def test_without_trusted_text_nothing_is_rejected(spark):
     no_labels = spark.createDataFrame([], "id long, quality int")
     assert [r["kept"] for r in judged_documents(docs, no_labels).collect()] == [True]
     assert judged_documents(docs.limit(0), no_labels).collect() == []
+
+
+def test_the_trigrams_of_a_block_take_little_more_memory_than_the_distinct_ones():
+    codes = np.tile(np.arange(1, 1001, dtype="<u2"), 4000)
+    row = {"lengths": np.full(4000, 1000, "<i4").tobytes(), "codes": packed(codes), "n_codes": len(codes), "marks": None}
+    tracemalloc.start()
+    found = distinct_grams(row)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 1000
+    assert peak < 16 * len(codes)
