@@ -4,7 +4,9 @@ Two lines within ``edits`` edits share at least one of ``edits + 1`` segments
 unchanged, since fewer edits than segments cannot touch them all.  Every
 distinct line is indexed by its segments, keyed by segment number and line
 length.  It probes the index of each length it could match with the substrings
-that can line up with a segment.  Lines that meet in a key are verified with
+that can line up with a segment.  Lines that meet in a key make a pair only if they
+hold about equally many of some frequent characters: copies of one long line
+share segments also where they have too many edits.  Pairs are verified with
 Spark's banded edit distance.
 """
 
@@ -21,6 +23,8 @@ EDITS = 2
 LEAST_CHARS_FOR_EDITS = 24
 # A document with a larger share of text from one earlier document may be a copy of it as a whole.
 LARGEST_REPEATED_SHARE = 0.5
+# Characters whose counts are compared before two lines make a pair; each takes a byte of a long.
+COUNTED = " etaonis"
 
 
 def segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
@@ -38,22 +42,47 @@ def index_keys(edits: int = EDITS) -> Column:
     return F.array(*keys)
 
 
-def probe_keys(edits: int = EDITS) -> Column:
-    """Keys that a row (line, chars) looks up to find lines of its length or up to ``edits`` shorter.
+def probed_segments(edits: int) -> list[tuple[int, tuple[int, int]]]:
+    """What each probe key looks for: a segment's number, how much shorter its line is, and how far the text has moved.
 
     Segment i has at most i edits before it and ``edits - i`` after it, if it
     is the one to find; that bounds how far its text can have moved.
     """
+    return [
+        (i, (less, moved))
+        for less in range(edits + 1)
+        for i in range(edits + 1)
+        for moved in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1)
+    ]
+
+
+def probe_keys(edits: int = EDITS) -> Column:
+    """Keys that a row (line, chars) looks up to find lines of its length or up to ``edits`` shorter."""
     keys = []
-    for less in range(edits + 1):
-        length = F.col("chars") - less
-        for i in range(edits + 1):
-            start, size = segment(length, i, edits)
-            for moved in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1):
-                keys.append(F.xxhash64(F.lit(i), length, F.substring("line", start + 1 + moved, size)))
+    for i, (less, moved) in probed_segments(edits):
+        start, size = segment(F.col("chars") - less, i, edits)
+        keys.append(F.xxhash64(F.lit(i), F.col("chars") - less, F.substring("line", start + 1 + moved, size)))
     return F.array(*keys)
 
 
+def character_counts(line: Column) -> Column:
+    """How often the ``COUNTED`` characters occur in a line, modulo 256, a byte each."""
+    counts = F.lit(0).cast("long")
+    for i, character in enumerate(COUNTED):
+        n = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(character), F.lit("")))
+        counts = counts.bitwiseOR(F.shiftleft(n.cast("long").bitwiseAND(255), 8 * i))
+    return counts
+
+
+def may_be_similar(counts_a: Column, counts_b: Column, edits: int = EDITS) -> Column:
+    """False only for lines more than ``edits`` apart: an edit changes two counts by one at most."""
+    apart = F.lit(0)
+    for i in range(len(COUNTED)):
+        n_a, n_b = (F.shiftrightunsigned(counts, 8 * i).bitwiseAND(255) for counts in (counts_a, counts_b))
+        apart = apart + F.least(F.abs(n_a - n_b), 256 - F.abs(n_a - n_b))
+    return apart <= 2 * edits
+
+
 def document_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line_number, line_id, line, chars) of every line that holds more than white space."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
@@ -65,12 +94,18 @@ def document_lines(docs: DataFrame) -> DataFrame:
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """(line_id, other_id), both ways, for different lines within ``edits`` edits."""
     long_enough = lines.where(F.col("chars") >= LEAST_CHARS_FOR_EDITS)
-    keyed = long_enough.select("line_id", index_keys(edits).alias("index"), probe_keys(edits).alias("probes"))
-    keyed = stored(keyed.groupBy("line_id").agg(F.first("index").alias("index"), F.first("probes").alias("probes")))
-    index = keyed.select(F.col("line_id").alias("a"), F.explode("index").alias("key"))
-    probes = keyed.select(F.col("line_id").alias("b"), F.explode("probes").alias("key"))
-    met = index.join(probes, "key").where("a <> b")
-    pairs = stored(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    keyed = long_enough.select("line_id", character_counts(F.col("line")).alias("counts"), index_keys(edits).alias("index"), probe_keys(edits).alias("probes"))
+    keyed = stored(keyed.groupBy("line_id").agg(*[F.first(c).alias(c) for c in ("counts", "index", "probes")]))
+    segments = [number for number, _ in probed_segments(edits)]
+    met = None
+    for number in range(edits + 1):  # one after the other, so that the keys of one segment only lie on disk at a time
+        index = keyed.select(F.col("line_id").alias("a"), F.col("counts").alias("counts_a"), F.col("index")[number].alias("key"))
+        own = F.array(*[F.col("probes")[at] for at, probed in enumerate(segments) if probed == number])
+        probes = keyed.select(F.col("line_id").alias("b"), F.col("counts").alias("counts_b"), F.explode(own).alias("key"))
+        found = index.join(probes, "key").where((F.col("a") != F.col("b")) & may_be_similar(F.col("counts_a"), F.col("counts_b"), edits))
+        found = stored(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        met = found if met is None else met.union(found)
+    pairs = stored(met.distinct())
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct())
     texts = stored(long_enough.select("line_id", "line").join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"]))
     text_a = texts.select(F.col("line_id").alias("a"), F.col("line").alias("line_a"))

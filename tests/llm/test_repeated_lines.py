@@ -2,7 +2,9 @@
 
 import random
 
-from relaydesk.llm.repeated_lines import drop_repeated_lines, repeated_lines
+from pyspark.sql import functions as F
+
+from relaydesk.llm.repeated_lines import character_counts, drop_repeated_lines, may_be_similar, repeated_lines
 
 
 def distance(a, b):
@@ -78,3 +80,14 @@ def test_only_a_near_copy_of_one_document_keeps_its_repeats(spark):
 
 def test_no_documents_have_no_repeats(spark):
     assert repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_character_counts_tell_copies_with_many_edits_apart_but_never_similar_lines(spark):
+    rng = random.Random(8)
+    line = "".join(rng.choice("etaonis rhldü") for _ in range(600))
+    rows = [(edits, line, edited(rng, line, edits)) for edits in (1, 2) for _ in range(100)]
+    rows += [(60, line, edited(rng, line, 20) + " nation" * 5) for _ in range(100)]
+    rows += [(60, "s" * 130, "s" * 100), (2, "s" * 256, "s" * 255), (2, "s" * 127, "s" * 129)]
+    frame = spark.createDataFrame(rows, "edits int, a string, b string")
+    similar = may_be_similar(character_counts(F.col("a")), character_counts(F.col("b")))
+    assert {(r["edits"], r["similar"]) for r in frame.select("edits", similar.alias("similar")).collect()} == {(1, True), (2, True), (60, False)}
