Shuffle deliveries once to find unreachable numbers

Symptom: unreachable_numbers wrote more than twice the size of its input to shuffle files.
Evidence: Over 563 thousand results (0.04 GB) it shuffled 92 MB: 38 MB to group deliveries by result, 44 MB to bring the same results to the day of their number, and 10 MB for the sums of the days.
Fix: Deliveries go straight to the day of their number, where copies are merged and the last success is found; the sums of the days no longer carry the id of that success.
Effect: at 1 GB of input CPU 436 -> 388 s, shuffle 0.89 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 117 -> 84 MB; at 6 GB of input CPU 1370 -> 997 s, shuffle 5.18 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 235 -> 201 MB; with hot keys, at 1 GB of input CPU 454 -> 307 s, shuffle 0.89 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 117 -> 84 MB.

@@ -101,30 +101,43 @@ def unreachable_numbers(deliveries: DataFrame, least_failures: int = LEAST_FAILU
     ``gateways`` the number of gateways that the failures went through.
 
     Each day of a number is reduced to its last success and the failures after
-    it.  The days from the number's last success on are then added up.
+    it.  The days from the number's last success on are then added up.  The
+    deliveries are shuffled once, to the day of their number; only the days'
+    sums, one row each, go on to their number.
     """
     digits = F.regexp_replace("destination", "[^0-9]", "")
     numbered = _with_outcome(deliveries).withColumn("number", digits).where(F.col("number") != "")
     day = F.to_date("inserted_raw").alias("day")
-    results = numbered.groupBy("number", day, "id").agg(
-        F.min("inserted_raw").alias("at"), F.max(_failed()).alias("failed"), F.collect_set("gateway_id").alias("used")
+    reports = numbered.select("number", day, "id", "inserted_raw", _failed().alias("failed"), "gateway_id")
+    # Grouping by id first would shuffle every result a second time to find its day's last success.
+    reports = reports.repartition("number", "day")
+    in_result = Window.partitionBy("number", "day", "id").orderBy("inserted_raw")
+    of_result = in_result.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    results = reports.select(
+        "number",
+        "day",
+        "id",
+        "gateway_id",
+        F.min("inserted_raw").over(of_result).alias("at"),
+        F.max("failed").over(of_result).alias("failed"),
+        (F.row_number().over(in_result) == 1).alias("first_report"),
     )
     place = F.struct("at", "id")
-    success = F.max(F.when(~F.col("failed"), place))
-    results = results.withColumn("success", success.over(Window.partitionBy("number", "day")))
-    since = F.col("success").isNull() | (place > F.col("success"))
-    days = results.groupBy("number", "day").agg(
-        F.first("success").alias("success"),
-        F.count(F.when(since, F.lit(1))).alias("failures"),
-        F.min(F.when(since, F.col("at"))).alias("failing_since"),
-        F.array_distinct(F.flatten(F.collect_set(F.when(since, F.col("used"))))).alias("used"),
+    success = F.max(F.when(~F.col("failed"), place)).over(Window.partitionBy("number", "day"))
+    results = results.withColumn("success", success)
+    latest = results.where(F.col("success").isNull() | (place >= F.col("success")))
+    days = latest.groupBy("number", "day").agg(
+        F.max("success.at").alias("success_at"),
+        F.count_if(F.col("failed") & F.col("first_report")).alias("failures"),
+        F.min(F.when(F.col("failed"), F.col("at"))).alias("failing_since"),
+        F.collect_set(F.when(F.col("failed"), F.col("gateway_id"))).alias("used"),
     )
-    last = F.max("success").over(Window.partitionBy("number"))
-    open_days = days.withColumn("last", last).where(F.col("last").isNull() | (F.col("day") >= F.to_date("last.at")))
+    last = F.max("success_at").over(Window.partitionBy("number"))
+    open_days = days.withColumn("last", last).where(F.col("last").isNull() | (F.col("day") >= F.to_date("last")))
     per_number = open_days.groupBy("number").agg(
         F.sum("failures").alias("failures"),
         F.min("failing_since").alias("failing_since"),
-        F.max("last.at").alias("last_success"),
+        F.max("last").alias("last_success"),
         F.size(F.array_distinct(F.flatten(F.collect_set("used")))).cast("long").alias("gateways"),
     )
     return per_number.where(F.col("failures") >= least_failures)

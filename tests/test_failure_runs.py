@@ -81,6 +81,35 @@ def test_number_failing_since_its_last_success(spark):
     )
 
 
+def test_odd_rows_of_unreachable_numbers(spark):
+    # Made up for the test: copies that differ, and results without an id or a gateway.
+    rows = [
+        ("a", "g1", "'1", "true", at(1)),
+        ("a", "g2", "'1", "false", at(2)),  # one failed copy makes the result a failure, at its first time
+        ("b", "g3", "'1", "false", at(3)),
+        (None, "g3", "'1", "false", at(4)),
+        (None, None, "'1", "false", at(5)),  # results without an id count as one a day
+        ("c", None, "'2", "false", at(1)),
+        ("d", None, "'2", "false", at(1)),
+        ("e", None, "'2", "false", at(30)),
+        (None, "g1", "'3", "true", at(1)),
+        ("f", "g1", "'3", "false", at(1)),
+        ("g", "g1", "'3", "false", at(2)),
+        ("g", "g1", "'3", "false", at(26)),  # a copy on another day counts again
+        ("h", "g1", "'4", None, at(1)),
+        ("i", "g1", "'4", "false", None),
+    ]
+    df = spark.createDataFrame([(*r, "bulk", "a.test") for r in rows], COLUMNS)
+    assert as_multiset(runs.unreachable_numbers(df).collect()) == as_multiset(
+        [("1", 3, at(1), None, 3), ("2", 3, at(1), None, 0), ("3", 3, at(1), at(1), 1)]
+    )
+
+
+def test_deliveries_are_shuffled_once_to_find_unreachable_numbers(spark):
+    plan = runs.unreachable_numbers(deliveries(spark, [(at(1), "false")]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the second one moves a row for each day of a number
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize(
     "job, expected",
